@@ -174,3 +174,62 @@ def price_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compute_ids_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.compute_ids_profile(_tables(spark, base_dir))
+
+
+# -- metric queries, publishing, incremental and streaming jobs -------------------------
+
+def ad_hoc_metric_query(spark: SparkSession, base_dir: str, model: str = "billing_usage",
+                        dimensions: tuple[str, ...] = ("usage_month", "workspace_name",
+                                                       "warehouse_size"),
+                        measures: tuple[str, ...] = ("usage_records", "list_cost_usd",
+                                                     "distinct_skus"),
+                        where: str | None = "billing_origin_product = 'SQL'",
+                        where_needs: tuple[str, ...] = ()) -> DataFrame:
+    """Any measures of a model by any dimensions and filter.
+
+    Only the edges the chosen fields and filter need are joined: the default
+    (SQL list cost per month, workspace and warehouse size) joins the
+    workspace, price and warehouse edges and nothing else.
+    """
+    from opsmeter.models import model as find_model
+    from opsmeter.plans.model import metric_query
+
+    return metric_query(_tables(spark, base_dir), find_model(model), list(dimensions),
+                        list(measures), where=where, where_needs=where_needs)
+
+
+def publish_metric_models(spark: SparkSession, base_dir: str, target: str | None = None,
+                          models: tuple[str, ...] | None = None) -> DataFrame:
+    """Publish each model's enriched rows under ``target``; one status row per model.
+
+    Without ``target`` the tables go to a fresh folder under the session's
+    shared checkpoint directory.
+    """
+    from opsmeter.plans import publish
+    from opsmeter.session import shared_dir
+
+    out = target or shared_dir(spark, "published")
+    results = publish.publish_models(_tables(spark, base_dir), out, models)
+    return publish.report(spark, results)
+
+
+def daily_cost_upsert(spark: SparkSession, base_dir: str,
+                      target: str | None = None) -> DataFrame:
+    """Merge usage batch by batch (ascending ingestion date) into a daily cost table."""
+    from opsmeter.plans import daily_cost
+    from opsmeter.session import shared_dir
+
+    out = target or shared_dir(spark, "daily_cost")
+    return daily_cost.run_upsert(_tables(spark, base_dir), out)
+
+
+def usage_enrichment_stream(spark: SparkSession, base_dir: str,
+                            output: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Enrich billing usage as a stream into an append-only table; return that table."""
+    from opsmeter.session import shared_dir
+    from opsmeter.streaming.usage_enrichment import run_to_completion
+
+    work = shared_dir(spark, "usage_enrichment")
+    return run_to_completion(_tables(spark, base_dir), f"{base_dir.rstrip('/')}/billing_usage.parquet",
+                             output or f"{work}/output", checkpoint or f"{work}/checkpoint")

@@ -78,6 +78,10 @@ class Tables(Mapping[str, DataFrame]):
             self._derived[key] = build(self)
         return self._derived[key]
 
+    def pin(self, key: str, frame: DataFrame) -> None:
+        """Use ``frame`` (for example a checkpointed copy) for derived ``key``."""
+        self._derived[key] = frame
+
     @property
     def broadcast_max_rows(self) -> int:
         return int(self.spark.conf.get(BROADCAST_MAX_ROWS_CONF,
