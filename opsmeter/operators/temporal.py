@@ -67,8 +67,8 @@ def latest_versions(history: DataFrame, keys: Sequence[str],
 
 
 def effective_segments(intervals: DataFrame, keys: Sequence[str], start: str,
-                       end: str, prefer: Sequence[str],
-                       columns: Sequence[str]) -> DataFrame:
+                       end: str, prefer: Sequence[str], columns: Sequence[str],
+                       broadcast_rows: bool = False) -> DataFrame:
     """Cut possibly overlapping half-open intervals into disjoint segments.
 
     Each segment ``[valid_from, valid_to)`` carries the ``columns`` of the
@@ -76,21 +76,25 @@ def effective_segments(intervals: DataFrame, keys: Sequence[str], start: str,
     covers get no segment.  A NULL ``end`` is open; an empty or inverted
     interval covers nothing.  Only intervals that really cover a segment are
     paired with it, so the work is bounded by the overlaps in the table.
+    ``broadcast_rows`` says the interval table passed a size check.
     """
     carried = _unique([start, end, *prefer, *columns], exclude=keys)
     iv = (intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
           .select(*keys, *carried))
+    # Repeated boundaries give empty segments [b, b), which cover nothing.
     bounds = (iv.select(*keys, F.col(start).alias("__b"))
               .unionByName(iv.where(F.col(end).isNotNull())
-                           .select(*keys, F.col(end).alias("__b")))
-              .distinct())
+                           .select(*keys, F.col(end).alias("__b"))))
     w = Window.partitionBy(*keys).orderBy("__b")
-    segs = bounds.withColumn("__e", F.lead("__b").over(w))
+    segs = (bounds.withColumn("__e", F.lead("__b").over(w))
+            .where(F.col("__e").isNull() | (F.col("__e") > F.col("__b"))))
     rows = iv.select(*[F.col(c).alias(f"__r_{c}") for c in [*keys, *carried]])
     cond = [segs[k] == rows[f"__r_{k}"] for k in keys]
     cond.append(rows[f"__r_{start}"] <= segs["__b"])
     cond.append(rows[f"__r_{end}"].isNull() | (rows[f"__r_{end}"] > segs["__b"]))
-    covering = segs.join(rows, cond, "inner")
+    # The interval rows are broadcast when small, so the segments keep the
+    # window's partitioning and the grouping below needs no further shuffle.
+    covering = segs.join(F.broadcast(rows) if broadcast_rows else rows, cond, "inner")
     pick = F.max(F.struct(*[F.col(f"__r_{c}") for c in prefer],
                           *[F.col(f"__r_{c}").alias(f"__v_{c}") for c in columns]))
     won = covering.groupBy(*keys, "__b", "__e").agg(pick.alias("__won"))

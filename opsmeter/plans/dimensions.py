@@ -62,7 +62,8 @@ def price_segments(tables: Tables) -> DataFrame:
         prices, ["sku_name"], "price_start_time", "price_end_time",
         prefer=["price_start_time"],
         columns=["price_start_time", "price_end_time", "pricing", "currency_code",
-                 "usage_unit"])
+                 "usage_unit"],
+        broadcast_rows=tables.fits_broadcast("list_prices"))
     return segs.withColumn("rate", list_rate("pricing"))
 
 
@@ -238,3 +239,21 @@ BUILDERS: dict[str, Callable[[Tables], DataFrame]] = {
     "runs": runs,
     "experiments": experiments,
 }
+
+# Source tables each builder reads, so their size checks can run as one job.
+SOURCES: dict[str, tuple[str, ...]] = {
+    "workspaces": ("workspaces",),
+    "node_types": ("node_types",),
+    "price_segments": ("list_prices",),
+    "pool_dimension_versions": ("instance_pools", "node_types"),
+    "cluster_dimension_versions": ("clusters", "instance_pools", "node_types"),
+    "warehouse_versions": ("warehouses",),
+    "job_versions": ("jobs",),
+    "job_task_versions": ("job_tasks",),
+    "pipeline_versions": ("pipelines",),
+    "served_entity_versions": ("served_entities",),
+    "endpoint_entity_versions": ("served_entities",),
+    "statements": ("query_history",),
+    "runs": ("runs_latest",),
+    "experiments": ("experiments_latest",),
+}

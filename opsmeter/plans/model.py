@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmeter.operators.joins import lookup_join
-from opsmeter.plans.dimensions import BUILDERS
+from opsmeter.plans.dimensions import BUILDERS, SOURCES
 from opsmeter.sources.tables import Tables
 
 
@@ -116,7 +116,9 @@ def attach_edges(tables: Tables, model: Model, fact: DataFrame,
                  edges: Iterable[str]) -> DataFrame:
     """Attach the named edges (and what they require) to ``fact``."""
     df = fact
-    for edge in _closure(model, edges):
+    chosen = _closure(model, edges)
+    tables.check_sizes([t for e in chosen for t in (e.size_table, *SOURCES[e.dimension])])
+    for edge in chosen:
         dim = BUILDERS[edge.dimension](tables)
         payload = F.struct(*[F.col(a) for a in edge.attributes])
         at = F.expr(edge.at) if edge.at else None

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsmeter.sources.schemas import DDL, schema_of
 
@@ -31,7 +34,7 @@ class Tables(Mapping[str, DataFrame]):
         self._loader = loader
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._derived: dict[str, DataFrame] = {}
-        self._bounded: dict[tuple[str, int], bool] = {}
+        self._file_keys: dict[str, tuple] = {}
 
     # -- construction -----------------------------------------------------
     @classmethod
@@ -88,13 +91,41 @@ class Tables(Mapping[str, DataFrame]):
                                        str(DEFAULT_BROADCAST_MAX_ROWS)))
 
     def fits_broadcast(self, name: str) -> bool:
-        """True when table ``name`` has at most ``broadcast_max_rows`` rows.
+        """True when table ``name`` has at most ``broadcast_max_rows`` rows."""
+        self.check_sizes([name])
+        return _SIZE_BOUNDS[self._size_key(name)]
+
+    def check_sizes(self, names) -> None:
+        """Run the size check for every named table not checked yet, in one job.
 
-        The check reads at most one row past the bound, so it stays cheap on
-        large tables; its answer is remembered for this mapping.
+        Each table is read at most one row past the bound, so the check stays
+        cheap on large tables.  Answers are kept for the session, keyed by the
+        files behind each table, so a table that gains files is checked again.
         """
         limit = self.broadcast_max_rows
-        key = (name, limit)
-        if key not in self._bounded:
-            self._bounded[key] = self[name].limit(limit + 1).count() <= limit
-        return self._bounded[key]
+        todo = [n for n in dict.fromkeys(names) if self._size_key(n) not in _SIZE_BOUNDS]
+        if not todo:
+            return
+        parts = [self[n].limit(limit + 1).groupBy().count()
+                 .select(F.lit(n).alias("name"), F.col("count").alias("n"))
+                 for n in todo]
+        counts = reduce(lambda a, b: a.unionByName(b), parts).collect()
+        for row in counts:
+            _SIZE_BOUNDS[self._size_key(row["name"])] = row["n"] <= limit
+
+    def _size_key(self, name: str) -> tuple:
+        frame = self[name]
+        key = self._file_keys.get(name)
+        if key is None:
+            try:
+                files = tuple(sorted(frame.inputFiles()))
+            except Exception:
+                files = ()
+            key = (self.spark.sparkContext.applicationId, name,
+                   files or id(frame), self.broadcast_max_rows)
+            self._file_keys[name] = key
+        return key
+
+
+# Size-check answers for this process, by application, table files and bound.
+_SIZE_BOUNDS: dict[tuple, bool] = {}
