@@ -425,22 +425,30 @@ def price_overlaps(tables: Tables) -> DataFrame:
 
 
 def compute_ids_profile(tables: Tables) -> DataFrame:
-    """Whether the job runs' array of compute ids could serve as a join key."""
+    """Whether the job runs' array of compute ids could serve as a join key.
+
+    The run rows and their exploded ids are stacked and summarised in one
+    aggregation, so the two views of the table never need to be joined.
+    """
     runs = tables["job_run_timeline"].select("compute_ids")
-    arr = F.col("compute_ids")
-    length = F.when(arr.isNotNull(), F.size(arr))
-    shape = runs.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(arr.isNull()).alias("null_rows"),
-        F.count_if(length == 0).alias("empty_rows"),
-        F.count_if(length >= 1).alias("keyed_rows"),
-        F.max(length).alias("max_length")).withColumn("__k", F.lit(1))
-    ids = (runs.select(F.explode("compute_ids").alias("id"))
-           .agg(F.count_distinct("id").alias("distinct_ids")).withColumn("__k", F.lit(1)))
-    j = shape.join(ids, "__k", "left")
-    return j.select(
+    per_row = runs.select(F.lit(True).alias("is_row"),
+                          F.col("compute_ids").isNull().alias("is_null"),
+                          F.when(F.col("compute_ids").isNotNull(), F.size("compute_ids"))
+                          .alias("length"),
+                          F.lit(None).cast("string").alias("id"))
+    per_id = runs.select(F.lit(False).alias("is_row"), F.lit(False).alias("is_null"),
+                         F.lit(None).cast("int").alias("length"),
+                         F.explode("compute_ids").alias("id"))
+    s = per_row.unionByName(per_id).agg(
+        F.count_if(F.col("is_row")).alias("rows"),
+        F.count_if(F.col("is_null")).alias("null_rows"),
+        F.count_if(F.col("length") == 0).alias("empty_rows"),
+        F.count_if(F.col("length") >= 1).alias("keyed_rows"),
+        F.max("length").alias("max_length"),
+        F.count_distinct("id").alias("distinct_ids"))
+    return s.select(
         F.col("rows").cast("bigint"), F.col("null_rows").cast("bigint"),
         F.col("empty_rows").cast("bigint"), F.col("keyed_rows").cast("bigint"),
         ratio(F.col("null_rows") + F.col("empty_rows"), F.col("rows")).alias("empty_share"),
         F.col("max_length").cast("int"),
-        F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids"))
+        F.col("distinct_ids").cast("bigint"))

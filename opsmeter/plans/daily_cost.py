@@ -47,8 +47,16 @@ def batch_totals(tables: Tables, usage: DataFrame) -> DataFrame:
                  F.sum(F.expr(LIST_COST)).alias("list_cost_usd")))
 
 
-def _add(a: Column, b: Column) -> Column:
+# Operand types for exact running sums: adding two decimal(37,12) values gives
+# decimal(38,12) with no rounding, where two decimal(38,12) values would be
+# cut to decimal(38,11).
+_ADD_TYPES = {"usage_records": "bigint", "usage_quantity": "decimal(27,6)",
+              "list_cost_usd": "decimal(37,12)"}
+
+
+def _add(a: Column, b: Column, kind: str) -> Column:
     """a + b where a missing side counts as nothing; NULL only if both are."""
+    a, b = a.cast(kind), b.cast(kind)
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
@@ -79,8 +87,8 @@ def merge_batch(tables: Tables, target: str, batch_date: dt.date) -> None:
         take = F.col("b.usage_records").isNotNull() & fresh
 
         def merged(name: str) -> Column:
-            return F.when(take, _add(F.col(f"c.{name}"), F.col(f"b.{name}"))).otherwise(
-                F.col(f"c.{name}"))
+            added = _add(F.col(f"c.{name}"), F.col(f"b.{name}"), _ADD_TYPES[name])
+            return F.when(take, added).otherwise(F.col(f"c.{name}"))
 
         out = joined.select(
             *KEY, *[merged(m).alias(m) for m in MEASURES],
