@@ -12,6 +12,7 @@ partition a hot key makes too large.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,39 +38,38 @@ def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
     NULL exactly when nothing matched.
     """
     n = len(fact_keys)
+    base = fact.columns
     fk = [f"__{name}_fk{i}" for i in range(n)]
     dk = [f"__{name}_dk{i}" for i in range(n)]
-    keyed = {c: (F.when(scope, k) if scope is not None else k)
-             for c, k in zip(fk, fact_keys)}
-    left = fact.withColumns(keyed)
-    helpers = list(fk)
+    left_cols = [F.col(c) for c in base]
+    left_cols += [(F.when(scope, k) if scope is not None else k).alias(c)
+                  for c, k in zip(fk, fact_keys)]
     if at is not None:
-        left = left.withColumn(f"__{name}_at", at)
-        helpers.append(f"__{name}_at")
-
+        left_cols.append(at.alias(f"__{name}_at"))
     right_cols = [F.col(k).alias(c) for k, c in zip(dim_keys, dk)]
     if at is not None:
         right_cols += [F.col(VALID_FROM).alias(f"__{name}_from"),
                        F.col(VALID_TO).alias(f"__{name}_to")]
-    right = dim.select(*right_cols, payload.alias(name))
+    right_cols.append(payload.alias(name))
 
-    cond = [left[a] == right[b] for a, b in zip(fk, dk)]
+    cond = [F.col(a) == F.col(b) for a, b in zip(fk, dk)]
     if not broadcast:
         # Rows whose key is NULL can never match; give them a salt so they
         # do not all hash to one reducer.  Matching rows keep salt 0.
-        salt = f"__{name}_salt"
+        salt, dsalt = f"__{name}_salt", f"__{name}_dsalt"
         has_key = F.lit(True)
-        for c in fk:
-            has_key = has_key & F.col(c).isNotNull()
-        basis = list(spread_by) or [F.col(c) for c in fact.columns[:4]]
-        left = left.withColumn(
-            salt, F.when(has_key, F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SPREAD)).cast("int")))
-        right = right.withColumn(salt, F.lit(0))
-        cond.append(left[salt] == right[salt])
-        helpers.append(salt)
+        for k in left_cols[len(base):len(base) + n]:
+            has_key = has_key & k.isNotNull()
+        basis = list(spread_by) or [F.col(c) for c in base[:4]]
+        left_cols.append(F.when(has_key, F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SPREAD)).cast("int")).alias(salt))
+        right_cols.append(F.lit(0).alias(dsalt))
+        cond.append(F.col(salt) == F.col(dsalt))
     if at is not None:
-        cond.append(in_force(left[f"__{name}_at"], right[f"__{name}_from"],
-                             right[f"__{name}_to"]))
-    joined = left.join(F.broadcast(right) if broadcast else right, cond, "left")
-    return joined.select(*[F.col(c) for c in fact.columns], F.col(name))
+        cond.append(in_force(F.col(f"__{name}_at"), F.col(f"__{name}_from"),
+                             F.col(f"__{name}_to")))
+    left = fact.select(*left_cols)
+    right = dim.select(*right_cols)
+    joined = left.join(F.broadcast(right) if broadcast else right,
+                       reduce(lambda a, b: a & b, cond), "left")
+    return joined.select(*[F.col(c) for c in base], F.col(name))

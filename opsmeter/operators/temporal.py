@@ -35,14 +35,14 @@ def validity_windows(history: DataFrame, keys: Sequence[str], *,
     order = [F.col(change_time)] + ([F.col(tiebreak)] if tiebreak else [])
     w = Window.partitionBy(*keys).orderBy(*order)
     df = history
+    cols = [F.col(c) for c in history.columns]
     if drop_copies and tiebreak:
         prev = F.lag(tiebreak).over(w)
-        df = (df.withColumn("__prev_version", prev)
+        df = (df.select(*cols, prev.alias("__prev_version"))
                 .where(F.col("__prev_version").isNull()
-                       | (F.col("__prev_version") != F.col(tiebreak)))
-                .drop("__prev_version"))
-    return (df.withColumn(VALID_FROM, F.col(change_time))
-              .withColumn(VALID_TO, F.lead(change_time).over(w)))
+                       | (F.col("__prev_version") != F.col(tiebreak))))
+    return df.select(*cols, F.col(change_time).alias(VALID_FROM),
+                     F.lead(change_time).over(w).alias(VALID_TO))
 
 
 def in_force(at: Column, valid_from: Column, valid_to: Column) -> Column:
