@@ -150,6 +150,10 @@ def edge_match_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.edge_match_rates(_tables(spark, base_dir))
 
 
+def edge_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.edge_orphan_keys(_tables(spark, base_dir))
+
+
 def edge_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.edge_fanout(_tables(spark, base_dir))
 

@@ -64,7 +64,11 @@ RUN_METRICS_HISTORY = Model(
                 ("run_name", "status", "created_by", "experiment_id"), "runs_latest"),
            Edge("experiment", "experiments", ("workspace_id", "experiment_id"),
                 ("workspace_id", "experiment_id"), ("experiment_name",),
-                "experiments_latest")),
+                "experiments_latest"),
+           # The run's own experiment, reached through the run snapshot.
+           Edge("run_experiment", "experiments", ("workspace_id", "run.experiment_id"),
+                ("workspace_id", "experiment_id"), ("experiment_name",),
+                "experiments_latest", requires=("run",))),
     dimensions=(
         dim("metric_time", display="Metric Time"),
         dim("metric_date", day_of("metric_time"), display="Metric Date", fmt=DATE_YMD),
@@ -78,6 +82,9 @@ RUN_METRICS_HISTORY = Model(
         dim("run_name", "run.run_name", needs=("run",), display="Run Name"),
         dim("run_status", "run.status", needs=("run",), display="Run Status"),
         dim("run_created_by", "run.created_by", needs=("run",), display="Run Created By"),
+        dim("run_experiment_name", "run_experiment.experiment_name",
+            needs=("run_experiment",), display="Run Experiment Name",
+            comment="Experiment of the metric's run, through the run snapshot."),
     ),
     measures=(
         measure("metric_datapoints", "count(1)", display="Metric Datapoints"),

@@ -27,7 +27,7 @@ from opsmeter.models.queries import QUERY_HISTORY, TABLE_LINEAGE
 from opsmeter.operators.joins import lookup_join
 from opsmeter.operators.temporal import (VALID_FROM, VALID_TO, coverage_segments,
                                          validity_windows)
-from opsmeter.plans.model import Model, matched_flags, metric_query
+from opsmeter.plans.model import Model, matched_flags, metric_query, reaggregate
 from opsmeter.sources.tables import Tables
 
 
@@ -333,6 +333,31 @@ def edge_match_rates(tables: Tables) -> DataFrame:
         ratio(F.col("matched_rows"), F.col("keyed_rows")).alias("keyed_match_rate"))
 
 
+_FACT_TIME = {"billing_usage": "usage_start_time", "job_run_timeline": "period_start_time",
+              "query_history": "start_time", "table_lineage": "event_time"}
+
+
+def edge_orphan_keys(tables: Tables) -> DataFrame:
+    """Key values that carry a key, are in scope, and find no dimension row.
+
+    One row per edge and orphan key (key parts joined with ``|``), with the
+    rows carrying it and the first and last event time among them, so each
+    missing dimension entry can be chased.  Matching follows the enrichment.
+    """
+    out = []
+    for m in CHECKED_MODELS:
+        edges = [e for e in CHECKED_EDGES if e.model is m]
+        flagged = matched_flags(tables, m, edges=[e.edge for e in edges])
+        t = F.col(_FACT_TIME[m.name])
+        for e in edges:
+            key = F.concat_ws("|", *[F.expr(k).cast("string") for k in e.fact_keys])
+            orphans = flagged.where(_keyed(e) & ~F.col(f"{e.edge}_matched"))
+            out.append(orphans.groupBy(key.alias("key")).agg(
+                F.count(F.lit(1)).alias("orphan_rows"), F.min(t).alias("first_seen"),
+                F.max(t).alias("last_seen")).select(F.lit(e.label).alias("edge"), "*"))
+    return _union(out)
+
+
 # ---------------------------------------------------------------------------
 # Reconciliation, price overlaps, array keys
 # ---------------------------------------------------------------------------
@@ -350,10 +375,10 @@ def reconcile_chain_counts(tables: Tables, window_start: dt.datetime | str,
                  .agg(F.count(F.lit(1)).alias("n")).select(F.lit("fact").alias("k"), "n"))
     model_rows = (metric_query(tables, BILLING_USAGE, [], ["usage_records"], where=window)
                   .select(F.lit("model").alias("k"), F.col("usage_records").alias("n")))
-    grouped = (metric_query(tables, BILLING_USAGE, ["worker_pool_name"], ["usage_records"],
-                            where=window)
-               .agg(F.sum("usage_records").alias("n"))
-               .select(F.lit("grouped").alias("k"), "n"))
+    by_pool = metric_query(tables, BILLING_USAGE, ["worker_pool_name"], ["usage_records"],
+                           where=window)
+    grouped = (reaggregate(by_pool, BILLING_USAGE, ["usage_records"])
+               .select(F.lit("grouped").alias("k"), F.col("usage_records").alias("n")))
     both = fact_rows.unionByName(model_rows).unionByName(grouped)
     s = both.agg(*[F.coalesce(F.sum(F.when(F.col("k") == k, F.col("n"))), F.lit(0))
                    .cast("bigint").alias(name)

@@ -12,6 +12,7 @@ comment, display name and format travel with the result as column metadata.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -190,3 +191,34 @@ def matched_flags(tables: Tables, model: Model, fact: DataFrame | None = None,
     df = attach_edges(tables, model, base, names)
     return df.select(*base.columns,
                      *[F.col(n).isNotNull().alias(f"{n}_matched") for n in names])
+
+
+_ADDITIVE = re.compile(r"^\s*(count\(\s*1\s*\)|count_if\(|sum\()", re.IGNORECASE)
+
+
+def is_additive(measure: Field) -> bool:
+    """True for counts, filtered counts and sums: totals of parts add up.
+
+    Means, maxima and distinct counts are not additive and must be
+    recomputed from rows instead of summed from a grouped result.
+    """
+    return bool(_ADDITIVE.match(measure.expr)) and "distinct" not in measure.expr.lower()
+
+
+def reaggregate(result: DataFrame, model: Model, measures: Sequence[str],
+                by: Sequence[str] = ()) -> DataFrame:
+    """Sum additive measures of a grouped result to a coarser grain.
+
+    Raises for a non-additive measure.  An empty result gives one row whose
+    counts are 0 (and sums NULL), as a fresh count over no rows would.
+    """
+    aggs = []
+    for name in measures:
+        m = model.measure(name)
+        if not is_additive(m):
+            raise ValueError(f"measure {name!r} is not additive; recompute it from rows")
+        total = F.sum(name)
+        if m.expr.lower().startswith("count"):
+            total = F.coalesce(total, F.lit(0)).cast("bigint")
+        aggs.append(total.alias(name))
+    return result.groupBy(*by).agg(*aggs) if by else result.agg(*aggs)
