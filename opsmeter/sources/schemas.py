@@ -1,7 +1,7 @@
 """Declared schemas of the operational tables.
 
 Every source is read with its declared schema, so a file that drifts from
-the contract fails at read time instead of producing silently wrong joins.
+its declaration fails at read time instead of producing silently wrong joins.
 Timestamps are instants (UTC); ids are strings, unique only per workspace.
 """
 
