@@ -393,77 +393,81 @@ def reconcile_chain_counts(tables: Tables, window_start: dt.datetime | str,
          & (F.col("model_rows") == F.col("grouped_sum"))).alias("consistent"))
 
 
-def price_overlaps(tables: Tables) -> DataFrame:
-    """Price rows whose interval overlaps another row of the same SKU.
-
-    For a non-empty row ``a`` the rows overlapping it are those starting
-    before ``a`` ends, minus those ending by the time ``a`` starts, minus
-    ``a`` itself.  Both counts come from one sweep per SKU (running counts
-    over start, end and probe events), so no pair of rows is formed.
+def interval_overlaps(intervals: DataFrame, keys: list[str], start: str,
+                      end: str) -> DataFrame:
+    """Rows whose ``[start, end)`` overlaps another row with the same keys.
+
+    Output: the keys, ``start``, ``end`` and ``overlapping_rows`` (how many
+    other rows each overlaps), only for rows with at least one.  A NULL end
+    is open; an empty interval overlaps nothing.  For a non-empty row ``a``
+    the rows overlapping it are those starting before ``a`` ends, minus
+    those ending by the time ``a`` starts, minus ``a`` itself.  Both counts
+    come from one sweep per key (running counts over start, end and probe
+    events), so no pair of rows is ever formed.
     """
-    prices = (tables["list_prices"]
-              .select("sku_name", "price_start_time", "price_end_time")
-              .withColumn("__id", F.monotonically_increasing_id()))
-    live = prices.where(F.col("price_end_time").isNull()
-                        | (F.col("price_end_time") > F.col("price_start_time")))
+    rows = (intervals.select(*keys, start, end)
+            .withColumn("__id", F.monotonically_increasing_id()))
+    live = rows.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+
+    def events(time: str, order: int, is_start: int, is_end: int, probe: str | None):
+        return live.select(
+            *keys, F.col(time).alias("__t"), F.lit(order).alias("__o"),
+            F.lit(is_start).alias("__s"), F.lit(is_end).alias("__e"),
+            (F.col("__id") if probe else F.lit(None).cast("bigint")).alias("__q"),
+            F.lit(probe).cast("string").alias("__kind"))
+
     # Event order at equal times: ends (0) before start probes (1), since a
     # row ending at s does not overlap one starting at s; end probes (1)
     # before starts (2), since a row starting at e does not overlap one
-    # ending at e.
-    ev = _union([
-        live.select("sku_name", F.col("price_end_time").alias("__t"), F.lit(0).alias("__o"),
-                    F.lit(0).alias("__s"), F.lit(1).alias("__e"),
-                    F.lit(None).cast("bigint").alias("__q"), F.lit(None).cast("string").alias("__kind"))
-            .where(F.col("__t").isNotNull()),
-        live.select("sku_name", F.col("price_start_time").alias("__t"),
-                    F.lit(1).alias("__o"), F.lit(0).alias("__s"), F.lit(0).alias("__e"),
-                    F.col("__id").alias("__q"), F.lit("b").alias("__kind")),
-        live.select("sku_name", F.col("price_end_time").alias("__t"), F.lit(1).alias("__o"),
-                    F.lit(0).alias("__s"), F.lit(0).alias("__e"),
-                    F.col("__id").alias("__q"), F.lit("a").alias("__kind")),
-        live.select("sku_name", F.col("price_start_time").alias("__t"),
-                    F.lit(2).alias("__o"), F.lit(1).alias("__s"), F.lit(0).alias("__e"),
-                    F.lit(None).cast("bigint").alias("__q"), F.lit(None).cast("string").alias("__kind")),
-    ])
-    # A NULL time is an open end: it sorts after every instant.
-    w = (Window.partitionBy("sku_name")
-         .orderBy(F.col("__t").asc_nulls_last(), "__o")
+    # ending at e.  A NULL time is an open end and sorts after every instant.
+    ev = _union([events(end, 0, 0, 1, None).where(F.col("__t").isNotNull()),
+                 events(start, 1, 0, 0, "b"), events(end, 1, 0, 0, "a"),
+                 events(start, 2, 1, 0, None)])
+    w = (Window.partitionBy(*keys).orderBy(F.col("__t").asc_nulls_last(), "__o")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ev = (ev.withColumn("__starts", F.sum("__s").over(w))
           .withColumn("__ends", F.sum("__e").over(w)))
-    total_live = live.groupBy("sku_name").agg(F.count(F.lit(1)).alias("__total"))
+    total_live = live.groupBy(*keys).agg(F.count(F.lit(1)).alias("__total"))
     probes = ev.where(F.col("__q").isNotNull())
     a = probes.where(F.col("__kind") == "a").select(
-        F.col("__q").alias("id_a"), F.col("__starts").alias("starts_before_end"),
-        F.col("__t").alias("end_probe"))
+        F.col("__q").alias("id_a"), F.col("__starts").alias("starts_before_end"))
     b = probes.where(F.col("__kind") == "b").select(
         F.col("__q").alias("id_b"), F.col("__ends").alias("ends_by_start"))
     counted = (live.join(a, live["__id"] == a["id_a"], "inner")
                .join(b, live["__id"] == b["id_b"], "inner")
-               .join(total_live, "sku_name", "inner"))
-    starts = F.when(F.col("price_end_time").isNull(), F.col("__total")).otherwise(
+               .join(total_live, keys, "inner"))
+    starts = F.when(F.col(end).isNull(), F.col("__total")).otherwise(
         F.col("starts_before_end"))
     overlapping = starts - F.col("ends_by_start") - F.lit(1)
-    return (counted.select("sku_name", "price_start_time", "price_end_time",
+    return (counted.select(*keys, start, end,
                            overlapping.cast("bigint").alias("overlapping_rows"))
             .where(F.col("overlapping_rows") > 0))
 
 
-def compute_ids_profile(tables: Tables) -> DataFrame:
-    """Whether the job runs' array of compute ids could serve as a join key.
+def price_overlaps(tables: Tables) -> DataFrame:
+    """List price rows whose interval overlaps another row of the same SKU.
 
-    The run rows and their exploded ids are stacked and summarised in one
-    aggregation, so the two views of the table never need to be joined.
+    Such a pair would give a usage row two prices under a naive join.
     """
-    runs = tables["job_run_timeline"].select("compute_ids")
-    per_row = runs.select(F.lit(True).alias("is_row"),
-                          F.col("compute_ids").isNull().alias("is_null"),
-                          F.when(F.col("compute_ids").isNotNull(), F.size("compute_ids"))
-                          .alias("length"),
-                          F.lit(None).cast("string").alias("id"))
-    per_id = runs.select(F.lit(False).alias("is_row"), F.lit(False).alias("is_null"),
-                         F.lit(None).cast("int").alias("length"),
-                         F.explode("compute_ids").alias("id"))
+    return interval_overlaps(tables["list_prices"], ["sku_name"], "price_start_time",
+                             "price_end_time")
+
+
+def array_key_profile(df: DataFrame, column: str) -> DataFrame:
+    """Whether an array column could serve as a join key.
+
+    Rows, NULL arrays, empty arrays, arrays with elements, the share with no
+    element, the longest array and the distinct elements.  The rows and their
+    exploded elements are stacked and summarised in one aggregation.
+    """
+    arr = F.col(column)
+    per_row = df.select(F.lit(True).alias("is_row"), arr.isNull().alias("is_null"),
+                        F.when(arr.isNotNull(), F.size(arr)).alias("length"),
+                        F.lit(None).cast("string").alias("id"))
+    per_id = (df.select(F.explode(arr).alias("element"))
+              .select(F.lit(False).alias("is_row"), F.lit(False).alias("is_null"),
+                      F.lit(None).cast("int").alias("length"),
+                      F.col("element").cast("string").alias("id")))
     s = per_row.unionByName(per_id).agg(
         F.count_if(F.col("is_row")).alias("rows"),
         F.count_if(F.col("is_null")).alias("null_rows"),
@@ -477,3 +481,8 @@ def compute_ids_profile(tables: Tables) -> DataFrame:
         ratio(F.col("null_rows") + F.col("empty_rows"), F.col("rows")).alias("empty_share"),
         F.col("max_length").cast("int"),
         F.col("distinct_ids").cast("bigint"))
+
+
+def compute_ids_profile(tables: Tables) -> DataFrame:
+    """Profile of the job runs' array of compute ids."""
+    return array_key_profile(tables["job_run_timeline"], "compute_ids")
