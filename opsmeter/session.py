@@ -37,7 +37,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     session gets a private folder; a cluster session must have it configured.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
+    if not base:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            base = sc.getCheckpointDir() or configured
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(

@@ -21,7 +21,7 @@ from opsmeter.sources.schemas import DDL, schema_of
 # Dimensions whose rows are fewer than this are broadcast to every task; a
 # larger one is joined with a shuffle.  Overridable per session.
 BROADCAST_MAX_ROWS_CONF = "opsmeter.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 class Tables(Mapping[str, DataFrame]):
