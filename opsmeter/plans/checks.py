@@ -348,13 +348,19 @@ def edge_orphan_keys(tables: Tables) -> DataFrame:
     for m in CHECKED_MODELS:
         edges = [e for e in CHECKED_EDGES if e.model is m]
         flagged = matched_flags(tables, m, edges=[e.edge for e in edges])
-        t = F.col(_FACT_TIME[m.name])
-        for e in edges:
-            key = F.concat_ws("|", *[F.expr(k).cast("string") for k in e.fact_keys])
-            orphans = flagged.where(_keyed(e) & ~F.col(f"{e.edge}_matched"))
-            out.append(orphans.groupBy(key.alias("key")).agg(
-                F.count(F.lit(1)).alias("orphan_rows"), F.min(t).alias("first_seen"),
-                F.max(t).alias("last_seen")).select(F.lit(e.label).alias("edge"), "*"))
+        # One pass per model: each row lists the edges it is an orphan of.
+        misses = F.array(*[
+            F.when(_keyed(e) & ~F.col(f"{e.edge}_matched"),
+                   F.struct(F.lit(e.label).alias("edge"),
+                            F.concat_ws("|", *[F.expr(k).cast("string")
+                                               for k in e.fact_keys]).alias("key")))
+            for e in edges])
+        rows = flagged.select(F.col(_FACT_TIME[m.name]).alias("t"),
+                              F.explode(F.filter(misses, lambda x: x.isNotNull()))
+                              .alias("o"))
+        out.append(rows.groupBy(F.col("o.edge").alias("edge"), F.col("o.key").alias("key"))
+                   .agg(F.count(F.lit(1)).alias("orphan_rows"),
+                        F.min("t").alias("first_seen"), F.max("t").alias("last_seen")))
     return _union(out)
 
 
