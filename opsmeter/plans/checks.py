@@ -227,39 +227,83 @@ def edge_fanout(tables: Tables) -> DataFrame:
     return edge_literal_stats(tables).select("edge", "max_matches", "rows_multi")
 
 
+def parent_segments(tables: Tables, e: CheckedEdge) -> DataFrame:
+    """The edge's dimension rows as disjoint segments listing the rows covering them.
+
+    Each dimension row gets an id.  A snapshot edge lists, per key, the rows
+    with that key; a timed edge cuts each key's intervals at every boundary
+    and lists, per segment, the rows whose literal interval covers it.  A
+    fact row then meets at most one segment, whose list names every
+    dimension row it matches.  Lists are as long as the overlaps in the
+    dimension, never as long as the fact.
+    """
+    keys = list(e.dim_keys)
+    rows = literal_rows(tables, e).withColumn("__pid", F.monotonically_increasing_id())
+    if e.kind == "snapshot":
+        return rows.groupBy(*keys).agg(F.collect_list("__pid").alias("parents"))
+    iv = rows.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col(VALID_FROM)))
+    bounds = (iv.select(*keys, F.col(VALID_FROM).alias("__b"))
+              .unionByName(iv.where(F.col(VALID_TO).isNotNull())
+                           .select(*keys, F.col(VALID_TO).alias("__b"))))
+    w = Window.partitionBy(*keys).orderBy("__b")
+    segs = (bounds.withColumn("__e", F.lead("__b").over(w))
+            .where(F.col("__e").isNull() | (F.col("__e") > F.col("__b"))))
+    r = iv.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                  F.col(VALID_FROM).alias("__rf"), F.col(VALID_TO).alias("__rt"), "__pid")
+    cond = reduce(lambda a, b: a & b,
+                  [segs[k] == r[f"__r_{k}"] for k in keys]
+                  + [r["__rf"] <= segs["__b"],
+                     r["__rt"].isNull() | (r["__rt"] > segs["__b"])])
+    covering = segs.join(F.broadcast(r) if tables.fits_broadcast(e.table) else r, cond)
+    return (covering.groupBy(*keys, "__b", "__e")
+            .agg(F.collect_list("__pid").alias("parents"))
+            .select(*keys, F.col("__b").alias(VALID_FROM), F.col("__e").alias(VALID_TO),
+                    "parents"))
+
+
+def _tag(label: str):
+    return lambda pid: F.struct(F.lit(label).alias("edge"), pid.alias("pid"))
+
+
 def children_per_parent(tables: Tables) -> DataFrame:
     """Per edge: dimension rows used, and the most fact rows on one of them.
 
-    The fact is joined to the dimension rows under the literal condition and
-    counted per dimension row; partial aggregation keeps a hot parent cheap.
+    One pass per model: the fact meets every edge's parent segments (at most
+    one each), the (edge, dimension row) pairs are exploded and counted per
+    dimension row with map-side combining, so a hot parent stays cheap.
     """
     out = []
-    for e in CHECKED_EDGES:
-        rows = literal_rows(tables, e)
-        timed = e.kind != "snapshot"
-        ident = [*e.dim_keys, *([VALID_FROM, VALID_TO] if timed else [])]
-        parent = F.struct(*[F.col(c).alias(f"p{i}") for i, c in enumerate(ident)])
-        fact = tables[e.model.fact]
-        at = F.expr(e.at) if e.at else None
-        joined = lookup_join(
-            fact.select(*[F.expr(k).alias(f"__k{i}") for i, k in enumerate(e.fact_keys)],
-                        *([at.alias("__at")] if timed else []),
-                        *([F.expr(e.scope).alias("__scope")] if e.scope else [])),
-            rows, name="parent",
-            fact_keys=[F.col(f"__k{i}") for i in range(len(e.fact_keys))],
-            dim_keys=e.dim_keys, payload=parent,
-            at=F.col("__at") if timed else None,
-            scope=F.col("__scope") if e.scope else None,
-            broadcast=tables.fits_broadcast(e.table))
-        per_parent = (joined.where(F.col("parent").isNotNull())
-                      .groupBy("parent").agg(F.count(F.lit(1)).alias("children")))
-        out.append(per_parent.agg(
-            F.count(F.lit(1)).alias("parents_used"),
-            F.max("children").alias("max_children"))
-            .select(F.lit(e.label).alias("edge"),
-                    F.col("parents_used").cast("bigint").alias("parents_used"),
-                    F.coalesce("max_children", F.lit(0)).cast("bigint")
-                    .alias("max_children")))
+    for m in CHECKED_MODELS:
+        edges = [e for e in CHECKED_EDGES if e.model is m]
+        fact = tables[m.fact]
+        base = fact.columns
+        df = fact
+        for e in edges:
+            at = F.expr(e.at) if e.at else None
+            df = lookup_join(
+                df, parent_segments(tables, e), name=f"{e.edge}_parents",
+                fact_keys=[F.expr(k) for k in e.fact_keys], dim_keys=e.dim_keys,
+                payload=F.col("parents"), at=at,
+                scope=F.expr(e.scope) if e.scope else None,
+                broadcast=tables.fits_broadcast(e.table),
+                spread_by=[at] if at is not None else [F.col(c) for c in base[:3]])
+        none = F.array().cast("array<bigint>")
+        pairs = F.flatten(F.array(*[
+            F.transform(F.coalesce(F.col(f"{e.edge}_parents"), none), _tag(e.label))
+            for e in edges]))
+        per_parent = (df.select(F.explode(pairs).alias("x"))
+                      .groupBy(F.col("x.edge").alias("edge"), F.col("x.pid").alias("pid"))
+                      .agg(F.count(F.lit(1)).alias("children")))
+        per_edge = per_parent.groupBy("edge").agg(
+            F.count(F.lit(1)).alias("parents_used"), F.max("children").alias("max_children"))
+        # Every edge gets a row, also when no fact row found a parent.
+        zeros = tables.spark.range(1).select(
+            F.explode(F.array(*[F.lit(e.label) for e in edges])).alias("edge"),
+            F.lit(0).cast("bigint").alias("parents_used"),
+            F.lit(0).cast("bigint").alias("max_children"))
+        out.append(per_edge.unionByName(zeros).groupBy("edge").agg(
+            F.max("parents_used").cast("bigint").alias("parents_used"),
+            F.max("max_children").cast("bigint").alias("max_children")))
     return _union(out)
 
 
