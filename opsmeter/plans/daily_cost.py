@@ -68,9 +68,15 @@ def _ensure_checkpoint_dir(tables: Tables) -> None:
 
 def merge_batch(tables: Tables, target: str, batch_date: dt.date) -> None:
     """Merge the usage rows ingested on ``batch_date`` into the table at ``target``."""
-    spark = tables.spark
     usage = tables["billing_usage"].where(F.col("ingestion_date") == F.lit(batch_date))
-    batch = batch_totals(tables, usage).alias("b")
+    merge_totals(tables, target, batch_date, batch_totals(tables, usage))
+
+
+def merge_totals(tables: Tables, target: str, batch_date: dt.date,
+                 totals: DataFrame) -> None:
+    """Merge one batch's per-key totals, computed elsewhere, into ``target``."""
+    spark = tables.spark
+    batch = totals.select(*KEY, *MEASURES).alias("b")
     try:
         current = spark.read.schema(TABLE_SCHEMA).parquet(target).select(*COLUMNS)
     except AnalysisException:  # first batch: nothing published yet
@@ -115,12 +121,24 @@ def run_upsert(tables: Tables, target: str,
     """Merge every ingestion batch in ascending order; return the published table.
 
     The price segments are the same for every batch of one run, so they are
-    computed once and checkpointed before the batches start.
+    computed once and checkpointed before the batches start.  ``merge_batch``
+    is the daily job; this is the backfill that replays many days.
     """
     _ensure_checkpoint_dir(tables)
     tables.pin("price_segments", price_segments(tables).checkpoint(eager=True))
-    for day in sorted(dates if dates is not None else ingestion_dates(tables)):
-        merge_batch(tables, target, day)
+    days = sorted(dates if dates is not None else ingestion_dates(tables))
+    # A replay prices and totals every day's batch in one pass, then merges
+    # the days one at a time, in order, exactly as daily runs would.
+    usage = tables["billing_usage"].where(F.col("ingestion_date").isin(days))
+    priced = attach_edges(tables, BILLING_USAGE, usage, ["price"])
+    per_day = (priced.groupBy("ingestion_date", *KEY)
+               .agg(F.count(F.lit(1)).alias("usage_records"),
+                    F.sum("usage_quantity").alias("usage_quantity"),
+                    F.sum(F.expr(LIST_COST)).alias("list_cost_usd"))
+               .checkpoint(eager=True))
+    for day in days:
+        merge_totals(tables, target, day,
+                     per_day.where(F.col("ingestion_date") == F.lit(day)))
     return published(tables, target)
 
 

@@ -83,6 +83,11 @@ def test_upsert_equals_full_recomputation_and_reruns_are_noops(spark, sf001, sma
     daily_cost.run_upsert(tables, target, days[1:2])  # a finished batch, rerun
     assert Counter(tuple(r) for r in daily_cost.published(tables, target).collect()) == got
 
+    daily = scratch() + "/daily_cost"  # the daily job, one run per day
+    for day in days + days[:2]:
+        daily_cost.merge_batch(tables, daily, day)
+    assert Counter(tuple(r) for r in daily_cost.published(tables, daily).collect()) == got
+
 
 def test_upsert_on_real_batches_matches_reference(spark, sf0001):
     out = jobs.daily_cost_upsert(spark, sf0001, target=scratch() + "/daily_cost")
