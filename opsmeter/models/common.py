@@ -43,4 +43,5 @@ def workspace_edge(key: str = "workspace_id") -> Edge:
 
 def workspace_name_dim() -> Field:
     return dim("workspace_name", "ws.workspace_name", needs=("ws",),
+               display="Workspace Name",
                comment="Workspace name from the workspace snapshot.")

@@ -90,3 +90,16 @@ def test_unknown_names_fail_early(training_tables):
     with pytest.raises(KeyError):
         model("no_such_model")
     assert model("billing_usage_metrics") is BILLING_USAGE
+
+
+def test_query_command_writes_the_metric_result(spark, sf001, tmp_path):
+    from opsmeter.plans import query
+
+    out = str(tmp_path / "cost")
+    assert query.main([sf001, "billing_usage_metrics", "--dimensions",
+                       "billing_origin_product", "--measures", "usage_records,list_cost_usd",
+                       "--order=-list_cost_usd", "--output", out]) == 0
+    got = spark.read.parquet(out)
+    assert got.columns == ["billing_origin_product", "usage_records", "list_cost_usd"]
+    total = got.agg({"usage_records": "sum"}).collect()[0][0]
+    assert total == spark.read.parquet(f"{sf001}/billing_usage.parquet").count()
