@@ -73,23 +73,35 @@ def current_entities(tables: Tables) -> DataFrame:
                    for h in HISTORIES])
 
 
-def runs_with_current_job_name(tables: Tables) -> DataFrame:
-    """Job run periods with the job's current live name (no time condition).
-
-    The fallback lookup when no usable event time applies: every period of a
-    job gets the same name, NULL when the job is unknown or deleted.
+def current_lookup(fact: DataFrame, current: DataFrame, fact_keys: list[str],
+                   current_keys: list[str], payload: dict[str, str],
+                   broadcast: bool) -> DataFrame:
+    """Left-join each fact row to the current live version of its entity.
+
+    The fallback when no usable event time exists: every row of an entity
+    gets the same attributes, NULL when the entity is unknown or deleted.
+    ``current`` has one row per entity (see ``current_versions``), so no row
+    is added or lost; ``payload`` maps output names to its columns.
     """
+    side = current.select(*[F.col(k).alias(f"__c{i}") for i, k in enumerate(current_keys)],
+                          *[F.col(src).alias(out) for out, src in payload.items()])
+    if broadcast:
+        side = F.broadcast(side)
+    cond = reduce(lambda a, b: a & b, [fact[k] == side[f"__c{i}"]
+                                        for i, k in enumerate(fact_keys)])
+    joined = fact.join(side, cond, "left")
+    return joined.select(*[fact[c] for c in fact.columns], *payload)
+
+
+def runs_with_current_job_name(tables: Tables) -> DataFrame:
+    """Job run periods with the job's current live name (no time condition)."""
     jobs_history = next(h for h in HISTORIES if h.table == "jobs")
-    current = current_versions(tables, jobs_history).select(
-        F.col("workspace_id").alias("c_ws"), F.col("entity_id").alias("c_job"),
-        F.col("name").alias("current_job_name"))
-    if tables.fits_broadcast("jobs"):
-        current = F.broadcast(current)
-    runs = tables["job_run_timeline"]
-    joined = runs.join(current, (runs["workspace_id"] == current["c_ws"])
-                       & (runs["job_id"] == current["c_job"]), "left")
-    return joined.select("workspace_id", "job_id", "run_id", "period_start_time",
-                         "current_job_name")
+    runs = tables["job_run_timeline"].select("workspace_id", "job_id", "run_id",
+                                             "period_start_time")
+    return current_lookup(runs, current_versions(tables, jobs_history),
+                          ["workspace_id", "job_id"], ["workspace_id", "entity_id"],
+                          {"current_job_name": "name"},
+                          broadcast=tables.fits_broadcast("jobs"))
 
 
 def version_profile(tables: Tables) -> DataFrame:

@@ -7,6 +7,10 @@ versions in force at its start).  Rows are appended to a Parquet table by
 the file sink, whose commit log and the query's checkpoint make a restart
 resume exactly where it stopped: no file is processed twice and none is
 skipped, whatever the micro-batch split.
+
+The dimension side is planned again for every micro-batch, so dimension
+versions written while the stream runs apply to rows that arrive after them;
+rows already written keep the versions they were enriched with.
 """
 
 from __future__ import annotations
