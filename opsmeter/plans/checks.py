@@ -4,10 +4,11 @@ Each check is a Spark job that returns a small report.  The edge checks use
 the *literal* join condition of each edge (key equality, scope, and for a
 history ``change_time <= t < next change_time`` ordered by change time alone
 with repeats kept; for prices every row covering ``t``) so that they expose
-exactly what a naive join would do.  Match counts per fact row come from a
-coverage sweep over the dimension (how many dimension rows cover each key
-and instant), so computing a fan-out never performs the fan-out: every fact
-row meets at most one coverage segment.
+exactly what a naive join would do.  Each dimension is first cut into
+disjoint segments that list the dimension rows covering them, so a fact row
+meets at most one segment per edge: match counts, fan-out, children per
+parent and join inflation are all read off those lists in one fact pass per
+model, and no fan-out is ever materialised.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from opsmeter.models.billing import BILLING_USAGE, CLUSTER_PRODUCTS, JOB_PRODUCT
 from opsmeter.models.jobs import JOB_RUN_TIMELINE
 from opsmeter.models.queries import QUERY_HISTORY, TABLE_LINEAGE
 from opsmeter.operators.joins import lookup_join
-from opsmeter.operators.temporal import (VALID_FROM, VALID_TO, coverage_segments,
-                                         validity_windows)
+from opsmeter.operators.temporal import VALID_FROM, VALID_TO, validity_windows
 from opsmeter.plans.model import Model, matched_flags, metric_query, reaggregate
 from opsmeter.sources.tables import Tables
 
@@ -162,71 +162,11 @@ def literal_rows(tables: Tables, e: CheckedEdge) -> DataFrame:
     return dim
 
 
-def _coverage(tables: Tables, e: CheckedEdge) -> DataFrame:
-    """Number of dimension rows meeting the literal condition, per key and instant."""
-    rows = literal_rows(tables, e)
-    if e.kind == "snapshot":
-        return rows.groupBy(*e.dim_keys).agg(F.count(F.lit(1)).alias("cover"))
-    return coverage_segments(rows, list(e.dim_keys), VALID_FROM, VALID_TO)
-
-
 def _keyed(e: CheckedEdge) -> Column:
     cond = reduce(lambda a, b: a & b, [F.expr(k).isNotNull() for k in e.fact_keys])
     return cond & F.expr(e.scope) if e.scope else cond
 
 
-def literal_match_counts(tables: Tables, model: Model) -> DataFrame:
-    """The fact with one column ``<edge>_n``: dimension rows each row meets."""
-    fact = tables[model.fact]
-    base_cols = fact.columns
-    df = fact
-    counts = []
-    for e in [x for x in CHECKED_EDGES if x.model is model]:
-        cover = _coverage(tables, e)
-        at = F.expr(e.at) if e.at else None
-        df = lookup_join(
-            df, cover, name=f"{e.edge}_cov",
-            fact_keys=[F.expr(k) for k in e.fact_keys], dim_keys=e.dim_keys,
-            payload=F.col("cover"), at=at,
-            scope=F.expr(e.scope) if e.scope else None,
-            broadcast=tables.fits_broadcast(e.table),
-            spread_by=[at] if at is not None else [F.col(c) for c in base_cols[:3]])
-        df = df.withColumn(f"{e.edge}_n", F.coalesce(F.col(f"{e.edge}_cov"), F.lit(0)))
-        df = df.drop(f"{e.edge}_cov")
-        counts.append(f"{e.edge}_n")
-    return df.select(*base_cols, *counts)
-
-
-def edge_literal_stats(tables: Tables) -> DataFrame:
-    """Per edge: fact rows, matched rows, most matches of one row, rows with several."""
-    out = []
-    for m in CHECKED_MODELS:
-        edges = [e for e in CHECKED_EDGES if e.model is m]
-        counted = literal_match_counts(tables, m)
-        aggs = [F.count(F.lit(1)).alias("fact_rows")]
-        for e in edges:
-            n = F.col(f"{e.edge}_n")
-            aggs += [F.count_if(n >= 1).alias(f"{e.edge}__matched"),
-                     F.max(n).alias(f"{e.edge}__max"),
-                     F.count_if(n > 1).alias(f"{e.edge}__multi")]
-        s = counted.agg(*aggs)
-        stack = ", ".join(f"'{e.label}', `{e.edge}__matched`, `{e.edge}__max`, "
-                          f"`{e.edge}__multi`" for e in edges)
-        out.append(s.selectExpr(
-            "fact_rows",
-            f"stack({len(edges)}, {stack}) AS (edge, matched_rows, max_matches, rows_multi)"))
-    return _union(out).select(
-        "edge", F.col("fact_rows").cast("bigint").alias("fact_rows"),
-        F.col("matched_rows").cast("bigint").alias("matched_rows"),
-        F.coalesce(F.col("max_matches"), F.lit(0)).cast("bigint").alias("max_matches"),
-        F.col("rows_multi").cast("bigint").alias("rows_multi"))
-
-
-def edge_fanout(tables: Tables) -> DataFrame:
-    """Most dimension rows matched by one fact row, and rows matching several."""
-    return edge_literal_stats(tables).select("edge", "max_matches", "rows_multi")
-
-
 def parent_segments(tables: Tables, e: CheckedEdge) -> DataFrame:
     """The edge's dimension rows as disjoint segments listing the rows covering them.
 
@@ -234,8 +174,9 @@ def parent_segments(tables: Tables, e: CheckedEdge) -> DataFrame:
     with that key; a timed edge cuts each key's intervals at every boundary
     and lists, per segment, the rows whose literal interval covers it.  A
     fact row then meets at most one segment, whose list names every
-    dimension row it matches.  Lists are as long as the overlaps in the
-    dimension, never as long as the fact.
+    dimension row it matches, so counting matches never performs the
+    fan-out.  Lists are as long as the overlaps in the dimension, never as
+    long as the fact.
     """
     keys = list(e.dim_keys)
     rows = literal_rows(tables, e).withColumn("__pid", F.monotonically_increasing_id())
@@ -261,67 +202,102 @@ def parent_segments(tables: Tables, e: CheckedEdge) -> DataFrame:
                     "parents"))
 
 
-def _tag(label: str):
-    return lambda pid: F.struct(F.lit(label).alias("edge"), pid.alias("pid"))
+def literal_parents(tables: Tables, model: Model) -> DataFrame:
+    """The fact with one array per edge, ``<edge>_parents``: the dimension
+    rows each fact row meets under the edge's literal condition (empty when
+    none).  Every lookup matches at most one segment, so no row is added.
+    """
+    fact = tables[model.fact]
+    base = fact.columns
+    df = fact
+    edges = [e for e in CHECKED_EDGES if e.model is model]
+    for e in edges:
+        at = F.expr(e.at) if e.at else None
+        df = lookup_join(
+            df, parent_segments(tables, e), name=f"{e.edge}_segment",
+            fact_keys=[F.expr(k) for k in e.fact_keys], dim_keys=e.dim_keys,
+            payload=F.col("parents"), at=at,
+            scope=F.expr(e.scope) if e.scope else None,
+            broadcast=tables.fits_broadcast(e.table),
+            spread_by=[at] if at is not None else [F.col(c) for c in base[:3]])
+    none = F.array().cast("array<bigint>")
+    return df.select(*base, *[F.coalesce(F.col(f"{e.edge}_segment"), none)
+                              .alias(f"{e.edge}_parents") for e in edges])
 
 
-def children_per_parent(tables: Tables) -> DataFrame:
-    """Per edge: dimension rows used, and the most fact rows on one of them.
+def _records(label: str, parents: Column) -> Column:
+    """One record with the row's match count, then one record per parent."""
+    row = F.struct(F.lit(label).alias("edge"), F.lit(None).cast("bigint").alias("pid"),
+                   F.size(parents).alias("n"))
+    return F.concat(F.array(row), F.transform(parents, lambda p: F.struct(
+        F.lit(label).alias("edge"), p.alias("pid"), F.lit(None).cast("int").alias("n"))))
 
-    One pass per model: the fact meets every edge's parent segments (at most
-    one each), the (edge, dimension row) pairs are exploded and counted per
-    dimension row with map-side combining, so a hot parent stays cheap.
+
+def edge_profile(tables: Tables) -> DataFrame:
+    """Per edge: fact rows, rows matched, most matches of one row, rows with
+    several, dimension rows used and the most fact rows on one of them.
+
+    One fact pass per model.  Each row emits, per edge, a record with its
+    match count and a record per matched dimension row; one aggregation by
+    (edge, dimension row) with map-side combining, then one by edge, gives
+    every figure.  The per-edge group of match-count records is combined
+    partially in each task, so it never gathers in one place.
     """
     out = []
     for m in CHECKED_MODELS:
         edges = [e for e in CHECKED_EDGES if e.model is m]
-        fact = tables[m.fact]
-        base = fact.columns
-        df = fact
-        for e in edges:
-            at = F.expr(e.at) if e.at else None
-            df = lookup_join(
-                df, parent_segments(tables, e), name=f"{e.edge}_parents",
-                fact_keys=[F.expr(k) for k in e.fact_keys], dim_keys=e.dim_keys,
-                payload=F.col("parents"), at=at,
-                scope=F.expr(e.scope) if e.scope else None,
-                broadcast=tables.fits_broadcast(e.table),
-                spread_by=[at] if at is not None else [F.col(c) for c in base[:3]])
-        none = F.array().cast("array<bigint>")
-        pairs = F.flatten(F.array(*[
-            F.transform(F.coalesce(F.col(f"{e.edge}_parents"), none), _tag(e.label))
-            for e in edges]))
-        per_parent = (df.select(F.explode(pairs).alias("x"))
-                      .groupBy(F.col("x.edge").alias("edge"), F.col("x.pid").alias("pid"))
-                      .agg(F.count(F.lit(1)).alias("children")))
-        per_edge = per_parent.groupBy("edge").agg(
-            F.count(F.lit(1)).alias("parents_used"), F.max("children").alias("max_children"))
-        # Every edge gets a row, also when no fact row found a parent.
+        parents = literal_parents(tables, m)
+        recs = F.flatten(F.array(*[_records(e.label, F.col(f"{e.edge}_parents"))
+                                   for e in edges]))
+        x = parents.select(F.explode(recs).alias("x")).select("x.*")
+        level1 = x.groupBy("edge", "pid").agg(
+            F.count(F.lit(1)).alias("c"), F.count_if(F.col("n") >= 1).alias("matched"),
+            F.max("n").alias("max_n"), F.count_if(F.col("n") > 1).alias("multi"))
+        is_row = F.col("pid").isNull()
+        level2 = level1.groupBy("edge").agg(
+            F.sum(F.when(is_row, F.col("c"))).alias("fact_rows"),
+            F.sum(F.when(is_row, F.col("matched"))).alias("matched_rows"),
+            F.max(F.when(is_row, F.col("max_n"))).alias("max_matches"),
+            F.sum(F.when(is_row, F.col("multi"))).alias("rows_multi"),
+            F.count_if(~is_row).alias("parents_used"),
+            F.max(F.when(~is_row, F.col("c"))).alias("max_children"))
+        # Every edge gets a row, also over an empty fact.
         zeros = tables.spark.range(1).select(
             F.explode(F.array(*[F.lit(e.label) for e in edges])).alias("edge"),
-            F.lit(0).cast("bigint").alias("parents_used"),
-            F.lit(0).cast("bigint").alias("max_children"))
-        out.append(per_edge.unionByName(zeros).groupBy("edge").agg(
-            F.max("parents_used").cast("bigint").alias("parents_used"),
-            F.max("max_children").cast("bigint").alias("max_children")))
+            *[F.lit(0).cast("bigint").alias(c) for c in
+              ("fact_rows", "matched_rows", "max_matches", "rows_multi", "parents_used",
+               "max_children")])
+        cols = ["fact_rows", "matched_rows", "max_matches", "rows_multi", "parents_used",
+                "max_children"]
+        out.append(level2.select("edge", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+                                           .alias(c) for c in cols])
+                   .unionByName(zeros).groupBy("edge")
+                   .agg(*[F.max(c).alias(c) for c in cols]))
     return _union(out)
 
 
+def edge_fanout(tables: Tables) -> DataFrame:
+    """Most dimension rows matched by one fact row, and rows matching several."""
+    return edge_profile(tables).select("edge", "max_matches", "rows_multi")
+
+
+def children_per_parent(tables: Tables) -> DataFrame:
+    """Per edge: dimension rows used, and the most fact rows on one of them."""
+    return edge_profile(tables).select("edge", "parents_used", "max_children")
+
+
 def relationship_report(tables: Tables) -> DataFrame:
     """Cardinality, match rate and status of every edge, scored on the data."""
-    stats = edge_literal_stats(tables)
-    kids = children_per_parent(tables).withColumnRenamed("edge", "k_edge")
-    j = stats.join(kids, stats["edge"] == kids["k_edge"], "left")
-    mm, mc = F.col("max_matches"), F.coalesce(F.col("max_children"), F.lit(0))
+    p = edge_profile(tables)
+    mm, mc = F.col("max_matches"), F.col("max_children")
     card = (F.when((mm <= 1) & (mc <= 1), "1:1")
             .when((mm <= 1) & (mc > 1), "N:1")
             .when((mc <= 1) & (mm > 1), "1:N").otherwise("M:N"))
     status = (F.when(F.col("matched_rows") == 0, "invalid")
               .when(mm <= 1, "validated").otherwise("many-to-many"))
-    return j.select("edge", card.alias("cardinality"), "matched_rows",
+    return p.select("edge", card.alias("cardinality"), "matched_rows",
                     ratio(F.col("matched_rows"), F.col("fact_rows")).alias("match_rate"),
-                    "max_matches", mc.cast("bigint").alias("max_children"),
-                    status.alias("status"))
+                    "max_matches", "max_children", status.alias("status"))
 
 
 def join_inflation_report(tables: Tables) -> DataFrame:
@@ -336,11 +312,11 @@ def join_inflation_report(tables: Tables) -> DataFrame:
     out = []
     for m in CHECKED_MODELS:
         edges = [e for e in CHECKED_EDGES if e.model is m]
-        counted = literal_match_counts(tables, m)
+        parents = literal_parents(tables, m)
         product = reduce(lambda a, b: a * b,
-                         [F.greatest(F.col(f"{e.edge}_n"), F.lit(1)).cast("decimal(38,0)")
-                          for e in edges])
-        s = counted.agg(F.count(F.lit(1)).alias("fact_rows"),
+                         [F.greatest(F.size(f"{e.edge}_parents"), F.lit(1))
+                          .cast("decimal(38,0)") for e in edges])
+        s = parents.agg(F.count(F.lit(1)).alias("fact_rows"),
                         F.sum(product).alias("joined_rows"))
         out.append(s.select(
             F.lit(m.name).alias("model"), F.col("fact_rows").cast("bigint"),
