@@ -109,26 +109,3 @@ def _unique(names: Sequence[str], exclude: Sequence[str] = ()) -> list[str]:
         if n not in out and n not in exclude:
             out.append(n)
     return out
-
-
-def coverage_segments(intervals: DataFrame, keys: Sequence[str], start: str,
-                      end: str) -> DataFrame:
-    """How many intervals cover each instant, as disjoint segments.
-
-    A sweep: +1 at every start, -1 at every end, summed in time order per
-    key.  Output ``keys, valid_from, valid_to, cover`` for segments with
-    ``cover > 0``.  No pair of intervals is ever formed.
-    """
-    iv = intervals.where(F.col(end).isNull() | (F.col(end) >= F.col(start)))
-    events = (iv.select(*keys, F.col(start).alias("__at"), F.lit(1).alias("__d"))
-              .unionByName(iv.where(F.col(end).isNotNull())
-                           .select(*keys, F.col(end).alias("__at"),
-                                   F.lit(-1).alias("__d"))))
-    events = events.groupBy(*keys, "__at").agg(F.sum("__d").alias("__d"))
-    w = Window.partitionBy(*keys).orderBy("__at")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segs = (events.withColumn("cover", F.sum("__d").over(running))
-            .withColumn(VALID_TO, F.lead("__at").over(w)))
-    return (segs.where(F.col("cover") > 0)
-            .select(*keys, F.col("__at").alias(VALID_FROM), VALID_TO,
-                    F.col("cover").cast("bigint").alias("cover")))

@@ -13,8 +13,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from opsmeter.operators.joins import lookup_join
-from opsmeter.operators.temporal import (coverage_segments, effective_segments,
-                                         latest_versions, validity_windows)
+from opsmeter.operators.temporal import (effective_segments, latest_versions,
+                                         validity_windows)
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -122,19 +122,6 @@ def test_effective_segments_pick_latest_start(spark):
     assert got == {(s, t): brute_price(s, t) for s, t in probes}
 
 
-def test_coverage_counts_overlaps_without_pairs(spark):
-    prices = spark.createDataFrame(PRICES, "sku string, s timestamp, e timestamp, rate double")
-    cov = coverage_segments(prices, ["sku"], "s", "e")
-    probes = [(sku, at(h)) for sku in ("s1", "s2", "s3") for h in (-1, 0, 4, 6, 10, 25, 30)]
-    f = spark.createDataFrame(probes, "sku string, t timestamp")
-    out = lookup_join(f, cov, name="n", fact_keys=[F.col("sku")], dim_keys=["sku"],
-                      payload=F.col("cover"), at=F.col("t"))
-    got = {(r.sku, r.t): r.n or 0 for r in out.collect()}
-    want = {(s, t): sum(1 for p in PRICES if p[0] == s and p[1] <= t
-                        and (p[2] is None or t < p[2])) for s, t in probes}
-    assert got == want
-
-
 def test_latest_versions_choose_first_then_filter(spark):
     rows = [("w", "x", at(1), 1, None), ("w", "x", at(2), 2, at(3)),   # newest deleted
             ("w", "y", at(1), 3, None), ("w", "y", at(1), 4, None)]    # tie: seq 4 wins
