@@ -41,9 +41,8 @@ def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
     base = fact.columns
     fk = [f"__{name}_fk{i}" for i in range(n)]
     dk = [f"__{name}_dk{i}" for i in range(n)]
-    left_cols = [F.col(c) for c in base]
-    left_cols += [(F.when(scope, k) if scope is not None else k).alias(c)
-                  for c, k in zip(fk, fact_keys)]
+    keys = [F.when(scope, k) if scope is not None else k for k in fact_keys]
+    left_cols = [F.col(c) for c in base] + [k.alias(c) for c, k in zip(fk, keys)]
     if at is not None:
         left_cols.append(at.alias(f"__{name}_at"))
     right_cols = [F.col(k).alias(c) for k, c in zip(dim_keys, dk)]
@@ -57,9 +56,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
         # Rows whose key is NULL can never match; give them a salt so they
         # do not all hash to one reducer.  Matching rows keep salt 0.
         salt, dsalt = f"__{name}_salt", f"__{name}_dsalt"
-        has_key = F.lit(True)
-        for k in left_cols[len(base):len(base) + n]:
-            has_key = has_key & k.isNotNull()
+        has_key = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
         basis = list(spread_by) or [F.col(c) for c in base[:4]]
         left_cols.append(F.when(has_key, F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SPREAD)).cast("int")).alias(salt))
