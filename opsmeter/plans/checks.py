@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmeter.functions.exprs import ratio
-from opsmeter.functions.time import closed_window
+from opsmeter.functions.time import as_utc_timestamp, closed_window
 from opsmeter.models.billing import BILLING_USAGE, CLUSTER_PRODUCTS, JOB_PRODUCTS
 from opsmeter.models.jobs import JOB_RUN_TIMELINE
 from opsmeter.models.queries import QUERY_HISTORY, TABLE_LINEAGE
@@ -388,29 +388,30 @@ def edge_orphan_keys(tables: Tables) -> DataFrame:
 # Reconciliation, price overlaps, array keys
 # ---------------------------------------------------------------------------
 
-def reconcile_chain_counts(tables: Tables, window_start: dt.datetime | str,
-                           window_end: dt.datetime | str) -> DataFrame:
-    """On a closed past window: fact rows = model count = sum of chained groups.
+def reconcile_counts(tables: Tables, model: Model, dimension: str, count_measure: str,
+                     time_column: str, window_start: dt.datetime | str,
+                     window_end: dt.datetime | str) -> DataFrame:
+    """On a closed past window: fact rows = model count = sum of grouped counts.
 
-    The grouped count groups billing rows by the worker pool reached through
-    cluster version → pool version → pool name; if that chain dropped or
-    duplicated rows, the three numbers would differ.
+    ``count_measure`` is the model's row count and ``dimension`` any of its
+    dimensions, typically one reached through a chain of joins; if a join
+    dropped or duplicated rows, the three numbers would differ.  The window
+    ``[start, end)`` is in the past, so late rows cannot move it mid-check.
+    The three counts are stacked and summed in one aggregation.
     """
-    window = closed_window("usage_start_time", window_start, window_end)
-    fact_rows = (tables["billing_usage"].where(window)
+    window = closed_window(time_column, window_start, window_end)
+    fact_rows = (tables[model.fact].where(window)
                  .agg(F.count(F.lit(1)).alias("n")).select(F.lit("fact").alias("k"), "n"))
-    model_rows = (metric_query(tables, BILLING_USAGE, [], ["usage_records"], where=window)
-                  .select(F.lit("model").alias("k"), F.col("usage_records").alias("n")))
-    by_pool = metric_query(tables, BILLING_USAGE, ["worker_pool_name"], ["usage_records"],
-                           where=window)
-    grouped = (reaggregate(by_pool, BILLING_USAGE, ["usage_records"])
-               .select(F.lit("grouped").alias("k"), F.col("usage_records").alias("n")))
+    model_rows = (metric_query(tables, model, [], [count_measure], where=window)
+                  .select(F.lit("model").alias("k"), F.col(count_measure).alias("n")))
+    by_dim = metric_query(tables, model, [dimension], [count_measure], where=window)
+    grouped = (reaggregate(by_dim, model, [count_measure])
+               .select(F.lit("grouped").alias("k"), F.col(count_measure).alias("n")))
     both = fact_rows.unionByName(model_rows).unionByName(grouped)
     s = both.agg(*[F.coalesce(F.sum(F.when(F.col("k") == k, F.col("n"))), F.lit(0))
                    .cast("bigint").alias(name)
                    for k, name in (("fact", "fact_rows"), ("model", "model_rows"),
                                    ("grouped", "grouped_sum"))])
-    from opsmeter.functions.time import as_utc_timestamp
     return s.select(
         F.lit(as_utc_timestamp(window_start)).alias("window_start"),
         F.lit(as_utc_timestamp(window_end)).alias("window_end"),
@@ -419,6 +420,13 @@ def reconcile_chain_counts(tables: Tables, window_start: dt.datetime | str,
          & (F.col("model_rows") == F.col("grouped_sum"))).alias("consistent"))
 
 
+def reconcile_chain_counts(tables: Tables, window_start: dt.datetime | str,
+                           window_end: dt.datetime | str) -> DataFrame:
+    """Billing rows reconciled through cluster version → pool version → pool name."""
+    return reconcile_counts(tables, BILLING_USAGE, "worker_pool_name", "usage_records",
+                            "usage_start_time", window_start, window_end)
+
+
 def interval_overlaps(intervals: DataFrame, keys: list[str], start: str,
                       end: str) -> DataFrame:
     """Rows whose ``[start, end)`` overlaps another row with the same keys.

@@ -103,3 +103,16 @@ def test_query_command_writes_the_metric_result(spark, sf001, tmp_path):
     assert got.columns == ["billing_origin_product", "usage_records", "list_cost_usd"]
     total = got.agg({"usage_records": "sum"}).collect()[0][0]
     assert total == spark.read.parquet(f"{sf001}/billing_usage.parquet").count()
+
+
+def test_reconcile_counts_through_a_nested_edge(training_tables):
+    from opsmeter.plans.checks import reconcile_counts
+
+    r = reconcile_counts(training_tables, RUN_METRICS_HISTORY, "run_experiment_name",
+                         "metric_datapoints", "metric_time", "2026-07-01",
+                         "2026-07-02").collect()[0]
+    assert (r.fact_rows, r.model_rows, r.grouped_sum, r.consistent) == (6, 6, 6, True)
+    empty = reconcile_counts(training_tables, RUN_METRICS_HISTORY, "run_name",
+                             "metric_datapoints", "metric_time", "2025-01-01",
+                             "2025-01-02").collect()[0]
+    assert (empty.fact_rows, empty.model_rows, empty.grouped_sum) == (0, 0, 0)
