@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from opsmeter.functions.exprs import ratio
 from opsmeter.functions.time import as_utc_timestamp, closed_window
-from opsmeter.models.billing import BILLING_USAGE, CLUSTER_PRODUCTS, JOB_PRODUCTS
+from opsmeter.models.billing import BILLING_USAGE
 from opsmeter.models.jobs import JOB_RUN_TIMELINE
 from opsmeter.models.queries import QUERY_HISTORY, TABLE_LINEAGE
 from opsmeter.operators.joins import lookup_join
@@ -111,44 +111,33 @@ class CheckedEdge:
         return f"{self.model.name}.{self.edge}"
 
 
+# How each shared dimension is matched literally: by key only, by stored
+# interval bounds, or as a history whose windows run to the next start.
+_LITERAL_KIND = {"workspaces": "snapshot", "statements": "snapshot", "node_types": "snapshot",
+                 "runs": "snapshot", "experiments": "snapshot", "price_segments": "interval"}
+
+
+def checked_edges(model: Model) -> tuple[CheckedEdge, ...]:
+    """The model's edges as the checks see them: same keys, scope and time,
+    matched against the raw source table under the literal condition."""
+    return tuple(
+        CheckedEdge(model, e.name, e.fact_keys, e.size_table, e.dim_keys,
+                    _LITERAL_KIND.get(e.dimension, "history"), at=e.at, scope=e.scope)
+        for e in model.edges if not e.requires and e.size_table in _CHECKED_TABLES)
+
+
+# Source tables the checks can read; edges to absent tables are left out.
+_CHECKED_TABLES = {"workspaces", "list_prices", "clusters", "warehouses", "instance_pools",
+                   "jobs", "served_entities", "query_history"}
+
+
 def _edges() -> tuple[CheckedEdge, ...]:
-    bu, jr, qh, tl = BILLING_USAGE, JOB_RUN_TIMELINE, QUERY_HISTORY, TABLE_LINEAGE
-    ws = ("workspace_id",)
-    t_bu, t_jr, t_qh = "usage_start_time", "period_start_time", "start_time"
-    return (
-        CheckedEdge(bu, "ws", ws, "workspaces", ws, "snapshot"),
-        CheckedEdge(bu, "price", ("sku_name",), "list_prices", ("sku_name",), "interval",
-                    at=t_bu),
-        CheckedEdge(bu, "cluster", ("workspace_id", "usage_metadata.cluster_id"),
-                    "clusters", ("workspace_id", "cluster_id"), "history", at=t_bu,
-                    scope=CLUSTER_PRODUCTS),
-        CheckedEdge(bu, "warehouse", ("workspace_id", "usage_metadata.warehouse_id"),
-                    "warehouses", ("workspace_id", "warehouse_id"), "history", at=t_bu),
-        CheckedEdge(bu, "pool", ("workspace_id", "usage_metadata.instance_pool_id"),
-                    "instance_pools", ("workspace_id", "instance_pool_id"), "history",
-                    at=t_bu),
-        CheckedEdge(bu, "job", ("workspace_id", "usage_metadata.job_id"), "jobs",
-                    ("workspace_id", "job_id"), "history", at=t_bu, scope=JOB_PRODUCTS),
-        CheckedEdge(bu, "served", ("workspace_id", "usage_metadata.endpoint_id"),
-                    "served_entities", ("workspace_id", "endpoint_id"), "history",
-                    at=t_bu),
-        CheckedEdge(jr, "ws", ws, "workspaces", ws, "snapshot"),
-        CheckedEdge(jr, "job", ("workspace_id", "job_id"), "jobs",
-                    ("workspace_id", "job_id"), "history", at=t_jr),
-        CheckedEdge(qh, "ws", ws, "workspaces", ws, "snapshot"),
-        CheckedEdge(qh, "warehouse", ("workspace_id", "compute.warehouse_id"),
-                    "warehouses", ("workspace_id", "warehouse_id"), "history", at=t_qh),
-        CheckedEdge(qh, "cluster", ("workspace_id", "compute.cluster_id"), "clusters",
-                    ("workspace_id", "cluster_id"), "history", at=t_qh),
-        CheckedEdge(tl, "ws", ws, "workspaces", ws, "snapshot"),
-        CheckedEdge(tl, "query", ("workspace_id", "statement_id"), "query_history",
-                    ("workspace_id", "statement_id"), "snapshot"),
-    )
+    return tuple(e for m in CHECKED_MODELS for e in checked_edges(m))
 
 
-CHECKED_EDGES: tuple[CheckedEdge, ...] = _edges()
 CHECKED_MODELS: tuple[Model, ...] = (BILLING_USAGE, JOB_RUN_TIMELINE, QUERY_HISTORY,
                                      TABLE_LINEAGE)
+CHECKED_EDGES: tuple[CheckedEdge, ...] = _edges()
 
 
 def literal_rows(tables: Tables, e: CheckedEdge) -> DataFrame:
