@@ -78,9 +78,13 @@ def merge_totals(tables: Tables, target: str, batch_date: dt.date,
     spark = tables.spark
     batch = totals.select(*KEY, *MEASURES).alias("b")
     try:
-        current = spark.read.schema(TABLE_SCHEMA).parquet(target).select(*COLUMNS)
+        existing = spark.read.parquet(target)
     except AnalysisException:  # first batch: nothing published yet
-        current = None
+        existing = None
+    if existing is not None and not set(COLUMNS) <= set(existing.columns):
+        raise FileExistsError(f"{target} holds a table this job did not write")
+    current = (None if existing is None else
+               spark.read.schema(TABLE_SCHEMA).parquet(target).select(*COLUMNS))
     if current is None:
         out = batch.select(*KEY, *[F.col(m) for m in MEASURES],
                            F.lit(batch_date).alias("applied_through"))

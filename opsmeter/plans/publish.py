@@ -19,6 +19,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -61,15 +62,34 @@ def select_models(only: Sequence[str] | None) -> list[str]:
     return chosen
 
 
+def _replaceable(spark: SparkSession, path: str, fmt: str) -> bool:
+    """True when ``path`` holds nothing, or a table this module published.
+
+    Published tables carry each column's display name in their schema, so a
+    folder without it was written by someone else and is left alone.
+    """
+    try:
+        schema = spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return True
+    return bool(schema.fields) and all("display_name" in f.metadata for f in schema.fields)
+
+
 def publish_models(tables: Tables, target: str, only: Sequence[str] | None = None,
                    fmt: str = "parquet") -> list[Published]:
-    """Write each selected model's enriched rows under ``target``."""
+    """Write each selected model's enriched rows under ``target``.
+
+    A model's earlier output is replaced; a folder of the same name that this
+    module did not write is never touched, and that model is reported failed.
+    """
     models = select_models(only)
     out = []
     for base in models:
         table_name = f"{base}_metrics"
         path = f"{target.rstrip('/')}/{table_name}"
         try:
+            if not _replaceable(tables.spark, path, fmt):
+                raise FileExistsError(f"{path} holds data this job did not publish")
             PUBLISHED[base](tables).write.mode("overwrite").format(fmt).save(path)
             rows = tables.spark.read.format(fmt).load(path).count()
             out.append(Published(base, table_name, "OK", rows))

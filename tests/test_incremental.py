@@ -137,3 +137,18 @@ def test_publish_reports_status_and_keeps_metadata(spark, sf001):
 def test_publish_command_exits_non_zero_on_failure(spark, sf001):
     assert publish.main([sf001, scratch(), "billing_usage"]) == 0
     assert publish.main([scratch(), scratch(), "billing_usage"]) == 1
+
+
+def test_jobs_never_replace_folders_they_did_not_write(spark, sf001):
+    tables = Tables.from_dir(spark, sf001)
+    target = scratch()
+    foreign = f"{target}/billing_usage_metrics"
+    spark.range(3).write.parquet(foreign)  # someone else's table at the same name
+    result = publish.publish_models(tables, target, ["billing_usage", "job_run_timeline"])
+    status = {r.model: r.status for r in result}
+    assert status == {"billing_usage": "FAILED", "job_run_timeline": "OK"}
+    assert spark.read.parquet(foreign).count() == 3
+
+    with pytest.raises(FileExistsError):
+        daily_cost.merge_batch(tables, foreign, dt.date(2026, 7, 1))
+    assert spark.read.parquet(foreign).count() == 3
