@@ -60,7 +60,10 @@ def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
         basis = list(spread_by) or [F.col(c) for c in base[:4]]
         left_cols.append(F.when(has_key, F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SPREAD)).cast("int")).alias(salt))
-        right_cols.append(F.lit(0).alias(dsalt))
+        # Derived from the key, not a literal, so the optimizer cannot fold
+        # it away: the salt then stays a hash key of the shuffle.
+        right_cols.append(F.when(F.col(dim_keys[0]).isNull(), F.lit(-1))
+                          .otherwise(F.lit(0)).alias(dsalt))
         cond.append(F.col(salt) == F.col(dsalt))
     if at is not None:
         cond.append(in_force(F.col(f"__{name}_at"), F.col(f"__{name}_from"),

@@ -41,3 +41,13 @@ def test_shuffle_joins_match_reference(spark, sf001, shuffle_only, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan or name == "cluster_dimension_versions"
     assert_same(df, reference_sql(name), sf001)
+
+
+def test_null_key_salt_is_a_shuffle_key(spark, sf001, shuffle_only):
+    plan = jobs.billing_usage_enriched(spark, sf001)._jdf.queryExecution() \
+        .executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "SortMergeJoin [" in line]
+    assert joins
+    for line in joins:
+        left_keys = line.split("SortMergeJoin [", 1)[1].split("]", 1)[0]
+        assert "_salt" in left_keys, line
