@@ -46,7 +46,9 @@ def test_shuffle_joins_match_reference(spark, sf001, shuffle_only, name):
 def test_null_key_salt_is_a_shuffle_key(spark, sf001, shuffle_only):
     plan = jobs.billing_usage_enriched(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()
-    joins = [line for line in plan.splitlines() if "SortMergeJoin [" in line]
+    # The fact's lookups, not the joins inside the dimension builders.
+    joins = [line for line in plan.splitlines()
+             if "SortMergeJoin [" in line and "_fk0" in line]
     assert joins
     for line in joins:
         left_keys = line.split("SortMergeJoin [", 1)[1].split("]", 1)[0]
