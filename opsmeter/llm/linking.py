@@ -45,14 +45,12 @@ def key_ranges(frame: DataFrame) -> int:
 
 
 def pack(keys: np.ndarray, items: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per key range with its keys and their items, each pair once."""
-    order = np.lexsort((items, keys))
-    keys, items = keys[order], items[order]
-    if len(keys):
-        fresh = np.append(True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1]))
-        keys, items = keys[fresh], items[fresh]
-    width = np.uint64((1 << 64) // ranges + 1) if ranges > 1 else None
-    held = (keys // width).astype(np.int32) if width is not None else np.zeros(len(keys), np.int32)
+    """One row per key range with its keys and their items."""
+    width = np.uint64((1 << 64) // ranges + 1) if ranges > 1 else np.uint64((1 << 64) - 1)
+    held = keys // width
+    held = held.astype(np.uint16 if ranges < 1 << 16 else np.uint32)
+    order = np.argsort(held, kind="stable")
+    keys, items, held = keys[order], items[order], held[order]
     cuts = np.searchsorted(held, np.arange(ranges + 1))
     full = [number for number in range(ranges) if cuts[number] < cuts[number + 1]]
     return pa.RecordBatch.from_arrays([
@@ -85,6 +83,14 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 def _pairs_and_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["region", "a", "b"]
     for keys, items in unpack(batches):
+        # Most keys have one item and drop out; only the rest is sorted by item too.
+        order = np.argsort(keys)
+        keys, items = keys[order], items[order]
+        same = keys[1:] == keys[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        keys, items = keys[shared], items[shared]
+        if not len(keys):
+            continue
         order = np.lexsort((items, keys))
         keys, items = keys[order], items[order]
         fresh = np.append(True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1]))

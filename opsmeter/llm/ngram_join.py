@@ -4,6 +4,11 @@ Two texts link when the sets of their five-word runs have a Jaccard similarity
 of at least 0.8.  The Jaccard distance is a metric, so texts that share an
 n-gram form a region that pivots split recursively (see ``linking``).
 
+Before two sets are compared, short sketches of them are.  A sketch holds one
+bit per hash class: whether the set has an odd number of n-grams there.  Each
+bit that differs needs an n-gram that only one set has, so the count of such
+bits bounds the distance from below.
+
 Which n-grams a text is posted under: if all n-grams are put in one fixed
 order, two linked texts share one among the first fifth of either.  The order
 puts the n-grams that many texts share last, so that a passage quoted
@@ -36,6 +41,7 @@ WORDS = 5
 PERCENT = 80
 # N-grams ordered last because many texts share them; 8 MB in each task.
 COMMON_GRAMS = 1_000_000
+SKETCH_BITS = 1024
 # Postings only reach into the lowest fifth of a text's hashes, so those are counted.
 _COUNTED = np.uint64(1 << 62)
 
@@ -59,6 +65,13 @@ def set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Parity of the number of n-grams in each of ``SKETCH_BITS`` hash classes."""
+    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) & (SKETCH_BITS - 1),
+                         minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _common_grams(docs: DataFrame, text_col: str) -> np.ndarray:
     """Sorted hashes of the n-grams that most texts share, at most ``COMMON_GRAMS``."""
     ranges = key_ranges(docs)
@@ -119,27 +132,53 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     def describe(data: bytes):
         grams = shingles(data)
-        return len(grams), set_id(grams)
+        return len(grams), set_id(grams), sketch(grams)
 
     sets = stored(map_texts(docs, {"id": F.col(id_col)}, text_col, describe,
-                            "n_shingles long, item long"), "shingle-sets")
+                            "n_shingles long, item long, sketch binary"), "shingle-sets")
     ranges = key_ranges(docs)
     shared = docs.sparkSession.sparkContext.broadcast(_common_grams(docs, text_col))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, items = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            keys, items, seen = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], {0}
             for value in batch.column(0):
                 grams = shingles(value.as_py())
-                if len(grams):
+                if (item := set_id(grams)) not in seen:
+                    seen.add(item)
                     keys.append(_posted(grams, shared.value, percent))
-                    items.append(np.full(len(keys[-1]), set_id(grams)))
+                    items.append(np.full(len(keys[-1]), item))
             yield pack(np.concatenate(keys), np.concatenate(items), ranges)
 
     common = shared_keys(docs.select(bytes_of(text_col)).mapInArrow(post, PACKED))
 
-    # The sets of all items that will be compared, from one text of each.
-    items = sets.where("n_shingles > 0").groupBy("item").agg(F.min("id").alias("least_id"))
+    radius = 1 - percent / 100
+    items = stored(sets.where("n_shingles > 0").groupBy("item").agg(
+        F.min("id").alias("least_id"), F.first("n_shingles").alias("size"),
+        F.first("sketch").alias("sketch")), "items")
+    sketches = items.select("item", "size", "sketch")
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64)
+                          .reshape(len(batch), -1) for i in (4, 5))
+            first, second = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            apart = np.maximum(np.bitwise_count(one ^ other).sum(axis=1), np.abs(first - second))
+            least = 2 * apart / np.maximum(first + second + apart, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least)],
+                                             names=["a", "b", "least"])
+
+    def bounded(pairs: DataFrame) -> DataFrame:
+        """The pairs with a lower bound of their distance."""
+        return (pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a")
+                .join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+                .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+                .mapInArrow(bound, "a long, b long, least double"))
+
+    # Pairs that the bound rules out go before any set is fetched.
+    close = bounded(common.where("region is null").select("a", "b").distinct()).where(
+        F.col("least") <= radius + 1e-9).select(F.lit(None).cast("long").alias("region"), "a", "b")
+    common = stored(close.union(common.where("region is not null")), "close-texts")
     asked = common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item")).distinct()
     wanted = items.join(asked, "item").select(F.col("least_id").alias("__id")).distinct()
 
@@ -163,12 +202,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 names=["a", "b", "distance"])
 
     def distances(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(grams.select(F.col("item").alias("a"), F.col("grams").alias("left")), "a")
-                .join(grams.select(F.col("item").alias("b"), F.col("grams").alias("right")), "b")
-                .select("a", "b", "left", "right")
-                .mapInArrow(measure, "a long, b long, distance double"))
-
-    linked = link_items(common, distances, 1 - percent / 100)
+        # Nobody asks how far texts lie apart beyond twice the radius.
+        least = stored(bounded(pairs), "bounds")
+        far = F.col("least") > 2 * radius + 1e-9
+        exact = (least.where(~far).select("a", "b")
+                 .join(grams.select(F.col("item").alias("a"), F.col("grams").alias("left")), "a")
+                 .join(grams.select(F.col("item").alias("b"), F.col("grams").alias("right")), "b")
+                 .select("a", "b", "left", "right")
+                 .mapInArrow(measure, "a long, b long, distance double"))
+        return exact.union(least.where(far))
+
+    linked = link_items(common, distances, radius)
     named = items.join(linked, "item", "left").withColumn(
         "component", F.coalesce("component", "item"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))

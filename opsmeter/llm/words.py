@@ -8,6 +8,7 @@ bytes agree, up to the chance of a 64-bit collision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ _LOWER_CODE = _CODE.copy()
 _LOWER_CODE[65:91] = _CODE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+
 # Texts are hashed in pieces of about this many bytes, cut between words.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -36,12 +39,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(count: int, cache: list[np.ndarray] = [np.ones(1, dtype=np.uint64)]) -> np.ndarray:
-    if len(cache[0]) < count:
-        steps = np.full(max(count, 64), _STEP)
-        steps[0] = 1
-        cache[0] = np.multiply.accumulate(steps)
-    return cache[0]
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step, and their inverses modulo 2^64."""
+    steps = np.full((2, count), [[_STEP], [_STEP_BACK]])
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
 
 
 def pieces(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
@@ -75,13 +78,11 @@ def _piece_hashes(data: bytes, code: np.ndarray) -> np.ndarray:
     starts, ends = word_bounds(data)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    raw = np.frombuffer(data, np.uint8)
-    lengths = ends - starts
-    powers = _powers(int(lengths.max()))
-    inside = ~SPACE[raw]
-    first = np.cumsum(lengths) - lengths
-    offset = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(code[raw[inside]] * powers[offset], first))
+    powers, inverses = _powers(max(PIECE_BYTES, 1 << (len(data) - 1).bit_length()))
+    # A word's sum is a difference of running sums, shifted back to the word's start.
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(code[np.frombuffer(data, np.uint8)] * powers[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def word_hashes(data: bytes | None, lower: bool = False) -> np.ndarray:
