@@ -115,11 +115,17 @@ def search_forest(forest: list[Tree], query: np.ndarray, wanted: int) -> list[tu
     return opened
 
 
+def as_queries(vectors: np.ndarray, length2: float) -> np.ndarray:
+    """Queries as points of the indexed space: at its vectors' length, with nothing made up."""
+    scale = np.sqrt(length2 / np.maximum((vectors ** 2).sum(axis=1, keepdims=True), 1e-300))
+    return np.column_stack((vectors * scale, np.zeros(len(vectors)))).astype(np.float32)
+
+
 def leaves_for_recall(forest: list[Tree], sample: np.ndarray, neighbours: int,
                       recall: float) -> int:
     """How many leaves a query must open to find this share of its neighbours in the sample."""
     trials = sample[:: max(1, len(sample) // TRIAL_QUERIES)][:TRIAL_QUERIES].copy()
-    trials[:, -1] = 0  # as queries have it
+    trials = as_queries(trials[:, :-1], float((sample ** 2).sum(axis=1).max(initial=0)))
     most = min(neighbours + 1, len(sample))
     filed = [tree.leaves(sample) for tree in forest]
     needed = []
@@ -203,9 +209,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
     def file_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, leaves = [], []
-            for row, vector in enumerate(_matrix(batch.column(1))):
-                # A query has no length to make up, so its further coordinate is 0.
-                wanted = np.append(vector / np.linalg.norm(vector), 0).astype(np.float32)
+            for row, wanted in enumerate(as_queries(_matrix(batch.column(1)), longest)):
                 for number, leaf in search_forest(shared.value, wanted, leaves_opened):
                     rows.append(row)
                     leaves.append(leaf * len(shared.value) + number)
