@@ -13,8 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmeter.models.jobs import JOB_TASK_RUN_TIMELINE
 from opsmeter.plans import activity, billing_reports, checks, histories
 from opsmeter.plans import dimensions as dims
+from opsmeter.plans.model import enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
 
 # Reporting date of the example period: facts run up to this date.
@@ -237,3 +239,19 @@ def usage_enrichment_stream(spark: SparkSession, base_dir: str,
     work = shared_dir(spark, "usage_enrichment")
     return run_to_completion(_tables(spark, base_dir), f"{base_dir.rstrip('/')}/billing_usage.parquet",
                              output or f"{work}/output", checkpoint or f"{work}/checkpoint")
+
+
+# -- task runs -----------------------------------------------------------------
+
+def job_task_run_timeline_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every task run period with the job and task versions in force."""
+    return enriched_rows(_tables(spark, base_dir), JOB_TASK_RUN_TIMELINE)
+
+
+def job_task_run_timeline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Task runs, outcomes and durations by day, job name and task attributes in force."""
+    return metric_query(
+        _tables(spark, base_dir), JOB_TASK_RUN_TIMELINE,
+        ["period_date", "job_name", "task_key", "task_timeout_seconds"],
+        ["task_run_periods", "distinct_task_runs", "distinct_jobs", "success_task_runs",
+         "failed_task_runs", "avg_execution_duration_s", "total_execution_duration_s"])

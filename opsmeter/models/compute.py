@@ -117,6 +117,8 @@ INSTANCE_EVENTS = Model(
             display="Pool Node Cores", fmt=NUMBER0),
         dim("pool_memory_mb", "pool.pool_memory_mb", needs=("pool",),
             display="Pool Node Memory MB", fmt=NUMBER0),
+        dim("node_core_count", "node.core_count", needs=("node",),
+            display="Node Cores", fmt=NUMBER0),
     ),
     measures=(
         measure("events", "count(1)", display="Events"),

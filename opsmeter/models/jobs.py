@@ -88,6 +88,8 @@ JOB_TASK_RUN_TIMELINE = Model(
         dim("job_id", display="Job ID"),
         dim("job_name", "job.job_name", needs=("job",), display="Job Name"),
         dim("task_key", display="Task Key"),
+        dim("task_timeout_seconds", "task.timeout_seconds", needs=("task",),
+            display="Task Timeout (s)"),
         dim("result_state", display="Result State"),
         dim("termination_code", display="Termination Code"),
         dim("termination_type", display="Termination Type"),

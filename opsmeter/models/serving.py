@@ -9,7 +9,7 @@ from opsmeter.plans.model import Edge, Model
 ENDPOINT_USAGE = Model(
     name="endpoint_usage", fact="endpoint_usage",
     comment="Model serving requests with the served entity version in force.",
-    grain=("databricks_request_id",),
+    grain=("request_id",),
     edges=(workspace_edge(),
            Edge("served", "served_entity_versions", ("workspace_id", "served_entity_id"),
                 ("workspace_id", "served_entity_id"),
@@ -101,7 +101,7 @@ RUN_METRICS_HISTORY = Model(
         dim("metric_time"), dim("metric_value"), workspace_name_dim(),
         dim("run_name", "run.run_name", needs=("run",)),
         dim("run_status", "run.status", needs=("run",)),
-        dim("experiment_name", "experiment.experiment_name", needs=("experiment",)),
+        dim("experiment_name", "run_experiment.experiment_name", needs=("run_experiment",)),
     ),
 )
 

@@ -7,10 +7,11 @@ batch adds its totals to existing keys and inserts new ones, rewriting only
 the date partitions the batch touches.  Late rows therefore update their own
 usage date in place.
 
-Each row remembers the last batch merged into it (``applied_through``).
-Batches are merged in ascending order, so a batch is added to a key only if
-that key has not seen it yet: rerunning a finished batch, or resuming after
-a failure part-way through a batch, never counts anything twice.  Every
+Each row remembers which batches are merged into it (``applied_batches``; few,
+as rows arrive within weeks of their usage).  A batch is added to a key only if
+that key has not seen it yet.  So batches may come in any order, and rerunning
+a finished batch, or resuming after a failure part-way through one, never
+counts anything twice or leaves anything out.  Every
 merge is cut from its lineage through the session's checkpoint folder before
 it replaces the partitions it read from.
 """
@@ -32,10 +33,10 @@ from opsmeter.sources.tables import Tables
 
 KEY = ["usage_date", "workspace_id", "sku_name"]
 MEASURES = ["usage_records", "usage_quantity", "list_cost_usd"]
-COLUMNS = [*KEY, *MEASURES, "applied_through"]
+COLUMNS = [*KEY, *MEASURES, "applied_batches"]
 TABLE_SCHEMA = ("workspace_id string, sku_name string, usage_records bigint, "
                 "usage_quantity decimal(28,6), list_cost_usd decimal(38,12), "
-                "applied_through date, usage_date date")
+                "applied_batches array<date>, usage_date date")
 
 
 def batch_totals(tables: Tables, usage: DataFrame) -> DataFrame:
@@ -87,13 +88,13 @@ def merge_totals(tables: Tables, target: str, batch_date: dt.date,
                spark.read.schema(TABLE_SCHEMA).parquet(target).select(*COLUMNS))
     if current is None:
         out = batch.select(*KEY, *[F.col(m) for m in MEASURES],
-                           F.lit(batch_date).alias("applied_through"))
+                           F.array(F.lit(batch_date)).alias("applied_batches"))
     else:
         touched = batch.select("usage_date").distinct()
         cur = current.join(touched, "usage_date", "left_semi").alias("c")
         joined = cur.join(batch, KEY, "full_outer")
-        fresh = (F.col("c.applied_through").isNull()
-                 | (F.col("c.applied_through") < F.lit(batch_date)))
+        applied = F.coalesce("c.applied_batches", F.array().cast("array<date>"))
+        fresh = ~F.array_contains(applied, F.lit(batch_date))
         take = F.col("b.usage_records").isNotNull() & fresh
 
         def merged(name: str) -> Column:
@@ -102,11 +103,11 @@ def merge_totals(tables: Tables, target: str, batch_date: dt.date,
 
         out = joined.select(
             *KEY, *[merged(m).alias(m) for m in MEASURES],
-            F.when(take, F.lit(batch_date)).otherwise(F.col("c.applied_through"))
-            .alias("applied_through"))
+            F.when(take, F.array_append(applied, F.lit(batch_date))).otherwise(applied)
+            .alias("applied_batches"))
     out = out.select(*KEY, F.col("usage_records").cast("bigint"),
                      F.col("usage_quantity").cast("decimal(28,6)"),
-                     F.col("list_cost_usd").cast("decimal(38,12)"), "applied_through")
+                     F.col("list_cost_usd").cast("decimal(38,12)"), "applied_batches")
     _ensure_checkpoint_dir(tables)
     stable = out.checkpoint(eager=True)
     (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

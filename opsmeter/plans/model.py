@@ -138,6 +138,24 @@ def fact_frame(tables: Tables, model: Model, fact: DataFrame | None = None) -> D
     return fact if fact is not None else tables[model.fact]
 
 
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"")
+_NAME = re.compile(r"(?<![\w.])`?([A-Za-z_]\w*)`?(?!\w|\s*\()")
+
+
+def filter_fields(model: Model, where: str) -> tuple[list[Field], set[str]]:
+    """The model's dimensions that a filter names, and the edges it needs."""
+    names = set(_NAME.findall(_QUOTED.sub("''", where)))
+    fields = [d for d in model.dimensions if d.name in names]
+    edges = {e.name for e in model.edges if e.name in names}
+    return fields, edges | {edge for field_ in fields for edge in field_.needs}
+
+
+def _filtered(df: DataFrame, where: str, fields: Sequence[Field]) -> DataFrame:
+    """``df`` where the filter holds; dimensions it names stand beside the fact's columns."""
+    named = {f.name: F.expr(f.expr) for f in fields if f.name not in df.columns}
+    return df.withColumns(named).where(F.expr(where)).drop(*named) if named else df.where(where)
+
+
 def metric_query(tables: Tables, model: Model, dimensions: Sequence[str] = (),
                  measures: Sequence[str] = (), where: str | Column | None = None,
                  where_needs: Sequence[str] = (),
@@ -146,8 +164,10 @@ def metric_query(tables: Tables, model: Model, dimensions: Sequence[str] = (),
     """Evaluate ``measures`` grouped by ``dimensions`` (``GROUP BY ALL``).
 
     NULL is a group of its own; no dimensions gives one total row.
-    ``where`` filters fact rows before grouping and may use any dimension
-    attribute, shown or not; ``where_needs`` names the edges it uses.  Only
+    ``where`` filters fact rows before grouping.  As SQL text it may name any
+    dimension of the model, shown or not, any fact column, and any edge's
+    attributes; a fact column wins over a dimension of the same name.  For a
+    filter given as a Column, ``where_needs`` names the edges it uses.  Only
     the edges the fields and the filter need are joined.
     """
     if not measures:
@@ -155,9 +175,10 @@ def metric_query(tables: Tables, model: Model, dimensions: Sequence[str] = (),
     dims = [model.dimension(d) for d in dimensions]
     meas = [model.measure(m) for m in measures]
     needed = {e for f in [*dims, *meas] for e in f.needs} | set(where_needs)
-    df = attach_edges(tables, model, fact_frame(tables, model, fact), needed)
+    fields, edges = filter_fields(model, where) if isinstance(where, str) else ([], set())
+    df = attach_edges(tables, model, fact_frame(tables, model, fact), needed | edges)
     if where is not None:
-        df = df.where(F.expr(where) if isinstance(where, str) else where)
+        df = _filtered(df, where, fields) if isinstance(where, str) else df.where(where)
     agg = [m.column() for m in meas]
     if dims:
         out = df.groupBy(*[d.column() for d in dims]).agg(*agg)
@@ -173,13 +194,17 @@ def enriched_rows(tables: Tables, model: Model, columns: Sequence[str] | None =
     """Row-level form of a model: every fact row once, with dimension attributes.
 
     ``columns`` picks row columns by name (all by default); only the edges
-    they need are joined.
+    they need are joined.  A model that declares no row columns shows all
+    columns of its fact, and the workspace's name if it has a workspace edge.
     """
-    chosen = (list(model.row_columns) if columns is None
-              else [_lookup(model.row_columns, c, "row column", model.name)
-                    for c in columns])
+    rows = fact_frame(tables, model, fact)
+    known = model.row_columns or (
+        *[Field(c, f"`{c}`") for c in rows.columns],
+        *[d for d in model.dimensions if d.name == "workspace_name" and d.name not in rows.columns])
+    chosen = known if columns is None else [
+        _lookup(known, c, "row column", model.name) for c in columns]
     needed = {e for f in chosen for e in f.needs}
-    df = attach_edges(tables, model, fact_frame(tables, model, fact), needed)
+    df = attach_edges(tables, model, rows, needed)
     return df.select(*[f.column() for f in chosen])
 
 

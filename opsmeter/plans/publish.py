@@ -39,6 +39,10 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+# How the names of the files begin that a published table consists of.
+OWN_FILES = ("part-", "_SUCCESS", ".part-", "._SUCCESS")
+
+
 @dataclass(frozen=True)
 class Published:
     model: str
@@ -63,15 +67,27 @@ def select_models(only: Sequence[str] | None) -> list[str]:
 
 
 def _replaceable(spark: SparkSession, path: str, fmt: str) -> bool:
-    """True when ``path`` holds nothing, or a table this module published.
+    """True when ``path`` does not exist, is empty, or holds just a table published here.
 
-    Published tables carry each column's display name in their schema, so a
-    folder without it was written by someone else and is left alone.
+    A published table is a flat folder of part files whose schema carries each
+    column's display name.  Anything else was put there by someone else.
     """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return True
+    if not files.getFileStatus(folder).isDirectory():
+        return False
+    entries = files.listStatus(folder)
+    if not len(entries):
+        return True
+    if any(entry.isDirectory() or not entry.getPath().getName().startswith(OWN_FILES)
+           for entry in entries):
+        return False
     try:
         schema = spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return True
+    except AnalysisException:  # no part file that can be read
+        return False
     return bool(schema.fields) and all("display_name" in f.metadata for f in schema.fields)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,7 +45,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             sc.setCheckpointDir(configured)
             base = sc.getCheckpointDir() or configured
     if not base:
-        if not sc.master.startswith("local"):
+        # On one machine a private folder is shared by all tasks; on a cluster it is not.
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="opsmeter-")

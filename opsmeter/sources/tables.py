@@ -9,19 +9,21 @@ Spark can reuse the exchange.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmeter.sources.schemas import DDL, schema_of
 
-# Dimensions whose rows are fewer than this are broadcast to every task; a
-# larger one is joined with a shuffle.  Overridable per session.
+# Dimensions within both bounds are broadcast to every task; a larger one is
+# joined with a shuffle.  Overridable per session.
 BROADCAST_MAX_ROWS_CONF = "opsmeter.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES_CONF = "opsmeter.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 64 << 20
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -34,7 +36,7 @@ class Tables(Mapping[str, DataFrame]):
         self._loader = loader
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._derived: dict[str, DataFrame] = {}
-        self._file_keys: dict[str, tuple] = {}
+        self._sizes: dict[str, Size] = {}
 
     # -- construction -----------------------------------------------------
     @classmethod
@@ -60,7 +62,9 @@ class Tables(Mapping[str, DataFrame]):
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy of this mapping in which some names point at other DataFrames."""
-        return Tables(self.spark, self._loader, {**self._frames, **frames})
+        copy = Tables(self.spark, self._loader, {**self._frames, **frames})
+        copy._sizes = {name: size for name, size in self._sizes.items() if name not in frames}
+        return copy
 
     # -- Mapping protocol -------------------------------------------------
     def __getitem__(self, name: str) -> DataFrame:
@@ -85,47 +89,56 @@ class Tables(Mapping[str, DataFrame]):
         """Use ``frame`` (for example a checkpointed copy) for derived ``key``."""
         self._derived[key] = frame
 
-    @property
-    def broadcast_max_rows(self) -> int:
-        return int(self.spark.conf.get(BROADCAST_MAX_ROWS_CONF,
-                                       str(DEFAULT_BROADCAST_MAX_ROWS)))
+    def _limit(self, conf: str, default: int) -> int:
+        return int(self.spark.conf.get(conf, str(default)))
 
     def fits_broadcast(self, name: str) -> bool:
-        """True when table ``name`` has at most ``broadcast_max_rows`` rows."""
+        """True when table ``name`` stays within both broadcast bounds."""
         self.check_sizes([name])
-        return _SIZE_BOUNDS[self._size_key(name)]
+        return self._sizes[name] <= self._bounds()
+
+    def _bounds(self) -> Size:
+        return Size(self._limit(BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS),
+                    self._limit(BROADCAST_MAX_BYTES_CONF, DEFAULT_BROADCAST_MAX_BYTES))
 
-    def check_sizes(self, names) -> None:
-        """Run the size check for every named table not checked yet, in one job.
+    def check_sizes(self, names: Iterable[str]) -> None:
+        """Measure every named table not measured yet, in at most two jobs.
 
-        Each table is read at most one row past the bound, so the check stays
-        cheap on large tables.  Answers are kept for the session, keyed by the
-        files behind each table, so a table that gains files is checked again.
+        The first counts rows, which needs no column and sends one number per
+        task.  The second adds up the bytes of the tables whose row count is
+        within bounds, so a large table is never read for its size.  Answers
+        belong to this mapping's DataFrames.
         """
-        limit = self.broadcast_max_rows
-        todo = [n for n in dict.fromkeys(names) if self._size_key(n) not in _SIZE_BOUNDS]
-        if not todo:
-            return
-        parts = [self[n].limit(limit + 1).groupBy().count()
-                 .select(F.lit(n).alias("name"), F.col("count").alias("n"))
-                 for n in todo]
-        counts = reduce(lambda a, b: a.unionByName(b), parts).collect()
-        for row in counts:
-            _SIZE_BOUNDS[self._size_key(row["name"])] = row["n"] <= limit
-
-    def _size_key(self, name: str) -> tuple:
-        frame = self[name]
-        key = self._file_keys.get(name)
-        if key is None:
-            try:
-                files = tuple(sorted(frame.inputFiles()))
-            except Exception:
-                files = ()
-            key = (self.spark.sparkContext.applicationId, name,
-                   files or id(frame), self.broadcast_max_rows)
-            self._file_keys[name] = key
-        return key
-
-
-# Size-check answers for this process, by application, table files and bound.
-_SIZE_BOUNDS: dict[tuple, bool] = {}
+        todo = [n for n in dict.fromkeys(names) if n not in self._sizes]
+        rows = self._totals(todo, lambda frame: F.count(F.lit(1)))
+        most = self._bounds().rows
+        few = [n for n in todo if rows[n] <= most]
+        held = self._totals(few, lambda frame: F.coalesce(F.sum(_row_bytes(frame)), F.lit(0)))
+        for name in todo:
+            self._sizes[name] = Size(rows[name], held.get(name))
+
+    def _totals(self, names: list[str], total: Callable[[DataFrame], Column]) -> dict[str, int]:
+        if not names:
+            return {}
+        parts = [self[n].agg(total(self[n]).cast("long").alias("total"))
+                 .select(F.lit(n).alias("name"), "total") for n in names]
+        return {row.name: row.total for row in reduce(DataFrame.unionByName, parts).collect()}
+
+
+@dataclass(frozen=True)
+class Size:
+    """Rows of a table and their bytes; no bytes if there were too many rows to add them up."""
+
+    rows: int
+    bytes: int | None
+
+    def __le__(self, bound: Size) -> bool:
+        return self.bytes is not None and self.rows <= bound.rows and self.bytes <= bound.bytes
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    """Bytes of a row: the text of strings and nested values, eight for anything else."""
+    plain = ("string", "binary", "array", "map", "struct")
+    return reduce(lambda a, b: a + b, [
+        F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 8
+        if kind.startswith(plain) else F.lit(8) for name, kind in frame.dtypes], F.lit(0))
