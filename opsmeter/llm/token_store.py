@@ -19,6 +19,7 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,7 +40,9 @@ MAGIC = b"WAVELET1"
 BLOCK_BITS = 1 << 18
 # A shard is closed once it holds this many ids; a document is never cut.
 SHARD_TOKENS = 4_000_000
+# Words and word stems that each worker process remembers.
 CACHED_WORDS = 400_000
+CACHED_STEMS = 500_000
 CACHED_BYTES = 64
 _CODEC = "zstd"
 
@@ -55,6 +58,35 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def _split(word: bytes) -> tuple[bytes, bytes]:
+        """The word in lower case without a final comma or full stop, and that sign.
+
+        Both forms get the same tokens: case is dropped, and signs stand apart
+        from the letter or digit before them.  That is sure of ASCII words only,
+        and not of the marks that the vocabulary reads as one token.
+        """
+        if not word.isascii() or b"<|" in word:
+            return word, b""
+        word = word.lower()
+        return (word[:-1], word[-1:]) if word[-1:] in b",." and word[-2:-1].isalnum() else (word, b"")
+
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        parts, stems = [self._split(word) for word in words], self.stems
+        if len(stems) > CACHED_STEMS:
+            stems.clear()
+        missing = list({part for pair in parts for part in pair if part and part not in stems})
+        encoded = self.tokenizer.encode_batch_fast(
+            [part.decode("utf-8", "replace") for part in missing], add_special_tokens=False)
+        new = {part: array("I", made.ids).tobytes()
+               for part, made in zip(missing, encoded, strict=True)}
+        new[b""] = b""
+        made = {word: (stems.get(stem) or new.get(stem, b"")) + (stems.get(sign) or new.get(sign, b""))
+                for word, (stem, sign) in zip(words, parts, strict=True)}
+        stems.update((part, ids) for part, ids in new.items() if 0 < len(part) <= CACHED_BYTES)
+        return made
 
     def encode(self, data: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
@@ -62,10 +94,7 @@ class WordEncoder:
         missing = list({word for word in words if word not in cache})
         if not missing:
             return b"".join([cache[word] for word in words])
-        encoded = self.tokenizer.encode_batch_fast(
-            [word.decode("utf-8", "replace") for word in missing], add_special_tokens=False)
-        new = {word: np.array(made.ids, "<u4").tobytes()
-               for word, made in zip(missing, encoded, strict=True)}
+        new = self._encode_new(missing)
         packed = b"".join([cache.get(word) or new.get(word, b"") for word in words])
         if len(cache) + len(new) > CACHED_WORDS:
             cache.clear()
@@ -297,7 +326,9 @@ def _read(files: DataFrame, target: str, name: str, kind: str, fn) -> DataFrame:
                     pa.array([fn(bytes(data[4 * a:4 * b])) for a, b in zip(starts, ends)],
                              types[kind])], names=["doc_id", "start", "n_tokens", name])
 
-    return files.select("path", "start").repartition(F.col("path")).mapInArrow(
+    # A stated number of partitions; left to Spark, these short rows would share one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "start").repartition(tasks, "path").mapInArrow(
         read, f"doc_id long, start long, n_tokens long, {name} {kind}")
 
 
