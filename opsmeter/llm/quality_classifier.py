@@ -28,6 +28,7 @@ FILTERS = 32
 TRAINING_ROWS = 3000
 TRAINING_BYTES = 50_000
 EPOCHS = 14
+LEAST_STEPS = 800  # a small sample is passed over more often
 BLOCK_BYTES = 1 << 19  # scored at once; longer texts pass in overlapping blocks
 KEEP_SCORE = 0.3
 HELD_OUT_PARTS = 5
@@ -110,6 +111,7 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
     parts = ["first", "second", "bias", "weights", "constant"]
     mean = {part: 0.0 for part in parts}
     square = {part: 0.0 for part in parts}
+    epochs = max(epochs, -(-LEAST_STEPS * batch // len(texts)))
     draw, step = np.random.default_rng(seed), 0
     for epoch in range(epochs):
         order = draw.permutation(len(texts))
