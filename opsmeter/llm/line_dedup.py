@@ -3,10 +3,12 @@
 Lines are normalised: letters in lower case, every digit a 0, other ASCII signs
 dropped.  Equal ones are merged.  Each distinct line gets a 64-bit SimHash of
 its words.  Near copies differ in at most ``MAX_BITS`` bits; cut into
-``BLOCKS`` blocks, their hashes agree in at least ``BLOCKS - MAX_BITS`` of
-them, so every such pair meets under a key of that many blocks.  A pair counts
-as copies if its edit similarity reaches ``SIMILARITY``.  Of each connected
-group of lines only the first occurrence in the corpus stays.
+``BLOCKS`` blocks, one more than that, their hashes agree in a whole block, so a
+line is posted once for each of its blocks.  Where the lines of a block meet, the
+other bits are cut into blocks in the same way, and only lines that also agree in
+one of those are compared.  A pair counts as copies if its edit similarity
+reaches ``SIMILARITY``.  Of each connected group of lines only the first
+occurrence in the corpus stays.
 
 The edit distance d of two lines of m and n words is scaled to
 2d / (m + n + d), which keeps the triangle inequality.
@@ -15,12 +17,12 @@ The edit distance d of two lines of m and n words is scaled to
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsmeter.llm.linking import PACKED, key_ranges, link_items, pack, shared_keys
 from opsmeter.llm.shared import stored
@@ -28,12 +30,16 @@ from opsmeter.llm.words import bytes_of, mix, word_bounds, word_hashes
 
 SIMILARITY = 0.8
 MAX_BITS = 3
-BLOCKS = 5
-_EDGES = [round(64 * i / BLOCKS) for i in range(BLOCKS + 1)]
+BLOCKS = MAX_BITS + 1
+BLOCK_BITS = 64 // BLOCKS
+PART_BITS = (64 - BLOCK_BITS) // BLOCKS
 _PLAIN = bytes(
     48 if 48 <= b < 58 else b | 32 if 65 <= b < 91 else
     b if b >= 128 or 97 <= b < 123 or b == 10 else 32 for b in range(256))
 
+# For each byte, two sums of four 16-bit counters: one counter for each of its bits.
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.uint16).view(np.uint64)
+
 
 def line_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every line with a word: its number, and where its words start; then all word hashes."""
@@ -55,19 +61,57 @@ def line_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
                                first)).view(np.int64)
 
 
+def _bit_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many hashes of each line have each bit set, 64 counts a line."""
+    # Four counters share a 64-bit sum, so no sum may take more hashes than one of them holds.
+    cuts = np.union1d(first, np.arange(0, len(hashes), 65535))
+    sums = np.add.reduceat(_COUNTERS[hashes.view(np.uint8)].reshape(-1, 16), cuts, axis=0)
+    return np.add.reduceat(sums.view(np.uint16), np.searchsorted(cuts, first), axis=0, dtype=np.int64)
+
+
 def simhashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The SimHash of each line: every bit as most of its words' hashes have it."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    sizes = np.diff(np.append(first, len(hashes)))
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).ravel()
+    """The SimHash of each line: every bit as most of its distinct words' hashes have it.
+
+    A word counts once however often it comes, or lines of the same frequent
+    words would all look alike.  Where the words are split evenly, one of them
+    decides; a fixed value would give short lines alike hashes.
+    """
+    # Half of a word's hash is enough to tell the words of one line apart.
+    half = np.uint64(32)
+    line = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(hashes))))
+    words = np.sort(line << half | hashes >> half)
+    words = words[np.append(True, words[1:] != words[:-1])]
+    first = np.flatnonzero(np.append(True, np.diff(words >> half) != 0))
+    hashes = mix(words << half)
+    ones = 2 * _bit_counts(hashes, first)
+    sizes = np.diff(np.append(first, len(hashes)))[:, None]
+    even = _bit_counts(mix(np.minimum.reduceat(hashes, first)), np.arange(len(first)))
+    return np.packbits((ones > sizes) | ((ones == sizes) & (even > 0)), axis=1).view(np.int64).ravel()
+
+
+def posted_hashes(hashes: np.ndarray) -> np.ndarray:
+    """One row for each block: the hashes, turned so that the block comes first.
+
+    Each row is also combined with its own constant, so that hashes under
+    different blocks do not meet; the bits in which two differ stay as many.
+    """
+    turns = np.arange(BLOCKS, dtype=np.uint64)[:, None]
+    left = turns * np.uint64(BLOCK_BITS)
+    right = (np.uint64(64) - left) % np.uint64(64)
+    return ((hashes << left) | (hashes >> right)) ^ mix(turns + np.uint64(1))
+
+
+def finer_keys(posted: np.ndarray) -> np.ndarray:
+    """Keys of the first block and each part of the other bits, one row per part."""
+    block = ((1 << BLOCK_BITS) - 1) << (64 - BLOCK_BITS)
+    masks = [block | ((1 << PART_BITS) - 1) << (PART_BITS * part) for part in range(BLOCKS)]
+    salts = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64))
+    return mix((posted & np.array(masks, np.uint64)[:, None]) ^ salts[:, None])
 
 
-def block_keys(hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """For every choice of blocks that may have stayed equal, a key of the hashes' bits there."""
-    for number, chosen in enumerate(combinations(range(BLOCKS), BLOCKS - MAX_BITS), 1):
-        mask = sum((1 << _EDGES[block + 1]) - (1 << _EDGES[block]) for block in chosen)
-        yield mix((hashes & np.uint64(mask)) ^ mix(np.array([number], np.uint64)))
+def few_bits_differ(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether two hashes are near enough for their lines to be compared."""
+    return np.bitwise_count(one ^ other) <= MAX_BITS
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
@@ -99,28 +143,30 @@ def line_distance(one: np.ndarray, other: np.ndarray, enough: float) -> float:
     return 2 * edits / (len(one) + len(other) + edits)
 
 
-def _lines(docs: DataFrame, text_col: str, with_words: bool) -> DataFrame:
-    """Every line with a word: ``row``, ``line``, ``item``, and its SimHash or its words."""
-    last = ("words", pa.binary()) if with_words else ("simhash", pa.int64())
-    schema = pa.schema([("row", pa.int64()), ("line", pa.int32()), ("item", pa.int64()), last])
+def _lines(docs: DataFrame, id_col: str, text_col: str, with_words: bool) -> DataFrame:
+    """Every line with a word: ``id``, ``row``, ``line``, ``item``, its SimHash or its words."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col("__row").alias("row"), bytes_of(text_col))
+    out = (StructType(texts.schema.fields[:2]).add("line", "integer").add("item", "long")
+           .add(*(("words", "binary") if with_words else ("simhash", "long"))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for row, value in zip(batch.column(0).to_numpy(), batch.column(1)):
+            for at, value in enumerate(batch.column(2)):
                 numbers, first, hashes = line_words(value.as_py())
                 if len(first):
                     held = ([part.tobytes() for part in np.split(hashes, first[1:])]
                             if with_words else simhashes(hashes, first))
-                    parts.append((np.full(len(first), row), numbers, line_ids(hashes, first), held))
+                    parts.append((np.full(len(first), at), numbers, line_ids(hashes, first), held))
             if parts:
+                at, numbers, items = (np.concatenate(column) for column in list(zip(*parts))[:3])
+                held = (pa.array([words for part in parts for words in part[3]], pa.binary())
+                        if with_words else pa.array(np.concatenate([part[3] for part in parts])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(column), kind) if kind != pa.binary()
-                     else pa.array([value for each in column for value in each], kind)
-                     for column, kind in zip(zip(*parts), schema.types)], schema=schema)
+                    [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                     pa.array(numbers, pa.int32()), pa.array(items), held], names=out.names)
 
-    return docs.select("__row", bytes_of(text_col)).mapInArrow(
-        split, f"row long, line int, item long, {last[0]} {'binary' if with_words else 'long'}")
+    return texts.mapInArrow(split, out)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,32 +178,26 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     count as one and keep the same lines; a null id comes first.
     """
     marked = docs.withColumn("__row", F.xxhash64(id_col, text_col))
-    lines = stored(_lines(marked, text_col, False).join(
-        marked.select(F.col("__row").alias("row"), F.col(id_col).alias("id")).distinct(), "row"),
-        "lines")
+    lines = stored(_lines(marked, id_col, text_col, False), "lines")
     distinct = stored(lines.groupBy("item").agg(
-        F.min(F.struct("id", "row", "line")).alias("first"), F.min("simhash").alias("simhash")),
-        "distinct-lines")
+        F.min("simhash").alias("simhash"), F.min("row").alias("row"),
+        (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
     ranges = key_ranges(docs)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = list(block_keys(batch.column(1).to_numpy().view(np.uint64)))
-            yield pack(np.concatenate(keys), np.tile(batch.column(0).to_numpy(), len(keys)), ranges)
-
-    common = shared_keys(distinct.select("item", "simhash").mapInArrow(post, PACKED))
-    hashes = distinct.select("item", "simhash")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(hashes.toDF("a", "__one"), "a").join(hashes.toDF("b", "__other"), "b")
-                .where(F.bit_count(F.col("__one").bitwiseXOR(F.col("__other"))) <= MAX_BITS)
-                .select(*pairs.columns))
-
-    common = stored(close(common.where("region is null")).union(
-        common.where("region is not null")), "close-lines")
-    asked = common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item")).distinct()
-    rows = distinct.join(asked, "item").select(F.col("first.row").alias("__row")).distinct()
-    words = stored(_lines(marked.join(rows, "__row"), text_col, True).join(asked, "item")
+            keys = posted_hashes(batch.column(1).to_numpy().view(np.uint64))
+            yield pack(keys.ravel(), np.tile(batch.column(0).to_numpy(), len(keys)), ranges)
+
+    common = shared_keys(distinct.select("item", "simhash").mapInArrow(post, PACKED),
+                         finer_keys, few_bits_differ)
+    # Small tables are stored before a join, so that Spark knows their size and
+    # leaves the large side where it is.
+    asked = stored(common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item"))
+                   .distinct(), "asked-lines")
+    rows = stored(distinct.join(asked, "item").select(F.col("row").alias("__row")).distinct(),
+                  "asked-rows")
+    words = stored(_lines(marked.join(rows, "__row"), id_col, text_col, True).join(asked, "item")
                    .select("item", "words").dropDuplicates(["item"]), "compared-lines")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +217,16 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 .mapInArrow(measure, "a long, b long, distance double"))
 
     linked = link_items(common, distances, 1 - similarity)
-    named = distinct.join(linked, "item", "left").withColumn("group", F.coalesce("component", "item"))
-    kept = named.groupBy("group").agg(F.min("first").alias("kept"))
-    removed = (lines.join(named.join(kept, "group").select("item", "kept"), "item")
-               .where((F.col("row") != F.col("kept.row")) | (F.col("line") != F.col("kept.line")))
-               .groupBy(F.col("row").alias("__removed_row")).agg(F.collect_set("line").alias("__removed")))
+    groups = stored(distinct.where("repeated").select("item").join(linked, "item", "full")
+                    .select("item", F.coalesce("component", "item").alias("group")), "line-groups")
+    repeated = stored(lines.join(groups, "item").select("group", "id", "row", "line"),
+                      "repeated-lines")
+    kept = repeated.groupBy("group").agg(F.min(F.struct("id", "row", "line")).alias("kept"))
+    removed = stored(
+        repeated.join(kept, "group")
+        .where((F.col("row") != F.col("kept.row")) | (F.col("line") != F.col("kept.line")))
+        .groupBy(F.col("row").alias("__removed_row"))
+        .agg(F.collect_set("line").alias("__removed")), "removed-lines")
     parts = F.split(text_col, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "__removed")
     shorter = F.array_join(F.transform(stay, lambda at: F.get(parts, at)), "\n")

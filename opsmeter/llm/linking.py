@@ -80,50 +80,57 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield np.concatenate(keys), np.concatenate(items)
 
 
-def _pairs_and_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["region", "a", "b"]
-    for keys, items in unpack(batches):
-        # Most keys have one item and drop out; only the rest is sorted by item too.
-        order = np.argsort(keys)
-        keys, items = keys[order], items[order]
-        same = keys[1:] == keys[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        keys, items = keys[shared], items[shared]
-        if not len(keys):
-            continue
-        order = np.lexsort((items, keys))
-        keys, items = keys[order], items[order]
-        fresh = np.append(True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1]))
-        keys, items = keys[fresh], items[fresh]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sizes = np.diff(np.append(starts, len(keys)))
-        left, right = [], []
-        for size in range(2, SMALL_GROUP + 1):
-            first = starts[sizes == size]
-            for i in range(size):
-                for j in range(i + 1, size):
-                    left.append(items[first + i])
-                    right.append(items[first + j])
-        if left:
-            pairs = np.unique(np.stack((np.concatenate(left), np.concatenate(right))), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(pairs.shape[1], pa.int64()), pa.array(pairs[0]), pa.array(pairs[1])],
-                names=names)
-        large = np.repeat(sizes > SMALL_GROUP, sizes)
-        if large.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[large].view(np.int64)), pa.array(items[large]),
-                 pa.nulls(int(large.sum()), pa.int64())], names=names)
-
-
-def shared_keys(packed: DataFrame) -> DataFrame:
+def shared_keys(packed: DataFrame, split: Callable[[np.ndarray], np.ndarray] | None = None,
+                close: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """What the postings have in common, stored.
 
     Rows with ``a`` and ``b`` are pairs that share a key with few others.  Rows
     with ``region`` and ``a`` are the members of a key that many items share.
+
+    ``split`` turns the posted keys of a range into several rows of finer keys,
+    which then decide who meets; they never travel.  ``close`` tells from two
+    posted keys whether a pair is worth keeping.
     """
-    return stored(by_range(packed).mapInArrow(
-        _pairs_and_regions, "region long, a long, b long"), "shared-keys")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["region", "a", "b"]
+        for posted, posted_items in unpack(batches):
+            keys = split(posted).ravel() if split else posted
+            # Most keys have one item and drop out; only the rest is sorted by item too.
+            order = np.argsort(keys)
+            keys = keys[order]
+            same = keys[1:] == keys[:-1]
+            shared = np.append(same, False) | np.append(False, same)
+            keys, rows = keys[shared], order[shared] % len(posted)
+            if not len(keys):
+                continue
+            order = np.lexsort((posted_items[rows], keys))
+            keys, rows = keys[order], rows[order]
+            items = posted_items[rows]
+            fresh = np.append(True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1]))
+            keys, rows, items = keys[fresh], rows[fresh], items[fresh]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            found = [np.empty((2, 0), np.int64)]
+            for size in range(2, SMALL_GROUP + 1):
+                first = starts[sizes == size]
+                for i in range(size if len(first) else 0):
+                    for j in range(i + 1, size):
+                        pairs = np.stack((first + i, first + j))
+                        if close:
+                            pairs = pairs[:, close(*posted[rows[pairs]])]
+                        found.append(items[pairs])
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            if pairs.size:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(pairs.shape[1], pa.int64()), pa.array(pairs[0]), pa.array(pairs[1])],
+                    names=names)
+            large = np.repeat(sizes > SMALL_GROUP, sizes)
+            if large.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[large].view(np.int64)), pa.array(items[large]),
+                     pa.nulls(int(large.sum()), pa.int64())], names=names)
+
+    return stored(by_range(packed).mapInArrow(meet, "region long, a long, b long"), "shared-keys")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -179,6 +179,36 @@ def test_line_dedup_keeps_the_first_of_each_group(docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_lines_of_near_hashes_always_meet():
+    draw = np.random.default_rng(3)
+    for differ in range(line_dedup.MAX_BITS + 1):
+        one = draw.integers(0, 2**63, 500, dtype=np.uint64)
+        other = one.copy()
+        for row in range(len(other)):
+            for bit in draw.choice(64, differ, replace=False):
+                other[row] ^= np.uint64(1 << int(bit))
+        posted = [line_dedup.posted_hashes(hashes) for hashes in (one, other)]
+        assert (np.bitwise_count(posted[0] ^ posted[1]) == differ).all()
+        keys = [np.stack([line_dedup.finer_keys(block) for block in side]) for side in posted]
+        in_block = (posted[0] ^ posted[1]) >> np.uint64(64 - line_dedup.BLOCK_BITS) == 0
+        assert ((keys[0] == keys[1]).any(axis=1) & in_block).any(axis=0).all()
+
+
+def test_line_dedup_finds_changed_lines_and_large_groups(spark):
+    # Made up: one long line with a word swapped in each copy, among unrelated lines.
+    line = (prose(7, 400) + " ").split()
+    texts = []
+    for i in range(60):
+        copy = list(line)
+        copy[i * 5] = "changed"
+        texts.append(f"{prose(100 + i, 30)}\n{' '.join(copy)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row.doc_id: row for row in line_dedup.dedup_lines(docs).collect()}
+    assert rows[0].text == texts[0]
+    assert all(rows[i].text in (texts[i], texts[i].split("\n")[0]) for i in rows)
+    assert sum(row.removed_lines for row in rows.values()) >= 50
+
+
 def test_edit_distance_equals_the_textbook():
     draw = np.random.default_rng(1)
     for _ in range(200):
