@@ -227,11 +227,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .where((F.col("row") != F.col("kept.row")) | (F.col("line") != F.col("kept.line")))
         .groupBy(F.col("row").alias("__removed_row"))
         .agg(F.collect_set("line").alias("__removed")), "removed-lines")
-    parts = F.split(text_col, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "__removed")
-    shorter = F.array_join(F.transform(stay, lambda at: F.get(parts, at)), "\n")
+    # A column of its own: inside the lambda, the text would be split again for every line.
+    parts = F.when(F.col("__removed").isNotNull(), F.split(text_col, "\n"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), "__removed")
+    shorter = F.array_join(F.transform(stay, lambda at: F.get("__parts", at)), "\n")
     return (marked.join(removed, F.col("__row") == F.col("__removed_row"), "left")
             .withColumn("removed_lines", F.coalesce(F.size("__removed"), F.lit(0)))
+            .withColumn("__parts", parts)
             .withColumn(text_col, F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(shorter))
             .select(*docs.columns, "removed_lines"))
 
