@@ -34,6 +34,8 @@ SMALL_GROUP = 16
 SMALL_REGION = 100
 # After so many pivots a region holds unrelated items; what is left is compared pair by pair.
 MAX_PIVOTS = 8
+# Distances are quotients: one that equals a bound exactly may come out this much above it.
+ROUNDING = 1e-9
 
 PACKED = "range int, keys binary, items binary"
 _PACKED_ARROW = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("items", pa.binary())])
@@ -175,10 +177,11 @@ def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame],
     ``b``) and adds their ``distance``, which must obey the triangle inequality.
     Items without a link are left out.
     """
+    within, twice = radius + ROUNDING, 2 * radius + ROUNDING
     pairs = common.where("region is null").select("a", "b").distinct()
     regions = common.where("region is not null").select(
         "region", F.col("a").alias("item"), F.lit(False).alias("near"))
-    groups = components(distances(pairs).where(F.col("distance") <= radius).select("a", "b"))
+    groups = components(distances(pairs).where(F.col("distance") <= within).select("a", "b"))
     for turn in range(MAX_PIVOTS + 1):
         placed = regions.join(groups, "item", "left").withColumn(
             "component", F.coalesce("component", "item"))
@@ -199,7 +202,7 @@ def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame],
             "region").where("a < b and c != d").select("a", "b")
         many = rows.where(~small & (F.col("item") != F.col("pivot")))
         measured = stored(distances(direct.union(many.select("item", "pivot")).distinct()), "distances")
-        new = measured.where(F.col("distance") <= radius).select("a", "b")
+        new = measured.where(F.col("distance") <= within).select("a", "b")
         if not new.isEmpty():
             # The groups so far stand for the links that made them.
             groups = components(groups.select(F.col("item").alias("a"), F.col("component").alias("b"))
@@ -207,10 +210,10 @@ def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame],
         if turn == MAX_PIVOTS:
             return groups
         split = many.join(measured, (F.col("item") == F.col("a")) & (F.col("pivot") == F.col("b")))
-        near = F.col("distance") <= radius
+        near = F.col("distance") <= within
         parts = F.array(
             F.when(~near, F.struct(F.lit(0).alias("part"), F.lit(False).alias("near"))),
-            F.when(F.col("distance") <= 2 * radius, F.struct(F.lit(1).alias("part"), near.alias("near"))))
+            F.when(F.col("distance") <= twice, F.struct(F.lit(1).alias("part"), near.alias("near"))))
         regions = stored(
             split.select("region", "item", F.explode(F.array_compact(parts)).alias("side"))
             .select(F.xxhash64("region", "side.part").alias("region"), "item",

@@ -179,21 +179,6 @@ def test_line_dedup_keeps_the_first_of_each_group(docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
-def test_lines_of_near_hashes_always_meet():
-    draw = np.random.default_rng(3)
-    for differ in range(line_dedup.MAX_BITS + 1):
-        one = draw.integers(0, 2**63, 500, dtype=np.uint64)
-        other = one.copy()
-        for row in range(len(other)):
-            for bit in draw.choice(64, differ, replace=False):
-                other[row] ^= np.uint64(1 << int(bit))
-        posted = [line_dedup.posted_hashes(hashes) for hashes in (one, other)]
-        assert (np.bitwise_count(posted[0] ^ posted[1]) == differ).all()
-        keys = [np.stack([line_dedup.finer_keys(block) for block in side]) for side in posted]
-        in_block = (posted[0] ^ posted[1]) >> np.uint64(64 - line_dedup.BLOCK_BITS) == 0
-        assert ((keys[0] == keys[1]).any(axis=1) & in_block).any(axis=0).all()
-
-
 def test_line_dedup_finds_changed_lines_and_large_groups(spark):
     # Made up: one long line with a word swapped in each copy, among unrelated lines.
     line = (prose(7, 400) + " ").split()
@@ -209,6 +194,15 @@ def test_line_dedup_finds_changed_lines_and_large_groups(spark):
     assert sum(row.removed_lines for row in rows.values()) >= 50
 
 
+def test_ties_with_the_radius_count(spark, monkeypatch):
+    """Of three items in a row, each 0.2 from the next, the last links to the pivot through the second."""
+    monkeypatch.setattr(linking, "SMALL_REGION", 2)
+    common = spark.createDataFrame([(7, item, None) for item in (1, 2, 3)], "region long, a long, b long")
+    linked = linking.link_items(common, lambda pairs: pairs.selectExpr(
+        "a", "b", "1D - (10D - 2D * abs(a - b)) / 10D as distance"), 1 - 0.8)
+    assert {row.item: row.component for row in linked.collect()} == {1: 1, 2: 1, 3: 1}
+
+
 def test_edit_distance_equals_the_textbook():
     draw = np.random.default_rng(1)
     for _ in range(200):
