@@ -1,14 +1,13 @@
 """Fuzzy removal of lines that repeat across a corpus.
 
 Lines are normalised: letters in lower case, every digit a 0, other ASCII signs
-dropped.  Equal ones are merged.  Each distinct line gets a 64-bit SimHash of
-its words.  Near copies differ in at most ``MAX_BITS`` bits; cut into
-``BLOCKS`` blocks, one more than that, their hashes agree in a whole block, so a
-line is posted once for each of its blocks.  Where the lines of a block meet, the
-other bits are cut into blocks in the same way, and only lines that also agree in
-one of those are compared.  A pair counts as copies if its edit similarity
-reaches ``SIMILARITY``.  Of each connected group of lines only the first
-occurrence in the corpus stays.
+dropped.  Equal ones are merged.  To find near copies, each distinct line gets
+MinHashes of its words: two lines agree in one as often as their sets of words
+overlap.  A line is posted under ``BANDS`` keys, each made of ``ROWS``
+MinHashes of its own, and lines that share a key are compared.  Pairs whose lengths
+alone rule them out are dropped; of all others the edit similarity decides, and
+a pair counts as copies if it reaches ``SIMILARITY``.  Of each connected group of
+lines only the first occurrence in the corpus stays.
 
 The edit distance d of two lines of m and n words is scaled to
 2d / (m + n + d), which keeps the triangle inequality.
@@ -24,21 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsmeter.llm.linking import PACKED, key_ranges, link_items, pack, shared_keys
+from opsmeter.llm.linking import PACKED, ROUNDING, key_ranges, link_items, pack, shared_keys
 from opsmeter.llm.shared import stored
 from opsmeter.llm.words import bytes_of, mix, word_bounds, word_hashes
 
 SIMILARITY = 0.8
-MAX_BITS = 3
-BLOCKS = MAX_BITS + 1
-BLOCK_BITS = 64 // BLOCKS
-PART_BITS = (64 - BLOCK_BITS) // BLOCKS
+BANDS = 16
+ROWS = 6
+# Lines are hashed so many at a time, which keeps their words in the processor's cache.
+HASHED_LINES = 500
+# The low byte of a posted key tells the line's length, in so many steps for each doubling.
+LENGTH_STEPS = 16
+LENGTH_BITS = np.uint64(8)
 _PLAIN = bytes(
     48 if 48 <= b < 58 else b | 32 if 65 <= b < 91 else
     b if b >= 128 or 97 <= b < 123 or b == 10 else 32 for b in range(256))
-
-# For each byte, two sums of four 16-bit counters: one counter for each of its bits.
-_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.uint16).view(np.uint64)
+# One random order of the words for each MinHash.
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 31, (BANDS, ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def line_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,57 +62,30 @@ def line_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
                                first)).view(np.int64)
 
 
-def _bit_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How many hashes of each line have each bit set, 64 counts a line."""
-    # Four counters share a 64-bit sum, so no sum may take more hashes than one of them holds.
-    cuts = np.union1d(first, np.arange(0, len(hashes), 65535))
-    sums = np.add.reduceat(_COUNTERS[hashes.view(np.uint8)].reshape(-1, 16), cuts, axis=0)
-    return np.add.reduceat(sums.view(np.uint16), np.searchsorted(cuts, first), axis=0, dtype=np.int64)
-
-
-def simhashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The SimHash of each line: every bit as most of its distinct words' hashes have it.
-
-    A word counts once however often it comes, or lines of the same frequent
-    words would all look alike.  Where the words are split evenly, one of them
-    decides; a fixed value would give short lines alike hashes.
-    """
-    # Half of a word's hash is enough to tell the words of one line apart.
-    half = np.uint64(32)
-    line = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(hashes))))
-    words = np.sort(line << half | hashes >> half)
-    words = words[np.append(True, words[1:] != words[:-1])]
-    first = np.flatnonzero(np.append(True, np.diff(words >> half) != 0))
-    hashes = mix(words << half)
-    ones = 2 * _bit_counts(hashes, first)
-    sizes = np.diff(np.append(first, len(hashes)))[:, None]
-    even = _bit_counts(mix(np.minimum.reduceat(hashes, first)), np.arange(len(first)))
-    return np.packbits((ones > sizes) | ((ones == sizes) & (even > 0)), axis=1).view(np.int64).ravel()
-
-
-def posted_hashes(hashes: np.ndarray) -> np.ndarray:
-    """One row for each block: the hashes, turned so that the block comes first.
-
-    Each row is also combined with its own constant, so that hashes under
-    different blocks do not meet; the bits in which two differ stay as many.
-    """
-    turns = np.arange(BLOCKS, dtype=np.uint64)[:, None]
-    left = turns * np.uint64(BLOCK_BITS)
-    right = (np.uint64(64) - left) % np.uint64(64)
-    return ((hashes << left) | (hashes >> right)) ^ mix(turns + np.uint64(1))
+def posted_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The keys each line is posted under, one row for each band; the low byte is its length."""
+    sizes = np.diff(np.append(first, len(hashes)))
+    words = (hashes >> np.uint64(32)).astype(np.uint32)
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(first), axis=1)
+    for start in range(0, len(first), HASHED_LINES):
+        lines = first[start:start + HASHED_LINES]
+        part = words[lines[0]:lines[-1] + sizes[start + len(lines) - 1]]
+        for band, factors in zip(keys[:, start:start + HASHED_LINES], _FACTORS):
+            for factor in factors:
+                band[:] = mix(band + np.minimum.reduceat(part * factor, lines - lines[0]))
+    lengths = np.minimum(LENGTH_STEPS * np.log2(sizes), 255).astype(np.uint64)
+    return keys >> LENGTH_BITS << LENGTH_BITS | lengths
 
 
-def finer_keys(posted: np.ndarray) -> np.ndarray:
-    """Keys of the first block and each part of the other bits, one row per part."""
-    block = ((1 << BLOCK_BITS) - 1) << (64 - BLOCK_BITS)
-    masks = [block | ((1 << PART_BITS) - 1) << (PART_BITS * part) for part in range(BLOCKS)]
-    salts = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64))
-    return mix((posted & np.array(masks, np.uint64)[:, None]) ^ salts[:, None])
+def without_length(posted: np.ndarray) -> np.ndarray:
+    """The part of posted keys that decides which lines meet."""
+    return posted >> LENGTH_BITS
 
 
-def few_bits_differ(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether two hashes are near enough for their lines to be compared."""
-    return np.bitwise_count(one ^ other) <= MAX_BITS
+def lengths_allow(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines posted under these keys can be similar: the shorter has that share of the words."""
+    lengths = [(posted & np.uint64(255)).astype(np.int64) for posted in (one, other)]
+    return np.abs(lengths[0] - lengths[1]) <= 1 - LENGTH_STEPS * np.log2(max(similarity, 1e-9))
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
@@ -124,11 +98,23 @@ def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
     differs = np.flatnonzero(one[:same] != other[:same])
     start = int(differs[0]) if len(differs) else same
     one, other = sorted((one[start:], other[start:]), key=len)
-    row = steps = np.arange(len(other) + 1)
-    for number, word in enumerate(one, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (other != word))
-        row = np.minimum.accumulate(np.append(number, best) - steps) + steps
-    return int(row[-1])
+    if not len(one):
+        return len(other)
+    # A column of the table as two bit sets (Myers): where it rises by one, and where it falls.
+    places: dict[int, int] = {}
+    for at, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << at
+    full, last = (1 << len(one)) - 1, 1 << (len(one) - 1)
+    rises, falls, distance = full, 0, len(one)
+    for word in other.tolist():
+        equal = places.get(word, 0)
+        across = (((equal & rises) + rises) ^ rises) | equal
+        up, down = falls | (full & ~(across | rises)), rises & across
+        distance += bool(up & last) - bool(down & last)
+        up, down = (up << 1 | 1) & full, (down << 1) & full
+        equal |= falls
+        rises, falls = down | (full & ~(equal | up)), up & equal
+    return distance
 
 
 def line_distance(one: np.ndarray, other: np.ndarray, enough: float) -> float:
@@ -144,10 +130,11 @@ def line_distance(one: np.ndarray, other: np.ndarray, enough: float) -> float:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, with_words: bool) -> DataFrame:
-    """Every line with a word: ``id``, ``row``, ``line``, ``item``, its SimHash or its words."""
+    """Every line with a word: ``id``, ``row``, ``line``, ``item`` and, if asked for, its ``words``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col("__row").alias("row"), bytes_of(text_col))
-    out = (StructType(texts.schema.fields[:2]).add("line", "integer").add("item", "long")
-           .add(*(("words", "binary") if with_words else ("simhash", "long"))))
+    out = StructType(texts.schema.fields[:2]).add("line", "integer").add("item", "long")
+    if with_words:
+        out = out.add("words", "binary")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,16 +142,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, with_words: bool) -> Dat
             for at, value in enumerate(batch.column(2)):
                 numbers, first, hashes = line_words(value.as_py())
                 if len(first):
-                    held = ([part.tobytes() for part in np.split(hashes, first[1:])]
-                            if with_words else simhashes(hashes, first))
-                    parts.append((np.full(len(first), at), numbers, line_ids(hashes, first), held))
+                    words = [part.tobytes() for part in np.split(hashes, first[1:])] if with_words else []
+                    parts.append((np.full(len(first), at), numbers, line_ids(hashes, first), words))
             if parts:
                 at, numbers, items = (np.concatenate(column) for column in list(zip(*parts))[:3])
-                held = (pa.array([words for part in parts for words in part[3]], pa.binary())
-                        if with_words else pa.array(np.concatenate([part[3] for part in parts])))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
-                     pa.array(numbers, pa.int32()), pa.array(items), held], names=out.names)
+                columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                           pa.array(numbers, pa.int32()), pa.array(items)]
+                if with_words:
+                    columns.append(pa.array([words for part in parts for words in part[3]], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
     return texts.mapInArrow(split, out)
 
@@ -180,17 +166,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     marked = docs.withColumn("__row", F.xxhash64(id_col, text_col))
     lines = stored(_lines(marked, id_col, text_col, False), "lines")
     distinct = stored(lines.groupBy("item").agg(
-        F.min("simhash").alias("simhash"), F.min("row").alias("row"),
-        (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
+        F.min("row").alias("row"), (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
     ranges = key_ranges(docs)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = posted_hashes(batch.column(1).to_numpy().view(np.uint64))
-            yield pack(keys.ravel(), np.tile(batch.column(0).to_numpy(), len(keys)), ranges)
-
-    common = shared_keys(distinct.select("item", "simhash").mapInArrow(post, PACKED),
-                         finer_keys, few_bits_differ)
+            found = [line_words(value.as_py())[1:] for value in batch.column(0)]
+            starts = np.cumsum([0, *(len(hashes) for _, hashes in found)])
+            first = np.concatenate([begin + lines for begin, (lines, _) in zip(starts, found)] or [[]])
+            if len(first):
+                hashes = np.concatenate([hashes for _, hashes in found])
+                items, once = np.unique(line_ids(hashes, first), return_index=True)
+                keys = posted_keys(hashes, first)[:, once]
+                yield pack(keys.ravel(), np.tile(items, BANDS), ranges)
+
+    common = shared_keys(docs.select(bytes_of(text_col)).mapInArrow(post, PACKED), without_length,
+                         lambda one, other: lengths_allow(one, other, similarity))
     # Small tables are stored before a join, so that Spark knows their size and
     # leaves the large side where it is.
     asked = stored(common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item"))
@@ -206,7 +197,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for left, right in zip(batch.column(2), batch.column(3)):
                 one, other = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
                 # Nobody asks how far lines lie apart beyond twice the radius.
-                found.append(line_distance(one, other, 2 * (1 - similarity)))
+                found.append(line_distance(one, other, 2 * (1 - similarity) + ROUNDING))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
                 names=["a", "b", "distance"])

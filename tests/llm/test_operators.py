@@ -179,6 +179,38 @@ def test_line_dedup_keeps_the_first_of_each_group(docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_changed_lines_of_usual_length_meet():
+    draw = np.random.default_rng(3)
+    for changed, wanted in ((1, 0.99), (2, 0.99), (4, 0.97)):
+        lines = draw.integers(0, 2**63, (2, 1000, 40), dtype=np.uint64)
+        lines[1, :, changed:] = lines[0, :, changed:]
+        keys = [line_dedup.posted_keys(side.ravel(), np.arange(0, side.size, 40)) for side in lines]
+        assert line_dedup.lengths_allow(*keys, line_dedup.SIMILARITY).all()
+        met = (line_dedup.without_length(keys[0]) == line_dedup.without_length(keys[1])).any(axis=0)
+        assert met.mean() >= wanted
+
+
+def test_lengths_rule_out_only_lines_that_cannot_be_similar():
+    sizes = np.arange(1, 400)
+    first = np.cumsum(sizes) - sizes
+    keys = line_dedup.posted_keys(np.arange(sizes.sum(), dtype=np.uint64), first)[0]
+    allowed = line_dedup.lengths_allow(keys[:, None], keys[None], 0.8)
+    assert allowed[5 * np.minimum.outer(sizes, sizes) >= 4 * np.maximum.outer(sizes, sizes)].all()
+    assert not allowed[9, 29]
+
+
+def test_line_dedup_removes_lines_of_usual_length_with_a_changed_word(spark):
+    # Made up: 40 lines of 40 words of their own, each repeated with two words swapped.
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéèêàâîôûçñøåæœ"[:40]
+    lines = [[f"w{one}{other}" for other in letters] for one in letters]
+    copies = [["changed", *line[1:20], "too", *line[21:]] for line in lines]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines + copies)],
+                                 "doc_id long, text string")
+    rows = line_dedup.dedup_lines(docs).collect()
+    assert sum(row.removed_lines for row in rows if row.doc_id < 40) == 0
+    assert sum(row.removed_lines for row in rows if row.doc_id >= 40) >= 39
+
+
 def test_line_dedup_finds_changed_lines_and_large_groups(spark):
     # Made up: one long line with a word swapped in each copy, among unrelated lines.
     line = (prose(7, 400) + " ").split()
@@ -203,6 +235,12 @@ def test_ties_with_the_radius_count(spark, monkeypatch):
     assert {row.item: row.component for row in linked.collect()} == {1: 1, 2: 1, 3: 1}
 
 
+def test_lines_of_exactly_the_wanted_similarity_are_copies(spark):
+    # Two of nine words differ: 2 * 2 / (9 + 9 + 2) is 0.2.
+    docs = spark.createDataFrame([(1, "a b c d e f g h i"), (2, "a b c d e f g y z")], "doc_id long, text string")
+    assert sum(row.removed_lines for row in line_dedup.dedup_lines(docs).collect()) == 1
+
+
 def test_edit_distance_equals_the_textbook():
     draw = np.random.default_rng(1)
     for _ in range(200):
