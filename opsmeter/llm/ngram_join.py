@@ -229,8 +229,15 @@ def ngram_groups(spark, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the least id stays."""
-    grouped = near_duplicates(docs)
-    kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("__kept")), "left_semi")
+    """The documents without near duplicates: of each group the one with the least id stays.
+
+    Rows are told apart by id and text, so an id that repeats with another text
+    is a document of its own, and rows that agree in both count as one.
+    """
+    marked = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(marked, "__row").select("__row", "component_id").distinct()
+    ids = marked.select("__row", "doc_id").distinct()
+    kept = groups.join(ids, "__row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("least")).select(
+        F.col("least.__row").alias("__row"))
+    return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

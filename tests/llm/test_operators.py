@@ -154,6 +154,14 @@ def test_ngram_groups_equal_brute_force(docs, no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3) + " "),
+            (4, prose(3)), (None, prose(4)), (None, prose(4) + " "), (5, ""), (5, ""), (6, "")]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((row.doc_id or 0, (row.text or "").strip()) for row in kept.collect())
+    assert found == sorted([(1, prose(1)), (1, prose(2)), (4, prose(3)), (0, prose(4)), (5, ""), (6, "")])
+
+
 def test_regions_find_the_same_groups_as_pairs(spark, monkeypatch):
     """A family of near copies too large to compare pair by pair, and texts that quote it."""
     monkeypatch.setattr(linking, "SMALL_REGION", 5)
