@@ -6,7 +6,9 @@ share of tokens that fall back to single bytes, and the evenness of the token
 distribution (entropy over the entropy of as many different tokens).  Each
 language gets its own bands, from the quartiles over all its documents; a text
 outside a band is rejected.  Short texts scatter more than long ones, so a
-language has one set of bands for every doubling of the token count.
+language has one set of bands for every doubling of the token count.  Where that
+leaves few documents, the bands of the whole language hold, and for a rare
+language those of all documents.
 """
 
 from __future__ import annotations
@@ -29,10 +31,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A band reaches this many interquartile ranges beyond the quartiles.
 BAND_REACH = 1.75
-# With fewer documents than this, a language and length have no quartiles worth trusting.
+# With fewer documents than this, a group has no quartiles worth trusting, and a wider one is asked.
 BAND_ROWS = 30
-# Texts shorter than this many tokens give no stable figures.
-BAND_TOKENS = 50
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -109,12 +109,24 @@ def measure(data: bytes, counter: PieceCounter) -> tuple:
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_tokens long, chars_per_token double, fallback_share double, token_evenness double")
-FIGURES = ("chars_per_token", "fallback_share", "token_evenness")
+# Each figure, and how far its band reaches at least, however alike the documents are.
+# One rare character falls back to as many as four tokens.  The second terms are what those change
+# in each figure, so that they alone reject no text, however short.
+LEAST_REACH = {"chars_per_token": "greatest(0.1D, 4 * chars_per_token / greatest(n_tokens, 1))",
+               "fallback_share": "greatest(0.01D, 4D / greatest(n_tokens, 1))",
+               "token_evenness": "greatest(0.01D, 4D / greatest(n_tokens, 1))"}
+FIGURES = tuple(LEAST_REACH)
+
+
+def _quartiles() -> Column:
+    """Both outer quartiles of every figure."""
+    return F.struct(*[F.percentile_approx(name, [0.25, 0.75], 1000).alias(name) for name in FIGURES])
+
 
 def _outside(name: str) -> Column:
-    """The figure lies outside the band of its language and length."""
-    low, high = F.col(f"{name}_quartiles")[0], F.col(f"{name}_quartiles")[1]
-    reach = BAND_REACH * (high - low)
+    """The figure lies outside its band."""
+    low, high = F.col("bands")[name][0], F.col("bands")[name][1]
+    reach = F.greatest(BAND_REACH * (high - low), F.expr(LEAST_REACH[name]))
     return F.coalesce((F.col(name) < low - reach) | (F.col(name) > high + reach), F.lit(False))
 
 
@@ -125,28 +137,29 @@ def judge(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_co
     One row per input row with the figures, ``base_failed`` (under 20 words, or
     over 30 % of the words inside repeated runs of eight) and ``kept``.  A null
     text counts as empty and fails.  A null language is a group of its own.
-    Languages with few documents, and texts with few tokens, are not judged by
-    bands.  Repeated rows are judged one by one.
+    Repeated rows are judged one by one.
     """
     measured = stored(map_texts(
         docs, {"doc_id": F.col(id_col), "language": F.col(group_col)}, text_col,
         lambda data: measure(data, load_counter(vocabulary_path)), MEASURES), "text-figures")
-    enough = F.col("n_tokens") >= BAND_TOKENS
     length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
-    bands = measured.where(enough).groupBy(
-        F.col("language").alias("band_language"), length.alias("band_length")).agg(
-        F.count(F.lit(1)).alias("band_rows"),
-        *[F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"{name}_quartiles")
-          for name in FIGURES]).where(F.col("band_rows") >= BAND_ROWS)
+    told = measured.where("n_tokens > 0")
+    trusted = F.count(F.lit(1)) >= BAND_ROWS
+    by_length = told.groupBy(F.col("language").alias("band_language"), length.alias("band_length")).agg(
+        F.when(trusted, _quartiles()).alias("length_bands"))
+    by_language = told.groupBy(F.col("language").alias("whole_language")).agg(
+        F.when(trusted, _quartiles()).alias("language_bands"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    outside = enough & (_outside("chars_per_token") | _outside("fallback_share")
-                        | _outside("token_evenness"))
-    return (measured.join(bands, F.col("language").eqNullSafe(F.col("band_language"))
+    outside = _outside("chars_per_token") | _outside("fallback_share") | _outside("token_evenness")
+    return (measured.join(by_length, F.col("language").eqNullSafe(F.col("band_language"))
                           & (length == F.col("band_length")), "left")
+            .join(by_language, F.col("language").eqNullSafe(F.col("whole_language")), "left")
+            .crossJoin(F.broadcast(told.agg(_quartiles().alias("all_bands"))))
+            .withColumn("bands", F.coalesce("length_bands", "language_bands", "all_bands"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ~outside)
-            .drop("band_language", "band_length", "band_rows", *[f"{name}_quartiles" for name in FIGURES]))
+            .select(*measured.columns, "base_failed", "kept"))
 
 
 def quality_rules(spark, base_dir: str) -> DataFrame:

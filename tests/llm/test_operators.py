@@ -302,6 +302,19 @@ def test_quality_rules_count_like_plain_python(docs, no_docs):
     assert fertility_rules.judge(no_docs, path).count() == 0
 
 
+def test_quality_rules_judge_small_groups_but_forgive_one_rare_character(spark):
+    # Made up: prose in one language, and three texts in another that has no others.
+    rows = [(i, prose(i, 200), "en") for i in range(60)]
+    rows += [(100, prose(100, 200) + " 漢字", "xx"), (101, " ".join(f"漢{i}字" for i in range(200)), "xx"),
+             (102, " ".join(f"q{i}zx#{i}" for i in range(24)), "xx"), (103, prose(103, 200) + " 漢字", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = fertility_rules.judge(docs, f"{FOLDER}/{fertility_rules.VOCABULARY}").collect()
+    rows = {row.doc_id: row for row in judged}
+    assert rows[100].fallback_share > 0 and rows[100].kept and rows[103].kept
+    assert not rows[101].base_failed and not rows[101].kept
+    assert not rows[102].base_failed and not rows[102].kept
+
+
 def test_language_model_base_score_and_gain(spark, no_docs):
     texts = [(i, " ".join(["red cat", "big dog"][(i + j) % 2] for j in range(40))) for i in range(30)]
     texts += [(98, None), (99, "unseen words here")]
