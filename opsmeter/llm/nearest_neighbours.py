@@ -36,6 +36,8 @@ RECALL = 0.94
 TREES = 8
 LEAF_ROWS = 1000
 SAMPLE_ROWS = 50_000
+# So many queries meet a leaf's vectors at once; their products take 8 KB a query.
+LEAF_QUERIES = 4000
 TRIAL_QUERIES = 100
 
 
@@ -169,6 +171,25 @@ def _distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
                  .alias("ids")))
 
 
+def in_blocks(opened: DataFrame, held: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the queries of each leaf into blocks of about ``most``, and repeat its vectors for each.
+
+    ``opened`` has the ``leaves`` of every query, ``held`` one row per vector and
+    ``leaf``.  Both come back with ``leaf`` and ``block``.
+    """
+    # Numbered by query: a query opens a leaf once, so the numbers in a leaf are spread evenly.
+    asked = opened.withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "leaf", F.explode("leaves")).drop("leaves")
+    crowded = F.broadcast(stored(
+        opened.select(F.explode("leaves").alias("leaf")).groupBy("leaf")
+        .agg(F.ceil(F.count(F.lit(1)) / most).alias("blocks")).where("blocks > 1"), "crowded-leaves"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (asked.join(crowded, "leaf", "left")
+            .withColumn("block", F.pmod(F.xxhash64("row"), blocks)).drop("row", "blocks"),
+            held.join(crowded, "leaf", "left")
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("blocks"))
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
             vector_col: str = "embedding", neighbours: int = NEIGHBOURS, trees: int = TREES,
             leaf_rows: int = LEAF_ROWS, recall: float = RECALL,
@@ -208,15 +229,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
 
     def file_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves = [], []
-            for row, wanted in enumerate(as_queries(_matrix(batch.column(1)), longest)):
-                for number, leaf in search_forest(shared.value, wanted, leaves_opened):
-                    rows.append(row)
-                    leaves.append(leaf * len(shared.value) + number)
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaves, pa.int64()), batch.column(0).take(at), batch.column(1).take(at)],
-                names=["leaf", "query_id", "query"])
+            leaves = [[leaf * len(shared.value) + number
+                       for number, leaf in search_forest(shared.value, wanted, leaves_opened)]
+                      for wanted in as_queries(_matrix(batch.column(1)), longest)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))],
+                                             names=["query_id", "query", "leaves"])
 
     def rank_leaf(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -236,11 +253,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
         return pd.DataFrame({"query_id": np.repeat(asked["query_id"].to_numpy()[row], counts),
                              "vec_id": np.concatenate(ids), "score": np.repeat(score, counts)})
 
-    asked = _valid(queries, id_col, vector_col).mapInArrow(
-        file_queries, "leaf long, query_id long, query array<double>")
+    opened = stored(_valid(queries, id_col, vector_col).mapInArrow(
+        file_queries, "query_id long, query array<double>, leaves array<long>"), "opened-leaves")
     held = indexed.select("vector", "ids").mapInArrow(
         file_rows, "leaf long, vector array<double>, ids array<long>")
-    found = (asked.groupBy("leaf").cogroup(held.groupBy("leaf"))
+    asked, held = in_blocks(opened, held, LEAF_QUERIES)
+    found = (asked.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block"))
              .applyInPandas(rank_leaf, "query_id long, vec_id long, score double")
              .where(F.col("query_id") != F.col("vec_id"))
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))

@@ -349,6 +349,17 @@ def test_nearest_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_queries_of_a_leaf_meet_it_in_bounded_blocks(spark):
+    opened = spark.range(1000).selectExpr("id as query_id", "array(5L, 6L + id) as leaves")
+    held = spark.createDataFrame([(5, 1), (5, 2), (6, 3)], "leaf long, vector long")
+    asked, held = nearest_neighbours.in_blocks(opened, held, 100)
+    sizes = {(row.leaf, row.block): row["count"] for row in asked.groupBy("leaf", "block").count().collect()}
+    assert sum(sizes.values()) == 2000 and max(sizes.values()) < 150
+    blocks = {block for leaf, block in sizes if leaf == 5}
+    assert sorted((row.leaf, row.vector, row.block) for row in held.collect()) == sorted(
+        [(5, vector, block) for vector in (1, 2) for block in blocks] + [(6, 3, 0)])
+
+
 def test_digest_checksum_is_of_the_ids(spark, tmp_path):
     docs = spark.createDataFrame([(1, "hello world")], "doc_id long, text string")
     path = f"{FOLDER}/{token_store.VOCABULARY}"
