@@ -1,8 +1,8 @@
 """How far the sources of a corpus differ in their words, and by which words.
 
 Every partition folds its whole documents into stripes: for each term of a
-language, how many documents of each source hold it and how often.  A stripe
-table that grows too large is handed on and begun anew, so memory stays bounded.
+language, how many documents of each source hold it and how often.  A stripe table
+covers a bounded amount of text, then it is handed on and a new one begun.
 Stripes of one term are then merged by key.  The merged stripes give each
 source's smoothed term shares, and from these the divergences, all in whole
 numbers.
@@ -10,23 +10,23 @@ numbers.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmeter.llm.shared import stored
-from opsmeter.llm.words import bytes_of, pieces
+from opsmeter.llm.words import bytes_of
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Shares are counted in billionths.
 SHARE = 1_000_000_000
-# A task hands its stripes on when it holds so many terms (about 100 MB).
-HELD_TERMS = 200_000
+# A task folds so many bytes of text into one table of stripes, then hands it on.
+FOLDED_BYTES = 16 << 20
 # So many merged stripes are compared at once.
 BLOCK = 2000
 
@@ -35,50 +35,47 @@ _FOLD = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 3
 _STRIPES = "lang string, term string, counts array<struct<source:string,docs:long,uses:long>>"
 
 
-def term_counts(data: bytes) -> Counter:
-    """How often each term occurs in a text."""
-    counts: Counter = Counter()
-    for piece in pieces(data):
-        counts.update(piece.translate(_FOLD).split())
-    return counts
-
-
-def _as_rows(stripes: dict[str, dict[bytes, dict[str, list[int]]]]) -> Iterator[pa.RecordBatch]:
-    """One row per language and term."""
-    for lang, terms in stripes.items():
-        parts = [(source, *seen) for stripe in terms.values() for source, seen in stripe.items()]
-        sources, docs, uses = zip(*parts)
-        ends = np.cumsum([0, *map(len, terms.values())], dtype=np.int32)
-        entries = pa.StructArray.from_arrays(
-            [pa.array(sources, pa.string()), pa.array(docs, pa.int64()), pa.array(uses, pa.int64())],
-            names=["source", "docs", "uses"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.binary()).cast(pa.string()),
-             pa.ListArray.from_arrays(pa.array(ends), entries)], names=["lang", "term", "counts"])
+def stripes_of(langs: list[str], sources: list[str], texts: list[bytes]) -> pa.RecordBatch:
+    """One row per language and term: its documents and uses in each source."""
+    lang, source = pa.array(langs).dictionary_encode(), pa.array(sources).dictionary_encode()
+    folded = pa.array([text.translate(_FOLD) for text in texts], pa.binary()).cast(pa.string())
+    parts = pc.ascii_split_whitespace(folded)
+    term = parts.flatten().dictionary_encode()
+    terms, places = len(term.dictionary), len(source.dictionary)
+    text = np.repeat(np.arange(len(texts)), parts.value_lengths().to_numpy())
+    # A term counts once for each document that has it, and with all its uses there.
+    held, uses = np.unique(text * terms + term.indices.to_numpy(), return_counts=True)
+    text, of_term = np.divmod(held, max(terms, 1))
+    key = ((lang.indices.to_numpy()[text].astype(np.int64) * terms + of_term) * places
+           + source.indices.to_numpy()[text])
+    # Blanks at the ends of a text leave empty parts.
+    word = np.array(pc.not_equal(term.dictionary, ""), dtype=bool)[of_term]
+    key, group = np.unique(key[word], return_inverse=True)
+    stripe, of_source = np.divmod(key, max(places, 1))
+    starts = np.flatnonzero(np.diff(stripe, prepend=-1))
+    of_lang, of_term = np.divmod(stripe[starts], max(terms, 1))
+    counts = pa.StructArray.from_arrays(
+        [source.dictionary.take(pa.array(of_source)), pa.array(np.bincount(group, minlength=len(key))),
+         pa.array(np.bincount(group, uses[word], len(key)).astype(np.int64))],
+        names=["source", "docs", "uses"])
+    ends = pa.array(np.append(starts, len(key)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [lang.dictionary.take(pa.array(of_lang)), term.dictionary.take(pa.array(of_term)),
+         pa.ListArray.from_arrays(ends, counts)], names=["lang", "term", "counts"])
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of a partition's documents (columns: language, source, text bytes)."""
-    stripes: dict[str, dict[bytes, dict[str, list[int]]]] = {}
-    held = 0
+    waiting, held = [], 0
     for batch in batches:
-        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-            terms = stripes.setdefault(lang, {})
-            before = len(terms)
-            for term, uses in term_counts(text).items():
-                stripe = terms.get(term)
-                if stripe is None:
-                    terms[term] = {source: [1, uses]}
-                elif (seen := stripe.get(source)) is None:
-                    stripe[source] = [1, uses]
-                else:
-                    seen[0] += 1
-                    seen[1] += uses
-            held += len(terms) - before
-            if held > HELD_TERMS:
-                yield from _as_rows({key: value for key, value in stripes.items() if value})
-                stripes, held = {}, 0
-    yield from _as_rows({key: value for key, value in stripes.items() if value})
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            waiting.append(row)
+            held += len(row[2])
+            if held >= FOLDED_BYTES:
+                yield stripes_of(*zip(*waiting))
+                waiting, held = [], 0
+    if waiting:
+        yield stripes_of(*zip(*waiting))
 
 
 def merged_stripes(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -61,9 +61,9 @@ def corpus():
                               (504, "long " * 30_000 + "word", "en", "a", None, None, None)]
 
 
-@pytest.mark.parametrize("held", [source_divergence.HELD_TERMS, 3])
-def test_matches_plain_computation(spark, monkeypatch, held):
-    monkeypatch.setattr(source_divergence, "HELD_TERMS", held)
+@pytest.mark.parametrize("folded", [source_divergence.FOLDED_BYTES, 300])
+def test_matches_plain_computation(spark, monkeypatch, folded):
+    monkeypatch.setattr(source_divergence, "FOLDED_BYTES", folded)
     rows = corpus()
     got = divergences(spark.createDataFrame(rows, SCHEMA), top_terms=4)
     assert got.columns == ["lang", "source", "part", "item", "value", "rank"]
