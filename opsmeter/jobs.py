@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmeter.models.jobs import JOB_TASK_RUN_TIMELINE
-from opsmeter.plans import activity, billing_reports, checks, histories
+from opsmeter.plans import activity, billing_reports, checks, histories, relationships
 from opsmeter.plans import dimensions as dims
 from opsmeter.plans.model import enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
@@ -145,27 +145,32 @@ def grain_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_inflation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.join_inflation_report(_tables(spark, base_dir))
+    return relationships.join_inflation_report(_tables(spark, base_dir))
 
 
 def edge_match_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.edge_match_rates(_tables(spark, base_dir))
+    return relationships.edge_match_rates(_tables(spark, base_dir))
 
 
 def edge_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.edge_orphan_keys(_tables(spark, base_dir))
+    return relationships.edge_orphan_keys(_tables(spark, base_dir))
 
 
 def edge_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.edge_fanout(_tables(spark, base_dir))
+    return relationships.edge_fanout(_tables(spark, base_dir))
 
 
 def children_per_parent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.children_per_parent(_tables(spark, base_dir))
+    return relationships.children_per_parent(_tables(spark, base_dir))
 
 
 def relationship_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.relationship_report(_tables(spark, base_dir))
+    return relationships.relationship_report(_tables(spark, base_dir))
+
+
+def relationship_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every relationship of the task run, ingestion update and node facts, scored on the data."""
+    return relationships.relationship_catalog(_tables(spark, base_dir))
 
 
 def reconcile_chain_counts(spark: SparkSession, base_dir: str,

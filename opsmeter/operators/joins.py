@@ -4,9 +4,10 @@ The join is an equi-join on the key columns with the time range as a
 residual condition, so Spark plans a hash join and not a nested loop.  The
 caller states whether the dimension passed a size check: a bounded side is
 broadcast and the fact is not shuffled at all; otherwise both sides are
-shuffled on the key, NULL or out-of-scope keys are spread over many
+shuffled on the key, NULL or out-of-scope keys are spread over all
 partitions instead of piling into one, and adaptive execution splits any
-partition a hot key makes too large.
+partition a hot key makes too large.  A dimension that is already partitioned by
+its key is not shuffled again.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from opsmeter.operators.temporal import VALID_FROM, VALID_TO, in_force
 
-# Number of buckets NULL keys are spread over in a shuffle join.
-NULL_KEY_SPREAD = 256
+# Key types that a hash can stand in for where a fact row has no key.
+_SPREADABLE = ("string", "bigint", "int", "double")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
@@ -52,23 +53,25 @@ def lookup_join(fact: DataFrame, dim: DataFrame, *, name: str,
     right_cols.append(payload.alias(name))
 
     cond = [F.col(a) == F.col(b) for a, b in zip(fk, dk)]
+    left = fact.select(*left_cols)
     if not broadcast:
-        # Rows whose key is NULL can never match; give them a salt so they
-        # do not all hash to one reducer.  Matching rows keep salt 0.
-        salt, dsalt = f"__{name}_salt", f"__{name}_dsalt"
-        has_key = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
+        # Rows whose key is NULL can never match; a hash in the place of one key
+        # part keeps them from piling into one reducer.  The condition itself
+        # rules out that it matches by chance.
+        kinds = dict(left.dtypes)
+        spread = next((c for c in reversed(fk) if kinds[c] in _SPREADABLE), None)
+        has_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk])
         basis = list(spread_by) or [F.col(c) for c in base[:4]]
-        left_cols.append(F.when(has_key, F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SPREAD)).cast("int")).alias(salt))
-        # Derived from the key, not a literal, so the optimizer cannot fold
-        # it away: the salt then stays a hash key of the shuffle.
-        right_cols.append(F.when(F.col(dim_keys[0]).isNull(), F.lit(-1))
-                          .otherwise(F.lit(0)).alias(dsalt))
-        cond.append(F.col(salt) == F.col(dsalt))
+        if spread:
+            left = left.withColumns({
+                f"__{name}_keyed": has_key,
+                **{c: F.when(has_key, F.col(c)).otherwise(
+                    (F.xxhash64(*basis) if c == spread else F.xxhash64(F.lit(i))).cast(kinds[c]))
+                   for i, c in enumerate(fk) if kinds[c] in _SPREADABLE}})
+            cond.append(F.col(f"__{name}_keyed"))
     if at is not None:
         cond.append(in_force(F.col(f"__{name}_at"), F.col(f"__{name}_from"),
                              F.col(f"__{name}_to")))
-    left = fact.select(*left_cols)
     right = dim.select(*right_cols)
     joined = left.join(F.broadcast(right) if broadcast else right,
                        reduce(lambda a, b: a & b, cond), "left")

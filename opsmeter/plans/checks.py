@@ -1,33 +1,21 @@
-"""Integrity checks: grain, match rates, fan-out, children per parent, inflation.
-
-Each check is a Spark job that returns a small report.  The edge checks use
-the *literal* join condition of each edge (key equality, scope, and for a
-history ``change_time <= t < next change_time`` ordered by change time alone
-with repeats kept; for prices every row covering ``t``) so that they expose
-exactly what a naive join would do.  Each dimension is first cut into
-disjoint segments that list the dimension rows covering them, so a fact row
-meets at most one segment per edge: match counts, fan-out, children per
-parent and join inflation are all read off those lists in one fact pass per
-model, and no fan-out is ever materialised.
+"""Integrity checks of tables: grain, reconciled counts, overlapping intervals, array keys.
+
+Each check is a Spark job that returns a small report.  The checks of join
+edges are in ``opsmeter.plans.relationships``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmeter.functions.exprs import ratio
 from opsmeter.functions.time import as_utc_timestamp, closed_window
 from opsmeter.models.billing import BILLING_USAGE
-from opsmeter.models.jobs import JOB_RUN_TIMELINE
-from opsmeter.models.queries import QUERY_HISTORY, TABLE_LINEAGE
-from opsmeter.operators.joins import lookup_join
-from opsmeter.operators.temporal import VALID_FROM, VALID_TO, validity_windows
-from opsmeter.plans.model import Model, matched_flags, metric_query, reaggregate
+from opsmeter.plans.model import Model, metric_query, reaggregate
 from opsmeter.sources.tables import Tables
 
 
@@ -85,294 +73,6 @@ def grain_report(tables: Tables) -> DataFrame:
         for name, keys in GRAINS])
 
 
-# ---------------------------------------------------------------------------
-# Edges and their literal conditions
-# ---------------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class CheckedEdge:
-    """One join edge as the checks see it.
-
-    ``kind`` is ``snapshot`` (equality only), ``interval`` (stored bounds)
-    or ``history`` (start times only; windows from the next start).
-    """
-
-    model: Model
-    edge: str
-    fact_keys: tuple[str, ...]
-    table: str
-    dim_keys: tuple[str, ...]
-    kind: str
-    at: str | None = None
-    scope: str | None = None
-
-    @property
-    def label(self) -> str:
-        return f"{self.model.name}.{self.edge}"
-
-
-# How each shared dimension is matched literally: by key only, by stored
-# interval bounds, or as a history whose windows run to the next start.
-_LITERAL_KIND = {"workspaces": "snapshot", "statements": "snapshot", "node_types": "snapshot",
-                 "runs": "snapshot", "experiments": "snapshot", "price_segments": "interval"}
-
-
-def checked_edges(model: Model) -> tuple[CheckedEdge, ...]:
-    """The model's edges as the checks see them: same keys, scope and time,
-    matched against the raw source table under the literal condition."""
-    return tuple(
-        CheckedEdge(model, e.name, e.fact_keys, e.size_table, e.dim_keys,
-                    _LITERAL_KIND.get(e.dimension, "history"), at=e.at, scope=e.scope)
-        for e in model.edges if not e.requires and e.size_table in _CHECKED_TABLES)
-
-
-# Source tables the checks can read; edges to absent tables are left out.
-_CHECKED_TABLES = {"workspaces", "list_prices", "clusters", "warehouses", "instance_pools",
-                   "jobs", "served_entities", "query_history"}
-
-
-def _edges() -> tuple[CheckedEdge, ...]:
-    return tuple(e for m in CHECKED_MODELS for e in checked_edges(m))
-
-
-CHECKED_MODELS: tuple[Model, ...] = (BILLING_USAGE, JOB_RUN_TIMELINE, QUERY_HISTORY,
-                                     TABLE_LINEAGE)
-CHECKED_EDGES: tuple[CheckedEdge, ...] = _edges()
-
-
-def literal_rows(tables: Tables, e: CheckedEdge) -> DataFrame:
-    """Dimension rows of an edge with ``valid_from``/``valid_to`` where timed."""
-    dim = tables[e.table]
-    if e.kind == "interval":
-        return (dim.withColumn(VALID_FROM, F.col("price_start_time"))
-                .withColumn(VALID_TO, F.col("price_end_time")))
-    if e.kind == "history":
-        return validity_windows(dim, list(e.dim_keys), tiebreak=None, drop_copies=False)
-    return dim
-
-
-def _keyed(e: CheckedEdge) -> Column:
-    cond = reduce(lambda a, b: a & b, [F.expr(k).isNotNull() for k in e.fact_keys])
-    return cond & F.expr(e.scope) if e.scope else cond
-
-
-def parent_segments(tables: Tables, e: CheckedEdge) -> DataFrame:
-    """The edge's dimension rows as disjoint segments listing the rows covering them.
-
-    Each dimension row gets an id.  A snapshot edge lists, per key, the rows
-    with that key; a timed edge cuts each key's intervals at every boundary
-    and lists, per segment, the rows whose literal interval covers it.  A
-    fact row then meets at most one segment, whose list names every
-    dimension row it matches, so counting matches never performs the
-    fan-out.  Lists are as long as the overlaps in the dimension, never as
-    long as the fact.
-    """
-    keys = list(e.dim_keys)
-    rows = literal_rows(tables, e).withColumn("__pid", F.monotonically_increasing_id())
-    if e.kind == "snapshot":
-        return rows.groupBy(*keys).agg(F.collect_list("__pid").alias("parents"))
-    iv = rows.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col(VALID_FROM)))
-    bounds = (iv.select(*keys, F.col(VALID_FROM).alias("__b"))
-              .unionByName(iv.where(F.col(VALID_TO).isNotNull())
-                           .select(*keys, F.col(VALID_TO).alias("__b"))))
-    w = Window.partitionBy(*keys).orderBy("__b")
-    segs = (bounds.withColumn("__e", F.lead("__b").over(w))
-            .where(F.col("__e").isNull() | (F.col("__e") > F.col("__b"))))
-    r = iv.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                  F.col(VALID_FROM).alias("__rf"), F.col(VALID_TO).alias("__rt"), "__pid")
-    cond = reduce(lambda a, b: a & b,
-                  [segs[k] == r[f"__r_{k}"] for k in keys]
-                  + [r["__rf"] <= segs["__b"],
-                     r["__rt"].isNull() | (r["__rt"] > segs["__b"])])
-    covering = segs.join(F.broadcast(r) if tables.fits_broadcast(e.table) else r, cond)
-    return (covering.groupBy(*keys, "__b", "__e")
-            .agg(F.collect_list("__pid").alias("parents"))
-            .select(*keys, F.col("__b").alias(VALID_FROM), F.col("__e").alias(VALID_TO),
-                    "parents"))
-
-
-def literal_parents(tables: Tables, model: Model) -> DataFrame:
-    """The fact with one array per edge, ``<edge>_parents``: the dimension
-    rows each fact row meets under the edge's literal condition (empty when
-    none).  Every lookup matches at most one segment, so no row is added.
-    """
-    fact = tables[model.fact]
-    base = fact.columns
-    df = fact
-    edges = [e for e in CHECKED_EDGES if e.model is model]
-    for e in edges:
-        at = F.expr(e.at) if e.at else None
-        df = lookup_join(
-            df, parent_segments(tables, e), name=f"{e.edge}_segment",
-            fact_keys=[F.expr(k) for k in e.fact_keys], dim_keys=e.dim_keys,
-            payload=F.col("parents"), at=at,
-            scope=F.expr(e.scope) if e.scope else None,
-            broadcast=tables.fits_broadcast(e.table),
-            spread_by=[at] if at is not None else [F.col(c) for c in base[:3]])
-    none = F.array().cast("array<bigint>")
-    return df.select(*base, *[F.coalesce(F.col(f"{e.edge}_segment"), none)
-                              .alias(f"{e.edge}_parents") for e in edges])
-
-
-def _records(label: str, parents: Column) -> Column:
-    """One record with the row's match count, then one record per parent."""
-    row = F.struct(F.lit(label).alias("edge"), F.lit(None).cast("bigint").alias("pid"),
-                   F.size(parents).alias("n"))
-    return F.concat(F.array(row), F.transform(parents, lambda p: F.struct(
-        F.lit(label).alias("edge"), p.alias("pid"), F.lit(None).cast("int").alias("n"))))
-
-
-def edge_profile(tables: Tables) -> DataFrame:
-    """Per edge: fact rows, rows matched, most matches of one row, rows with
-    several, dimension rows used and the most fact rows on one of them.
-
-    One fact pass per model.  Each row emits, per edge, a record with its
-    match count and a record per matched dimension row; one aggregation by
-    (edge, dimension row) with map-side combining, then one by edge, gives
-    every figure.  The per-edge group of match-count records is combined
-    partially in each task, so it never gathers in one place.
-    """
-    out = []
-    for m in CHECKED_MODELS:
-        edges = [e for e in CHECKED_EDGES if e.model is m]
-        parents = literal_parents(tables, m)
-        recs = F.flatten(F.array(*[_records(e.label, F.col(f"{e.edge}_parents"))
-                                   for e in edges]))
-        x = parents.select(F.explode(recs).alias("x")).select("x.*")
-        level1 = x.groupBy("edge", "pid").agg(
-            F.count(F.lit(1)).alias("c"), F.count_if(F.col("n") >= 1).alias("matched"),
-            F.max("n").alias("max_n"), F.count_if(F.col("n") > 1).alias("multi"))
-        is_row = F.col("pid").isNull()
-        level2 = level1.groupBy("edge").agg(
-            F.sum(F.when(is_row, F.col("c"))).alias("fact_rows"),
-            F.sum(F.when(is_row, F.col("matched"))).alias("matched_rows"),
-            F.max(F.when(is_row, F.col("max_n"))).alias("max_matches"),
-            F.sum(F.when(is_row, F.col("multi"))).alias("rows_multi"),
-            F.count_if(~is_row).alias("parents_used"),
-            F.max(F.when(~is_row, F.col("c"))).alias("max_children"))
-        # Every edge gets a row, also over an empty fact.
-        zeros = tables.spark.range(1).select(
-            F.explode(F.array(*[F.lit(e.label) for e in edges])).alias("edge"),
-            *[F.lit(0).cast("bigint").alias(c) for c in
-              ("fact_rows", "matched_rows", "max_matches", "rows_multi", "parents_used",
-               "max_children")])
-        cols = ["fact_rows", "matched_rows", "max_matches", "rows_multi", "parents_used",
-                "max_children"]
-        out.append(level2.select("edge", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-                                           .alias(c) for c in cols])
-                   .unionByName(zeros).groupBy("edge")
-                   .agg(*[F.max(c).alias(c) for c in cols]))
-    return _union(out)
-
-
-def edge_fanout(tables: Tables) -> DataFrame:
-    """Most dimension rows matched by one fact row, and rows matching several."""
-    return edge_profile(tables).select("edge", "max_matches", "rows_multi")
-
-
-def children_per_parent(tables: Tables) -> DataFrame:
-    """Per edge: dimension rows used, and the most fact rows on one of them."""
-    return edge_profile(tables).select("edge", "parents_used", "max_children")
-
-
-def relationship_report(tables: Tables) -> DataFrame:
-    """Cardinality, match rate and status of every edge, scored on the data."""
-    p = edge_profile(tables)
-    mm, mc = F.col("max_matches"), F.col("max_children")
-    card = (F.when((mm <= 1) & (mc <= 1), "1:1")
-            .when((mm <= 1) & (mc > 1), "N:1")
-            .when((mc <= 1) & (mm > 1), "1:N").otherwise("M:N"))
-    status = (F.when(F.col("matched_rows") == 0, "invalid")
-              .when(mm <= 1, "validated").otherwise("many-to-many"))
-    return p.select("edge", card.alias("cardinality"), "matched_rows",
-                    ratio(F.col("matched_rows"), F.col("fact_rows")).alias("match_rate"),
-                    "max_matches", "max_children", status.alias("status"))
-
-
-def join_inflation_report(tables: Tables) -> DataFrame:
-    """Fact rows against rows after every literal left join, per model.
-
-    A left join keeps each fact row once per match, or once when nothing
-    matches, and the edges' conditions read only fact columns; so the joined
-    count is the sum over fact rows of the product of ``max(matches, 1)``.
-    It is computed from the per-row match counts without materialising the
-    joined rows, however large the fan-out.
-    """
-    out = []
-    for m in CHECKED_MODELS:
-        edges = [e for e in CHECKED_EDGES if e.model is m]
-        parents = literal_parents(tables, m)
-        product = reduce(lambda a, b: a * b,
-                         [F.greatest(F.size(f"{e.edge}_parents"), F.lit(1))
-                          .cast("decimal(38,0)") for e in edges])
-        s = parents.agg(F.count(F.lit(1)).alias("fact_rows"),
-                        F.sum(product).alias("joined_rows"))
-        out.append(s.select(
-            F.lit(m.name).alias("model"), F.col("fact_rows").cast("bigint"),
-            F.coalesce(F.col("joined_rows"), F.lit(0)).cast("bigint").alias("joined_rows")))
-    return _union(out).withColumn("extra_rows", F.col("joined_rows") - F.col("fact_rows"))
-
-
-def edge_match_rates(tables: Tables) -> DataFrame:
-    """Matched and orphan rates per edge, as the enriched rows find them.
-
-    ``keyed_rows`` counts rows in the edge's scope whose keys are all set;
-    ``matched_rows`` rows for which the enrichment found a dimension row.
-    One pass per model computes every edge at once.
-    """
-    out = []
-    for m in CHECKED_MODELS:
-        edges = [e for e in CHECKED_EDGES if e.model is m]
-        flagged = matched_flags(tables, m, edges=[e.edge for e in edges])
-        aggs = [F.count(F.lit(1)).alias("fact_rows")]
-        for e in edges:
-            aggs += [F.count_if(_keyed(e)).alias(f"{e.edge}__keyed"),
-                     F.count_if(F.col(f"{e.edge}_matched")).alias(f"{e.edge}__matched")]
-        s = flagged.agg(*aggs)
-        stack = ", ".join(f"'{e.label}', `{e.edge}__keyed`, `{e.edge}__matched`"
-                          for e in edges)
-        out.append(s.selectExpr(
-            "fact_rows", f"stack({len(edges)}, {stack}) AS (edge, keyed_rows, matched_rows)"))
-    u = _union(out)
-    return u.select(
-        "edge", F.col("fact_rows").cast("bigint"), F.col("keyed_rows").cast("bigint"),
-        F.col("matched_rows").cast("bigint"),
-        (F.col("keyed_rows") - F.col("matched_rows")).cast("bigint").alias("orphan_rows"),
-        ratio(F.col("matched_rows"), F.col("fact_rows")).alias("match_rate"),
-        ratio(F.col("matched_rows"), F.col("keyed_rows")).alias("keyed_match_rate"))
-
-
-_FACT_TIME = {"billing_usage": "usage_start_time", "job_run_timeline": "period_start_time",
-              "query_history": "start_time", "table_lineage": "event_time"}
-
-
-def edge_orphan_keys(tables: Tables) -> DataFrame:
-    """Key values that carry a key, are in scope, and find no dimension row.
-
-    One row per edge and orphan key (key parts joined with ``|``), with the
-    rows carrying it and the first and last event time among them, so each
-    missing dimension entry can be chased.  Matching follows the enrichment.
-    """
-    out = []
-    for m in CHECKED_MODELS:
-        edges = [e for e in CHECKED_EDGES if e.model is m]
-        flagged = matched_flags(tables, m, edges=[e.edge for e in edges])
-        # One pass per model: each row lists the edges it is an orphan of.
-        misses = F.array(*[
-            F.when(_keyed(e) & ~F.col(f"{e.edge}_matched"),
-                   F.struct(F.lit(e.label).alias("edge"),
-                            F.concat_ws("|", *[F.expr(k).cast("string")
-                                               for k in e.fact_keys]).alias("key")))
-            for e in edges])
-        rows = flagged.select(F.col(_FACT_TIME[m.name]).alias("t"),
-                              F.explode(F.filter(misses, lambda x: x.isNotNull()))
-                              .alias("o"))
-        out.append(rows.groupBy(F.col("o.edge").alias("edge"), F.col("o.key").alias("key"))
-                   .agg(F.count(F.lit(1)).alias("orphan_rows"),
-                        F.min("t").alias("first_seen"), F.max("t").alias("last_seen")))
-    return _union(out)
-
-
 # ---------------------------------------------------------------------------
 # Reconciliation, price overlaps, array keys
 # ---------------------------------------------------------------------------

@@ -119,6 +119,7 @@ def attach_edges(tables: Tables, model: Model, fact: DataFrame,
     df = fact
     chosen = _closure(model, edges)
     tables.check_sizes([t for e in chosen for t in (e.size_table, *SOURCES[e.dimension])])
+    small = tables.broadcast_together([e.size_table for e in chosen])
     for edge in chosen:
         dim = BUILDERS[edge.dimension](tables)
         payload = F.struct(*[F.col(a) for a in edge.attributes])
@@ -129,7 +130,7 @@ def attach_edges(tables: Tables, model: Model, fact: DataFrame,
             fact_keys=[F.expr(k) for k in edge.fact_keys], dim_keys=edge.dim_keys,
             payload=payload, at=at,
             scope=F.expr(edge.scope) if edge.scope else None,
-            broadcast=tables.fits_broadcast(edge.size_table),
+            broadcast=edge.size_table in small,
             spread_by=spread)
     return df
 

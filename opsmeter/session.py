@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every opsmeter job expects: UTC calendar days, adaptive execution
 # with skew splitting for shuffle joins, and no web UI.
@@ -54,3 +54,10 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = sc.getCheckpointDir() or base
     path = "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
     return path
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep it in the shared checkpoint directory."""
+    if not frame.sparkSession.sparkContext.getCheckpointDir():
+        shared_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)

@@ -57,6 +57,10 @@ DDL: dict[str, str] = {
         "served_entity_name string, entity_type string, entity_name string, "
         "entity_version string, endpoint_config_version bigint, task string, "
         "change_time timestamp, endpoint_delete_time timestamp, version_seq bigint"),
+    "job_tasks": (
+        "account_id string, workspace_id string, job_id string, task_key string, "
+        "depends_on_keys array<string>, change_time timestamp, delete_time timestamp, "
+        "timeout_seconds bigint, version_seq bigint"),
     # Facts ------------------------------------------------------------------
     "billing_usage": (
         "record_id string, account_id string, workspace_id string, sku_name string, "
@@ -80,6 +84,23 @@ DDL: dict[str, str] = {
         f"job_parameters {_TAGS}, setup_duration_seconds bigint, "
         "queue_duration_seconds bigint, run_duration_seconds bigint, "
         "cleanup_duration_seconds bigint, execution_duration_seconds bigint"),
+    "job_task_run_timeline": (
+        "account_id string, workspace_id string, job_id string, run_id string, "
+        "job_run_id string, parent_run_id string, task_key string, "
+        "period_start_time timestamp, period_end_time timestamp, compute_ids array<string>, "
+        "result_state string, termination_code string, termination_type string, "
+        "setup_duration_seconds bigint, execution_duration_seconds bigint, "
+        "cleanup_duration_seconds bigint"),
+    "pipeline_update_timeline": (
+        "account_id string, workspace_id string, pipeline_id string, update_id string, "
+        "update_type string, request_id string, trigger_type string, result_state string, "
+        "run_as_user_name string, period_start_time timestamp, period_end_time timestamp"),
+    "node_timeline": (
+        "account_id string, workspace_id string, cluster_id string, instance_id string, "
+        "start_time timestamp, end_time timestamp, driver boolean, node_type string, "
+        "cpu_user_percent double, cpu_system_percent double, cpu_wait_percent double, "
+        "mem_used_percent double, mem_swap_percent double, network_sent_bytes bigint, "
+        "network_received_bytes bigint"),
     "query_history": (
         "statement_id string, account_id string, workspace_id string, "
         "executed_by string, session_id string, execution_status string, "

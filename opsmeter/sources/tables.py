@@ -24,6 +24,10 @@ BROADCAST_MAX_ROWS_CONF = "opsmeter.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES_CONF = "opsmeter.broadcast.maxBytes"
 DEFAULT_BROADCAST_MAX_BYTES = 64 << 20
+# All broadcasts of one query together may take so many times the bytes of one.
+BROADCASTS = 4
+# Rows in memory take at most about so many times the bytes of their compressed files.
+EXPANSION = 50
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -97,22 +101,47 @@ class Tables(Mapping[str, DataFrame]):
         self.check_sizes([name])
         return self._sizes[name] <= self._bounds()
 
+    def broadcast_together(self, names: Iterable[str]) -> set[str]:
+        """The tables among ``names`` that one query may broadcast at once, smallest first.
+
+        Each stays within the bounds of a single table, and all of them together
+        within ``BROADCASTS`` times the bytes allowed for one.  A table named
+        twice is held twice.
+        """
+        names = list(names)
+        self.check_sizes(names)
+        left, chosen = BROADCASTS * self._bounds().bytes, set()
+        for name in sorted(set(names), key=lambda n: self._sizes[n].bytes or 0):
+            if self.fits_broadcast(name) and names.count(name) * self._sizes[name].bytes <= left:
+                left -= names.count(name) * self._sizes[name].bytes
+                chosen.add(name)
+        return chosen
+
     def _bounds(self) -> Size:
         return Size(self._limit(BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS),
                     self._limit(BROADCAST_MAX_BYTES_CONF, DEFAULT_BROADCAST_MAX_BYTES))
 
     def check_sizes(self, names: Iterable[str]) -> None:
-        """Measure every named table not measured yet, in at most two jobs.
+        """Find the size of every named table not known yet, in at most two jobs.
 
-        The first counts rows, which needs no column and sends one number per
-        task.  The second adds up the bytes of the tables whose row count is
-        within bounds, so a large table is never read for its size.  Answers
-        belong to this mapping's DataFrames.
+        A table read from files far smaller than the bounds needs no job, nor does
+        one whose files alone exceed them.  Of the others the first job counts
+        rows, which needs no column and sends one number per task; the second
+        adds up the bytes of the tables with few rows.  Answers belong to this
+        mapping's DataFrames.
         """
-        todo = [n for n in dict.fromkeys(names) if n not in self._sizes]
+        todo = []
+        most = self._bounds()
+        for name in dict.fromkeys(names):
+            if name not in self._sizes:
+                held = _file_bytes(self[name])
+                if held is None or min(most.rows, most.bytes // EXPANSION) < held <= most.bytes:
+                    todo.append(name)
+                else:
+                    # A row takes a byte at least, even compressed.
+                    self._sizes[name] = Size(held, held * EXPANSION if held <= most.bytes else None)
         rows = self._totals(todo, lambda frame: F.count(F.lit(1)))
-        most = self._bounds().rows
-        few = [n for n in todo if rows[n] <= most]
+        few = [n for n in todo if rows[n] <= most.rows]
         held = self._totals(few, lambda frame: F.coalesce(F.sum(_row_bytes(frame)), F.lit(0)))
         for name in todo:
             self._sizes[name] = Size(rows[name], held.get(name))
@@ -142,3 +171,11 @@ def _row_bytes(frame: DataFrame) -> Column:
     return reduce(lambda a, b: a + b, [
         F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 8
         if kind.startswith(plain) else F.lit(8) for name, kind in frame.dtypes], F.lit(0))
+
+
+def _file_bytes(frame: DataFrame) -> int | None:
+    """Bytes of the files behind ``frame``; None if it is more than a plain read of files."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    if plan.getClass().getSimpleName() != "LogicalRelation":
+        return None
+    return int(plan.stats().sizeInBytes())
