@@ -13,8 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmeter.models.compute import NODE_TIMELINE
 from opsmeter.models.jobs import JOB_TASK_RUN_TIMELINE
-from opsmeter.plans import activity, billing_reports, checks, histories, relationships
+from opsmeter.plans import (activity, billing_reports, checks, cost_attribution, histories,
+                            relationships, table_graph, task_runs)
 from opsmeter.plans import dimensions as dims
 from opsmeter.plans.model import enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
@@ -221,7 +223,26 @@ def publish_metric_models(spark: SparkSession, base_dir: str, target: str | None
 
     out = target or shared_dir(spark, "published")
     results = publish.publish_models(_tables(spark, base_dir), out, models)
-    return publish.report(spark, results)
+    return publish.report(spark, results).drop("named_rows")
+
+
+def publish_rollup(spark: SparkSession, base_dir: str, target: str | None = None,
+                   model: str = "billing_usage",
+                   dimensions: tuple[str, ...] = ("usage_month", "workspace_name"),
+                   measures: tuple[str, ...] = ("usage_records", "list_cost_usd",
+                                                "distinct_skus"),
+                   where: str | None = "worker_core_count >= 32") -> DataFrame:
+    """Publish chosen measures by chosen dimensions as a small table, and return it.
+
+    The default keeps usage on clusters whose workers have 32 cores or more.
+    Without ``target`` the table goes to a fresh folder under the session's
+    shared checkpoint directory.
+    """
+    from opsmeter.plans import publish
+    from opsmeter.session import shared_dir
+
+    return publish.publish_rollup(_tables(spark, base_dir), model, dimensions, measures,
+                                  target or shared_dir(spark, "rollup"), where)
 
 
 def daily_cost_upsert(spark: SparkSession, base_dir: str,
@@ -246,6 +267,23 @@ def usage_enrichment_stream(spark: SparkSession, base_dir: str,
                              output or f"{work}/output", checkpoint or f"{work}/checkpoint")
 
 
+# -- nodes -----------------------------------------------------------------------
+
+def node_timeline_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every node-minute with its cluster's version in force and its own hardware."""
+    return enriched_rows(_tables(spark, base_dir), NODE_TIMELINE)
+
+
+def node_timeline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Node-minutes, use of CPU, memory and network, and cores by day, cluster and worker pool."""
+    return metric_query(
+        _tables(spark, base_dir), NODE_TIMELINE,
+        ["start_date", "cluster_name", "worker_pool_name"],
+        ["node_minutes", "distinct_instances", "distinct_clusters", "avg_cpu_user_pct",
+         "avg_cpu_system_pct", "avg_mem_used_pct", "total_network_sent_bytes",
+         "total_network_received_bytes", "total_vcpu_cores", "total_memory_mb"])
+
+
 # -- task runs -----------------------------------------------------------------
 
 def job_task_run_timeline_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,3 +298,41 @@ def job_task_run_timeline_metrics(spark: SparkSession, base_dir: str) -> DataFra
         ["period_date", "job_name", "task_key", "task_timeout_seconds"],
         ["task_run_periods", "distinct_task_runs", "distinct_jobs", "success_task_runs",
          "failed_task_runs", "avg_execution_duration_s", "total_execution_duration_s"])
+
+
+def task_run_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_runs.task_run_clusters(_tables(spark, base_dir))
+
+
+def job_run_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_runs.job_run_critical_path(_tables(spark, base_dir))
+
+
+# -- tables and what depends on them ---------------------------------------------------
+
+def downstream_tables(spark: SparkSession, base_dir: str,
+                      start_table: str | None = None) -> DataFrame:
+    """Tables that depend on ``start_table``; by default on the one that feeds most tables."""
+    return table_graph.downstream_tables(_tables(spark, base_dir), start_table)
+
+
+def table_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_graph.table_usage_profile(_tables(spark, base_dir))
+
+
+# -- cost by who or what caused it -------------------------------------------------------
+
+def warehouse_cost_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cost_attribution.warehouse_cost_by_user(_tables(spark, base_dir))
+
+
+def unusual_cost_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cost_attribution.unusual_cost_days(_tables(spark, base_dir))
+
+
+def cost_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cost_attribution.cost_by_outcome(_tables(spark, base_dir))
+
+
+def cluster_utilisation_and_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cost_attribution.cluster_utilisation_and_cost(_tables(spark, base_dir))

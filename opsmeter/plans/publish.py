@@ -1,10 +1,11 @@
-"""Publish each model's enriched rows as a table named ``<model>_metrics``.
+"""Publish models as tables: their enriched rows, or a rollup of them.
 
-Each selected model is written in turn and replaces earlier output, so a
-rerun writes the same tables.  A failing model is reported and the others
-still run; an unknown model name fails the whole run before anything is
-written.  Column comments and display formats travel in the Parquet schema
-as column metadata.
+Each selected model is written in turn as ``<model>_metrics`` and replaces
+earlier output, so a rerun writes the same tables.  A failing model is reported
+and the others still run; an unknown model name fails the whole run before
+anything is written.  Column comments and display formats travel in the Parquet
+schema as column metadata.  ``publish_rollup`` writes chosen measures by chosen
+dimensions in the same way.
 
 Command line::
 
@@ -16,26 +17,26 @@ exits with status 1 when any model failed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from opsmeter.plans import activity, billing_reports
+from opsmeter.models import MODELS
+from opsmeter.models import model as find_model
+from opsmeter.plans.model import enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
 
-PUBLISHED: dict[str, Callable[[Tables], DataFrame]] = {
-    "billing_usage": billing_reports.billing_usage_enriched,
-    "job_run_timeline": activity.job_run_timeline_enriched,
-    "query_history": activity.query_history_enriched,
-    "table_lineage": activity.table_lineage_enriched,
-}
+# Published when no model is named; any other model can be named.
+DEFAULT_MODELS = ("billing_usage", "job_run_timeline", "query_history", "table_lineage")
 
 REPORT_SCHEMA = StructType([
     StructField("model", StringType()), StructField("table_name", StringType()),
     StructField("status", StringType()), StructField("rows_written", LongType()),
+    StructField("named_rows", LongType()),
 ])
 
 
@@ -49,18 +50,20 @@ class Published:
     table_name: str
     status: str
     rows_written: int | None
+    # Written rows with a workspace name; None for a model without workspaces.
+    named_rows: int | None = None
     error: str | None = None
 
 
 def select_models(only: Sequence[str] | None) -> list[str]:
     """Base names to publish; accepts ``billing_usage`` or ``billing_usage_metrics``."""
     if not only:
-        return list(PUBLISHED)
+        return list(DEFAULT_MODELS)
     chosen = []
     for name in only:
         base = name[: -len("_metrics")] if name.endswith("_metrics") else name
-        if base not in PUBLISHED:
-            raise ValueError(f"unknown model {name!r}; known: {', '.join(PUBLISHED)}")
+        if base not in MODELS:
+            raise ValueError(f"unknown model {name!r}; known: {', '.join(MODELS)}")
         if base not in chosen:
             chosen.append(base)
     return chosen
@@ -91,6 +94,21 @@ def _replaceable(spark: SparkSession, path: str, fmt: str) -> bool:
     return bool(schema.fields) and all("display_name" in f.metadata for f in schema.fields)
 
 
+def write_table(frame: DataFrame, path: str, fmt: str = "parquet") -> dict[str, int | None]:
+    """Write ``frame`` over an earlier table of this module, and count its rows on the way.
+
+    A folder that this module did not write is never touched.
+    """
+    if not _replaceable(frame.sparkSession, path, fmt):
+        raise FileExistsError(f"{path} holds data this job did not publish")
+    seen = Observation()
+    named = (F.count("workspace_name") if "workspace_name" in frame.columns
+             else F.max(F.lit(None).cast("long")))
+    counted = frame.observe(seen, F.count(F.lit(1)).alias("rows"), named.alias("named"))
+    counted.write.mode("overwrite").format(fmt).save(path)
+    return seen.get
+
+
 def publish_models(tables: Tables, target: str, only: Sequence[str] | None = None,
                    fmt: str = "parquet") -> list[Published]:
     """Write each selected model's enriched rows under ``target``.
@@ -98,26 +116,35 @@ def publish_models(tables: Tables, target: str, only: Sequence[str] | None = Non
     A model's earlier output is replaced; a folder of the same name that this
     module did not write is never touched, and that model is reported failed.
     """
-    models = select_models(only)
     out = []
-    for base in models:
+    for base in select_models(only):
         table_name = f"{base}_metrics"
-        path = f"{target.rstrip('/')}/{table_name}"
         try:
-            if not _replaceable(tables.spark, path, fmt):
-                raise FileExistsError(f"{path} holds data this job did not publish")
-            PUBLISHED[base](tables).write.mode("overwrite").format(fmt).save(path)
-            rows = tables.spark.read.format(fmt).load(path).count()
-            out.append(Published(base, table_name, "OK", rows))
+            counts = write_table(enriched_rows(tables, find_model(base)),
+                                 f"{target.rstrip('/')}/{table_name}", fmt)
+            out.append(Published(base, table_name, "OK", counts["rows"], counts["named"]))
         except Exception as exc:  # one failed model must not stop the rest
-            out.append(Published(base, table_name, "FAILED", None, repr(exc)))
+            out.append(Published(base, table_name, "FAILED", None, error=repr(exc)))
     return out
 
 
+def publish_rollup(tables: Tables, model: str, dimensions: Sequence[str], measures: Sequence[str],
+                   target: str, where: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``measures`` of a model by ``dimensions`` as the table ``target``, and return it.
+
+    ``where`` may name any dimension of the model, shown or not.  A rerun leaves
+    the same table; its columns keep their comments and display formats.
+    """
+    rollup = metric_query(tables, find_model(model), dimensions, measures, where=where)
+    write_table(rollup, target, fmt)
+    return tables.spark.read.format(fmt).load(target)
+
+
 def report(spark: SparkSession, results: Sequence[Published]) -> DataFrame:
     """One status row per published model."""
     return spark.createDataFrame(
-        [(r.model, r.table_name, r.status, r.rows_written) for r in results], REPORT_SCHEMA)
+        [(r.model, r.table_name, r.status, r.rows_written, r.named_rows) for r in results],
+        REPORT_SCHEMA)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
