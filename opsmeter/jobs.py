@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmeter.models.compute import NODE_TIMELINE
 from opsmeter.models.jobs import JOB_TASK_RUN_TIMELINE
 from opsmeter.plans import (activity, billing_reports, checks, cost_attribution, histories,
-                            relationships, table_graph, task_runs)
+                            occupancy, outages, relationships, table_graph, task_runs)
 from opsmeter.plans import dimensions as dims
 from opsmeter.plans.model import enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
@@ -336,3 +336,25 @@ def cost_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_utilisation_and_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return cost_attribution.cluster_utilisation_and_cost(_tables(spark, base_dir))
+
+
+def table_refresh_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cost_attribution.table_refresh_cost(_tables(spark, base_dir))
+
+
+def team_chargeback(spark: SparkSession, base_dir: str, tag: str = "team") -> DataFrame:
+    return cost_attribution.team_chargeback(_tables(spark, base_dir), tag)
+
+
+# -- time in use, and time broken ---------------------------------------------------------
+
+def warehouse_idle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return occupancy.warehouse_idle_time(_tables(spark, base_dir))
+
+
+def pool_instance_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    return occupancy.pool_instance_use(_tables(spark, base_dir))
+
+
+def job_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outages.job_outages(_tables(spark, base_dir))

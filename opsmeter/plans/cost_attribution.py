@@ -1,4 +1,4 @@
-"""Who and what list cost goes back to: users of warehouses, outcomes, idle clusters, odd days."""
+"""Who and what list cost goes back to: users, tables, teams, requesters, outcomes, idle clusters."""
 
 from __future__ import annotations
 
@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmeter.functions.exprs import ratio
+from opsmeter.functions.time import utc_date
 from opsmeter.models.billing import BILLING_USAGE, CLUSTER_PRODUCTS, LIST_COST
 from opsmeter.operators.joins import lookup_join
+from opsmeter.operators.spans import HOUR, hours
 from opsmeter.operators.temporal import latest_versions
-from opsmeter.plans.dimensions import node_types
+from opsmeter.plans.dimensions import node_types, served_entity_versions
 from opsmeter.plans.model import attach_edges
 from opsmeter.sources.tables import Tables
 
-HOUR = 3_600_000_000
-
 
 def priced_usage(tables: Tables, where: str | Column | None = None) -> DataFrame:
     """Usage rows with ``list_cost_usd``; NULL where no price is in force."""
@@ -26,11 +26,6 @@ def priced_usage(tables: Tables, where: str | Column | None = None) -> DataFrame
 
 # -- warehouses by user ------------------------------------------------------------
 
-def _hours(start: Column, end: Column) -> Column:
-    """The hours since the epoch that ``[start, end)`` touches."""
-    return F.sequence(F.floor(start / HOUR), F.floor((end - 1) / HOUR))
-
-
 def shared_cost(usage: DataFrame, work: DataFrame, keys: list[str]) -> DataFrame:
     """Split the cost of each usage interval among the work that overlaps it.
 
@@ -43,10 +38,10 @@ def shared_cost(usage: DataFrame, work: DataFrame, keys: list[str]) -> DataFrame
     and a pair that shares several hours meets in the first of them only.
     """
     u = usage.select(*keys, F.col("begin").alias("u_begin"), F.col("end").alias("u_end"), "cost",
-                     F.explode(_hours(F.col("begin"), F.col("end"))).alias("hour"))
+                     F.explode(hours(F.col("begin"), F.col("end"))).alias("hour"))
     w = (work.where("end > begin")
          .select(*keys, "work_id", F.col("begin").alias("w_begin"), F.col("end").alias("w_end"),
-                 F.explode(_hours(F.col("begin"), F.col("end"))).alias("hour")))
+                 F.explode(hours(F.col("begin"), F.col("end"))).alias("hour")))
     overlap = F.least("u_end", "w_end") - F.greatest("u_begin", "w_begin")
     first = F.floor(F.greatest("u_begin", "w_begin") / HOUR)
     pairs = (u.join(w, [*keys, "hour"]).where((overlap > 0) & (F.col("hour") == first))
@@ -61,30 +56,115 @@ def shared_cost(usage: DataFrame, work: DataFrame, keys: list[str]) -> DataFrame
     return split.unionByName(idle)
 
 
-def warehouse_cost_by_user(tables: Tables) -> DataFrame:
-    """List cost of each SQL warehouse split among the users whose statements it ran.
+def statement_costs(tables: Tables) -> DataFrame:
+    """What each statement on a SQL warehouse cost: its shares of all usage rows it ran in.
 
-    A usage row's cost is shared by the statements that ran during it, in
-    proportion to their time in it; without any it goes to a NULL user, as do
-    statements without one.  Over all rows it adds up to the cost of the usage.
+    Columns: ``workspace_id``, ``warehouse_id``, ``statement_id``, ``executed_by``
+    and ``cost``.  Cost of usage without any statement has a NULL statement.
     """
     keys = ["workspace_id", "warehouse_id"]
     rows = priced_usage(tables, "billing_origin_product = 'SQL' AND usage_metadata.warehouse_id IS NOT NULL")
-    begin, end = F.unix_micros("usage_start_time"), F.unix_micros("usage_end_time")
     # Rows over the same time split alike, so they are one.
     usage = (rows.where("list_cost_usd IS NOT NULL")
              .groupBy("workspace_id", F.col("usage_metadata.warehouse_id").alias("warehouse_id"),
-                      begin.alias("begin"), end.alias("end"))
+                      F.unix_micros("usage_start_time").alias("begin"),
+                      F.unix_micros("usage_end_time").alias("end"))
              .agg(F.sum("list_cost_usd").cast("double").alias("cost")))
     run = tables["query_history"].where(F.col("compute.warehouse_id").isNotNull()).select(
         "workspace_id", F.col("compute.warehouse_id").alias("warehouse_id"),
         F.struct("statement_id", "executed_by").alias("work_id"),
         F.unix_micros("start_time").alias("begin"),
         F.unix_micros(F.coalesce("end_time", "update_time")).alias("end"))
-    shares = shared_cost(usage, run, keys)
-    by_statement = shares.groupBy(*keys, "work_id").agg(F.sum("cost").alias("cost"))
-    return (by_statement.groupBy(*keys, F.col("work_id.executed_by").alias("executed_by"))
-            .agg(F.count("work_id").alias("statements"), F.sum("cost").alias("list_cost_usd")))
+    return (shared_cost(usage, run, keys).groupBy(*keys, "work_id").agg(F.sum("cost").alias("cost"))
+            .select(*keys, "work_id.*", "cost"))
+
+
+def warehouse_cost_by_user(tables: Tables) -> DataFrame:
+    """List cost of each SQL warehouse split among the users whose statements it ran.
+
+    A usage row's cost is shared by the statements that ran during it, in
+    proportion to their time in it; without any it goes to a NULL user, as do
+    statements without one.  Over all rows it adds up to the cost of the usage.
+    """
+    return (statement_costs(tables).groupBy("workspace_id", "warehouse_id", "executed_by")
+            .agg(F.count("statement_id").alias("statements"), F.sum("cost").alias("list_cost_usd")))
+
+
+def table_refresh_cost(tables: Tables) -> DataFrame:
+    """What the SQL warehouses cost to write each table.
+
+    A statement's cost is split equally among the tables it writes.  Cost of
+    statements that write none, or of no statement, is left out.
+    """
+    written = (tables["table_lineage"]
+               .where("statement_id IS NOT NULL AND metastore_id IS NOT NULL "
+                      "AND target_table_full_name IS NOT NULL")
+               .groupBy("workspace_id", "statement_id")
+               .agg(F.collect_set(F.struct("metastore_id", F.col("target_table_full_name")
+                                           .alias("table_full_name"))).alias("written")))
+    costs = statement_costs(tables).where("statement_id IS NOT NULL")
+    parts = costs.join(written, ["workspace_id", "statement_id"]).select(
+        (F.col("cost") / F.size("written")).alias("part"), F.inline("written"))
+    return parts.groupBy("metastore_id", "table_full_name").agg(
+        F.count(F.lit(1)).alias("statements"), F.sum("part").alias("list_cost_usd"))
+
+
+# -- teams -----------------------------------------------------------------------------
+
+def team_chargeback(tables: Tables, tag: str = "team") -> DataFrame:
+    """Each month's list cost by team: what is tagged, and a share of what is not.
+
+    The untagged cost of a workspace is split among the teams that have cost of
+    their own there that month, in proportion to it; without such a team it
+    stays with a NULL team.  Both columns together add up to the whole cost.
+    """
+    place = ["usage_month", "workspace_id"]
+    costs = (priced_usage(tables).where("list_cost_usd IS NOT NULL")
+             .groupBy(F.trunc("usage_date", "month").alias("usage_month"), "workspace_id",
+                      F.try_element_at("custom_tags", F.lit(tag)).alias("team"))
+             .agg(F.sum("list_cost_usd").alias("cost")))
+    tagged = costs.where("team IS NOT NULL")
+    own = F.when(F.col("cost") > 0, F.col("cost").cast("double"))
+    untagged = (costs.where("team IS NULL").select(*place, F.col("cost").cast("double").alias("untagged"))
+                .join(tagged.groupBy(*place).agg(F.sum(own).alias("all")), place, "left"))
+    share = F.coalesce(F.col("untagged") * own / F.col("all"), F.lit(0.0))
+    teams = tagged.join(untagged, place, "left").groupBy("usage_month", "team").agg(
+        F.sum("cost").cast("decimal(38,12)").alias("direct_cost_usd"), F.sum(share).alias("shared_cost_usd"))
+    nobody = untagged.where("all IS NULL").groupBy("usage_month").agg(F.sum("untagged").alias("shared_cost_usd"))
+    return teams.unionByName(nobody.select(
+        "usage_month", F.lit(None).cast("string").alias("team"),
+        F.lit(0).cast("decimal(38,12)").alias("direct_cost_usd"), "shared_cost_usd"))
+
+
+# -- serving requests --------------------------------------------------------------------
+
+def serving_cost_by_requester(tables: Tables) -> DataFrame:
+    """List cost of each serving endpoint and month split among requesters, by tokens used.
+
+    Requests are attributed to the endpoint of their served entity's version in
+    force.  Cost of months without tokens goes to a NULL requester, as do requests
+    without one, so each endpoint's rows add up to its cost.
+    """
+    place = ["usage_month", "workspace_id", "endpoint_id"]
+    paid = (priced_usage(tables, "billing_origin_product = 'MODEL_SERVING'")
+            .groupBy(F.trunc("usage_date", "month").alias("usage_month"), "workspace_id",
+                     F.col("usage_metadata.endpoint_id").alias("endpoint_id"))
+            .agg(F.sum("list_cost_usd").cast("double").alias("cost")).where("cost IS NOT NULL"))
+    requests = lookup_join(
+        tables["endpoint_usage"], served_entity_versions(tables), name="endpoint_id",
+        fact_keys=[F.col("workspace_id"), F.col("served_entity_id")],
+        dim_keys=["workspace_id", "served_entity_id"], payload=F.col("endpoint_id"),
+        at=F.col("request_time"), broadcast=tables.fits_broadcast("served_entities"))
+    tokens = F.coalesce("input_token_count", F.lit(0)) + F.coalesce("output_token_count", F.lit(0))
+    used = (requests.where("endpoint_id IS NOT NULL")
+            .groupBy(F.trunc(utc_date("request_time"), "month").alias("usage_month"), "workspace_id",
+                     "endpoint_id", "requester")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum(tokens).alias("tokens")).where("tokens > 0"))
+    total = used.groupBy(*place).agg(F.sum("tokens").alias("all"))
+    share = F.coalesce(F.col("tokens") / F.col("all"), F.lit(1.0))
+    return paid.join(total, place, "left").join(used, place, "left").select(
+        *place, "requester", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("tokens", F.lit(0)).alias("tokens"), (F.col("cost") * share).alias("list_cost_usd"))
 
 
 # -- unusual days ---------------------------------------------------------------------
