@@ -223,7 +223,20 @@ def publish_metric_models(spark: SparkSession, base_dir: str, target: str | None
 
     out = target or shared_dir(spark, "published")
     results = publish.publish_models(_tables(spark, base_dir), out, models)
-    return publish.report(spark, results).drop("named_rows")
+    return publish.report(spark, results)
+
+
+def publish_resource_models(spark: SparkSession, base_dir: str, target: str | None = None,
+                            models: tuple[str, ...] = ("job_task_run_timeline",
+                                                       "pipeline_update_timeline",
+                                                       "node_timeline")) -> DataFrame:
+    """Publish whole facts with their attributes in force; one status row per model."""
+    from opsmeter.plans import publish
+    from opsmeter.session import shared_dir
+
+    results = publish.publish_resource_models(_tables(spark, base_dir),
+                                              target or shared_dir(spark, "resources"), models)
+    return publish.report(spark, results, "matched_rows")
 
 
 def publish_rollup(spark: SparkSession, base_dir: str, target: str | None = None,
@@ -358,3 +371,16 @@ def pool_instance_use(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def job_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     return outages.job_outages(_tables(spark, base_dir))
+
+
+def live_job_runs(spark: SparkSession, base_dir: str, target: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    """Drain the job run periods as a stream into the table of whole runs, and return it."""
+    from opsmeter.session import shared_dir
+    from opsmeter.streaming import live_runs
+
+    work = shared_dir(spark, "live_job_runs")
+    target = target or f"{work}/runs"
+    live_runs.start_live_runs(spark, f"{base_dir.rstrip('/')}/job_run_timeline.parquet", target,
+                              checkpoint or f"{work}/checkpoint").awaitTermination()
+    return live_runs.job_runs(spark, target)

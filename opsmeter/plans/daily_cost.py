@@ -23,7 +23,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from opsmeter.models.billing import BILLING_USAGE, LIST_COST
 from opsmeter.plans.dimensions import price_segments
@@ -78,10 +77,9 @@ def merge_totals(tables: Tables, target: str, batch_date: dt.date,
     """Merge one batch's per-key totals, computed elsewhere, into ``target``."""
     spark = tables.spark
     batch = totals.select(*KEY, *MEASURES).alias("b")
-    try:
-        existing = spark.read.parquet(target)
-    except AnalysisException:  # first batch: nothing published yet
-        existing = None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
+    first = not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    existing = None if first else spark.read.parquet(target)
     if existing is not None and not set(COLUMNS) <= set(existing.columns):
         raise FileExistsError(f"{target} holds a table this job did not write")
     current = (None if existing is None else

@@ -17,7 +17,7 @@ exits with status 1 when any model failed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from opsmeter.models import MODELS
 from opsmeter.models import model as find_model
-from opsmeter.plans.model import enriched_rows, metric_query
+from opsmeter.plans.model import Field, Model, attach_edges, enriched_rows, metric_query
 from opsmeter.sources.tables import Tables
 
 # Published when no model is named; any other model can be named.
@@ -36,7 +36,6 @@ DEFAULT_MODELS = ("billing_usage", "job_run_timeline", "query_history", "table_l
 REPORT_SCHEMA = StructType([
     StructField("model", StringType()), StructField("table_name", StringType()),
     StructField("status", StringType()), StructField("rows_written", LongType()),
-    StructField("named_rows", LongType()),
 ])
 
 
@@ -44,14 +43,20 @@ REPORT_SCHEMA = StructType([
 OWN_FILES = ("part-", "_SUCCESS", ".part-", "._SUCCESS")
 
 
+@dataclass(frozen=True)
+class Counts:
+    rows: int
+    found: int | None
+
+
 @dataclass(frozen=True)
 class Published:
     model: str
     table_name: str
     status: str
     rows_written: int | None
-    # Written rows with a workspace name; None for a model without workspaces.
-    named_rows: int | None = None
+    # Written rows whose workspace has a name, or whose entity was found; None where there is none.
+    found_rows: int | None = None
     error: str | None = None
 
 
@@ -94,19 +99,21 @@ def _replaceable(spark: SparkSession, path: str, fmt: str) -> bool:
     return bool(schema.fields) and all("display_name" in f.metadata for f in schema.fields)
 
 
-def write_table(frame: DataFrame, path: str, fmt: str = "parquet") -> dict[str, int | None]:
+def write_table(frame: DataFrame, path: str, fmt: str = "parquet", found: str | None = None,
+                uncounted: Sequence[str] = ()) -> Counts:
     """Write ``frame`` over an earlier table of this module, and count its rows on the way.
 
-    A folder that this module did not write is never touched.
+    ``found`` names a column whose non-NULL rows are counted too; the columns in
+    ``uncounted`` serve only that and are not written.  A folder that this module
+    did not write is never touched.
     """
     if not _replaceable(frame.sparkSession, path, fmt):
         raise FileExistsError(f"{path} holds data this job did not publish")
     seen = Observation()
-    named = (F.count("workspace_name") if "workspace_name" in frame.columns
-             else F.max(F.lit(None).cast("long")))
-    counted = frame.observe(seen, F.count(F.lit(1)).alias("rows"), named.alias("named"))
-    counted.write.mode("overwrite").format(fmt).save(path)
-    return seen.get
+    other = F.count(found) if found else F.max(F.lit(None).cast("long"))
+    counted = frame.observe(seen, F.count(F.lit(1)).alias("rows"), other.alias("found"))
+    counted.drop(*uncounted).write.mode("overwrite").format(fmt).save(path)
+    return Counts(**seen.get)
 
 
 def publish_models(tables: Tables, target: str, only: Sequence[str] | None = None,
@@ -116,18 +123,62 @@ def publish_models(tables: Tables, target: str, only: Sequence[str] | None = Non
     A model's earlier output is replaced; a folder of the same name that this
     module did not write is never touched, and that model is reported failed.
     """
+    def write(model: Model, path: str) -> Counts:
+        rows = enriched_rows(tables, model)
+        return write_table(rows, path, fmt, "workspace_name" if "workspace_name" in rows.columns else None)
+
+    return _publish_each(select_models(only), target, write)
+
+
+def _publish_each(models: Sequence[str], target: str,
+                  write: Callable[[Model, str], Counts]) -> list[Published]:
+    """Write one table per model under ``target``; one that fails does not stop the rest."""
     out = []
-    for base in select_models(only):
+    for base in models:
         table_name = f"{base}_metrics"
         try:
-            counts = write_table(enriched_rows(tables, find_model(base)),
-                                 f"{target.rstrip('/')}/{table_name}", fmt)
-            out.append(Published(base, table_name, "OK", counts["rows"], counts["named"]))
-        except Exception as exc:  # one failed model must not stop the rest
+            counts = write(find_model(base), f"{target.rstrip('/')}/{table_name}")
+            out.append(Published(base, table_name, "OK", counts.rows, counts.found))
+        except Exception as exc:
             out.append(Published(base, table_name, "FAILED", None, error=repr(exc)))
     return out
 
 
+# The entity that each row of a resource model is about, by the edge that finds it.
+RESOURCE_ENTITIES = {
+    "job_task_run_timeline": "job", "pipeline_update_timeline": "ws", "node_timeline": "cluster",
+    "instance_events": "cluster", "warehouse_events": "warehouse", "column_lineage": "query",
+    "endpoint_usage": "served", "run_metrics_history": "run"}
+
+
+def publish_resource_models(tables: Tables, target: str, only: Sequence[str],
+                            fmt: str = "parquet") -> list[Published]:
+    """Write every row of the chosen resource models with all columns and attributes in force.
+
+    Like ``publish_models``, but each table has every column of its fact, and
+    the count beside the rows is of those whose entity was found.  Attributes
+    from a history that ``tables`` lacks are left out.
+    """
+    models = select_models(only)
+    for base in models:
+        if base not in RESOURCE_ENTITIES:
+            raise ValueError(f"{base!r} is no resource model; known: {', '.join(RESOURCE_ENTITIES)}")
+
+    def write(model: Model, path: str) -> Counts:
+        fact = tables[model.fact]
+        edges = [e.name for e in model.edges if e.size_table in tables.known]
+        fields = {f.name: f for f in (*model.dimensions, *model.row_columns)
+                  if f.needs and f.name not in fact.columns and set(f.needs) <= set(edges)}
+        rows = attach_edges(tables, model, fact, {RESOURCE_ENTITIES[model.name],
+                                                  *(e for f in fields.values() for e in f.needs)})
+        entity = F.col(RESOURCE_ENTITIES[model.name]).alias("__entity")
+        columns = [Field(c, f"`{c}`").column() for c in fact.columns]
+        return write_table(rows.select(*columns, *[f.column() for f in fields.values()], entity),
+                           path, fmt, "__entity", ["__entity"])
+
+    return _publish_each(models, target, write)
+
+
 def publish_rollup(tables: Tables, model: str, dimensions: Sequence[str], measures: Sequence[str],
                    target: str, where: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``measures`` of a model by ``dimensions`` as the table ``target``, and return it.
@@ -140,11 +191,12 @@ def publish_rollup(tables: Tables, model: str, dimensions: Sequence[str], measur
     return tables.spark.read.format(fmt).load(target)
 
 
-def report(spark: SparkSession, results: Sequence[Published]) -> DataFrame:
-    """One status row per published model."""
+def report(spark: SparkSession, results: Sequence[Published], found: str | None = None) -> DataFrame:
+    """One status row per published model; ``found`` names a column for the rows found."""
+    schema = StructType([*REPORT_SCHEMA, *([StructField(found, LongType())] if found else [])])
     return spark.createDataFrame(
-        [(r.model, r.table_name, r.status, r.rows_written, r.named_rows) for r in results],
-        REPORT_SCHEMA)
+        [(r.model, r.table_name, r.status, r.rows_written, r.found_rows)[:len(schema)] for r in results],
+        schema)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -18,7 +18,7 @@ def training_run_comparison(tables: Tables) -> DataFrame:
     keep their row.  The names are looked up for the summed-up rows only.
     """
     key = ["workspace_id", "run_id", "metric_name"]
-    points = tables[RUN_METRICS_HISTORY.fact].select(*key, "step", "metric_time", "metric_value").distinct()
+    points = tables[RUN_METRICS_HISTORY.fact].distinct()
     runs = points.groupBy(*key).agg(
         F.count(F.lit(1)).alias("points"),
         F.max(F.struct("step", "metric_time", "metric_value")).alias("last"),

@@ -82,6 +82,11 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._frames)
 
+    @property
+    def known(self) -> set[str]:
+        """Names of the declared tables and of those given as DataFrames."""
+        return {*DDL, *self._frames}
+
     # -- shared derived frames ----------------------------------------------
     def derived(self, key: str, build: Callable[["Tables"], DataFrame]) -> DataFrame:
         """Build a derived frame (a shared dimension) once per mapping."""

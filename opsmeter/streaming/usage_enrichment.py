@@ -8,9 +8,8 @@ the file sink, whose commit log and the query's checkpoint make a restart
 resume exactly where it stopped: no file is processed twice and none is
 skipped, whatever the micro-batch split.
 
-The dimension side is planned again for every micro-batch, so dimension
-versions written while the stream runs apply to rows that arrive after them;
-rows already written keep the versions they were enriched with.
+The dimension tables are those that existed when the stream was started;
+versions written later apply from its next start on.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsmeter.models.billing import BILLING_USAGE
 from opsmeter.plans.model import enriched_rows
-from opsmeter.sources.schemas import schema_of
 from opsmeter.sources.tables import Tables
+from opsmeter.streaming.files import file_stream
 
 
 def usage_stream(tables: Tables, source: str, max_files_per_trigger: int | None = None
@@ -31,17 +30,7 @@ def usage_stream(tables: Tables, source: str, max_files_per_trigger: int | None
     ``source`` is a landing folder, or a single file or glob whose parent is
     taken as the base folder.
     """
-    reader = tables.spark.readStream.schema(schema_of("billing_usage"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = source.rstrip("/")
-    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
-        # A single file: watch it through a one-name glob under its folder,
-        # since a file stream's base path has to be a folder.
-        parent, name = path.rsplit("/", 1)
-        reader = reader.option("basePath", parent)
-        path = f"{parent}/{{{name}}}"
-    return reader.parquet(path)
+    return file_stream(tables.spark, "billing_usage", source, max_files_per_trigger)
 
 
 def start_usage_enrichment(tables: Tables, source: str, output: str, checkpoint: str, *,
