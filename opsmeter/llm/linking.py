@@ -37,8 +37,9 @@ MAX_PIVOTS = 8
 # Distances are quotients: one that equals a bound exactly may come out this much above it.
 ROUNDING = 1e-9
 
-PACKED = "range int, keys binary, items binary"
-_PACKED_ARROW = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("items", pa.binary())])
+PACKED = "range int, keys binary, items binary, groups binary"
+_PACKED_ARROW = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("items", pa.binary()),
+                           ("groups", pa.binary())])
 
 
 def key_ranges(frame: DataFrame) -> int:
@@ -46,19 +47,22 @@ def key_ranges(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pack(keys: np.ndarray, items: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per key range with its keys and their items."""
+def pack(keys: np.ndarray, items: np.ndarray, ranges: int,
+         groups: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per key range with its keys, their items and, if given, the items' known groups."""
     width = np.uint64((1 << 64) // ranges + 1) if ranges > 1 else np.uint64((1 << 64) - 1)
     held = keys // width
     held = held.astype(np.uint16 if ranges < 1 << 16 else np.uint32)
     order = np.argsort(held, kind="stable")
     keys, items, held = keys[order], items[order], held[order]
+    groups = np.empty(0, np.int64) if groups is None else groups[order]
     cuts = np.searchsorted(held, np.arange(ranges + 1))
     full = [number for number in range(ranges) if cuts[number] < cuts[number + 1]]
     return pa.RecordBatch.from_arrays([
         pa.array(full, pa.int32()),
         pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
         pa.array([items[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
+        pa.array([groups[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
     ], schema=_PACKED_ARROW)
 
 
@@ -67,19 +71,19 @@ def by_range(packed: DataFrame) -> DataFrame:
     return packed.repartition(key_ranges(packed), "range").sortWithinPartitions("range")
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys and items of each whole range, from rows that ``by_range`` has sorted."""
-    held, keys, items = None, [], []
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, items and groups of each whole range, from rows that ``by_range`` has sorted."""
+    held, parts = None, []
     for batch in batches:
-        for number, key, item in zip(*(column for column in batch.columns), strict=True):
+        for number, *row in zip(*(column for column in batch.columns), strict=True):
             if held is not None and number.as_py() != held:
-                yield np.concatenate(keys), np.concatenate(items)
-                keys, items = [], []
+                yield tuple(map(np.concatenate, zip(*parts)))
+                parts = []
             held = number.as_py()
-            keys.append(np.frombuffer(key.as_py(), np.uint64))
-            items.append(np.frombuffer(item.as_py(), np.int64))
-    if keys:
-        yield np.concatenate(keys), np.concatenate(items)
+            parts.append([np.frombuffer(value.as_py(), kind) for value, kind
+                          in zip(row, (np.uint64, np.int64, np.int64), strict=True)])
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
 
 
 def shared_keys(packed: DataFrame, split: Callable[[np.ndarray], np.ndarray] | None = None,
@@ -91,11 +95,13 @@ def shared_keys(packed: DataFrame, split: Callable[[np.ndarray], np.ndarray] | N
 
     ``split`` turns the posted keys of a range into several rows of finer keys,
     which then decide who meets; they never travel.  ``close`` tells from two
-    posted keys whether a pair is worth keeping.
+    posted keys whether a pair is worth keeping.  Items posted with a group are
+    known to be linked to the others of it: a key that only they share, and
+    pairs of them, are left out.
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["region", "a", "b"]
-        for posted, posted_items in unpack(batches):
+        for posted, posted_items, groups in unpack(batches):
             keys = split(posted).ravel() if split else posted
             # Most keys have one item and drop out; only the rest is sorted by item too.
             order = np.argsort(keys)
@@ -112,12 +118,21 @@ def shared_keys(packed: DataFrame, split: Callable[[np.ndarray], np.ndarray] | N
             keys, rows, items = keys[fresh], rows[fresh], items[fresh]
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             sizes = np.diff(np.append(starts, len(keys)))
+            if len(groups):
+                group = groups[rows]
+                mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+                stays = np.repeat(mixed, sizes)
+                keys, rows, items, group = keys[stays], rows[stays], items[stays], group[stays]
+                sizes = sizes[mixed]
+                starts = np.cumsum(sizes) - sizes
             found = [np.empty((2, 0), np.int64)]
             for size in range(2, SMALL_GROUP + 1):
                 first = starts[sizes == size]
                 for i in range(size if len(first) else 0):
                     for j in range(i + 1, size):
                         pairs = np.stack((first + i, first + j))
+                        if len(groups):
+                            pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
                         if close:
                             pairs = pairs[:, close(*posted[rows[pairs]])]
                         found.append(items[pairs])
@@ -170,18 +185,21 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame],
-               radius: float) -> DataFrame:
+               radius: float, known: DataFrame | None = None) -> DataFrame:
     """The groups of items within ``radius`` of each other: ``item`` and ``component``.
 
     ``common`` comes from ``shared_keys``.  ``distances`` takes pairs (``a``,
     ``b``) and adds their ``distance``, which must obey the triangle inequality.
-    Items without a link are left out.
+    ``known`` holds groups found before.  Items without a link are left out.
     """
     within, twice = radius + ROUNDING, 2 * radius + ROUNDING
     pairs = common.where("region is null").select("a", "b").distinct()
     regions = common.where("region is not null").select(
         "region", F.col("a").alias("item"), F.lit(False).alias("near"))
-    groups = components(distances(pairs).where(F.col("distance") <= within).select("a", "b"))
+    links = distances(pairs).where(F.col("distance") <= within).select("a", "b")
+    if known is not None:
+        links = links.union(known.select("item", "component"))
+    groups = components(links)
     for turn in range(MAX_PIVOTS + 1):
         placed = regions.join(groups, "item", "left").withColumn(
             "component", F.coalesce("component", "item"))
