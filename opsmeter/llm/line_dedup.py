@@ -23,13 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsmeter.llm.linking import PACKED, ROUNDING, key_ranges, link_items, pack, shared_keys
+from opsmeter.llm.linking import (
+    PACKED,
+    ROUNDING,
+    key_ranges,
+    link_items,
+    pack,
+    parity_sketch,
+    shared_keys,
+)
 from opsmeter.llm.shared import stored
 from opsmeter.llm.words import bytes_of, mix, word_bounds, word_hashes
 
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 6
+SKETCH_BITS = 256
 # Lines are hashed so many at a time, which keeps their words in the processor's cache.
 HASHED_LINES = 500
 # The low byte of a posted key tells the line's length, in so many steps for each doubling.
@@ -207,7 +216,17 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 .select("a", "b", "one", "other")
                 .mapInArrow(measure, "a long, b long, distance double"))
 
-    linked = link_items(common, distances, 1 - similarity)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.frombuffer(value.as_py(), np.uint64) for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(each) for each in hashes], pa.int64()),
+                 pa.array([parity_sketch(each, SKETCH_BITS) for each in hashes], pa.binary())],
+                names=["item", "size", "sketch"])
+
+    # An edit takes one word away and brings another, so it flips two bits at most.
+    sketches = words.mapInArrow(describe, "item long, size long, sketch binary")
+    linked = link_items(common, distances, 1 - similarity, sketches, flips=2)
     groups = stored(distinct.where("repeated").select("item").join(linked, "item", "full")
                     .select("item", F.coalesce("component", "item").alias("group")), "line-groups")
     repeated = stored(lines.join(groups, "item").select("group", "id", "row", "line"),

@@ -3,18 +3,19 @@
 An item is posted under keys chosen so that two similar items always share
 one.  Postings travel as packed arrays, one per key range.  Where few items
 share a key, their pairs are compared directly.  Where many do, they form a
-region of a metric space, and the region is joined recursively:
-
-* one item becomes the pivot and every other member's distance to it is taken;
-* members within the radius are linked to the pivot, and so to each other;
-* by the triangle inequality a member farther than the radius can only have
-  links to members farther than the radius, or to linked members if it lies
-  within twice the radius.  So the region falls into two: all that lie beyond
-  the radius, and all within twice the radius; the boundary is in both;
-* a region whose members are all in one group already is done.
-
-That finds every group exactly, and takes few comparisons where the members are
-copies of each other, however many they are.
+region.  Most large regions consist of copies of each other, so a region is
+joined in steps, each of which leaves less to do for the next:
+
+* every member is compared with two pivots, and regions that became one group
+  are done;
+* blocks of members meet, and short sketches and sizes rule out nearly all
+  pairs of different groups.  Each member is compared with its likeliest
+  partner in every other group;
+* what is then still apart meets once more, and all pairs that the sketches
+  allow are compared.
+
+That finds every group exactly.  Sketches hold the parity of what an item has in
+each hash class, so the bits in which two differ bound their distance.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,8 @@ from opsmeter.llm.shared import stored
 
 # Items that share a key with fewer others than this are compared pair by pair at once.
 SMALL_GROUP = 16
-# A region is compared pair by pair once it holds no more items than this.
-SMALL_REGION = 100
-# After so many pivots a region holds unrelated items; what is left is compared pair by pair.
-MAX_PIVOTS = 8
+# Members of a region meet in blocks of about so many.
+REGION_BLOCK = 2048
 # Distances are quotients: one that equals a bound exactly may come out this much above it.
 ROUNDING = 1e-9
 
@@ -184,56 +184,109 @@ def components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame],
-               radius: float, known: DataFrame | None = None) -> DataFrame:
+def parity_sketch(hashes: np.ndarray, bits: int) -> bytes:
+    """Parity of the number of hashes in each of ``bits`` classes."""
+    counts = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_distance(one: np.ndarray, other: np.ndarray, size: np.ndarray, sizes: np.ndarray,
+                   flips: int) -> np.ndarray:
+    """Lower bound of distances 2d / (size + sizes + d), from sketches and sizes.
+
+    One step of the difference d flips ``flips`` bits of a sketch at most.
+    """
+    apart = np.maximum(np.bitwise_count(one ^ other).sum(axis=-1, dtype=np.int64) / flips,
+                       np.abs(size - sizes))
+    return 2 * apart / np.maximum(size + sizes + apart, 1)
+
+
+def close_members(block: pd.DataFrame, radius: float, flips: int, likeliest: bool) -> pd.DataFrame:
+    """Pairs of different groups that may lie within ``radius``, from two parts of a region.
+
+    With ``likeliest``, one partner in each other group is enough for a member.
+    """
+    block = block.sort_values("size", ignore_index=True)
+    item, group, part, size = (block[c].to_numpy() for c in ("item", "component", "part", "size"))
+    sketches = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+    # Members of the largest group need not meet each other.
+    names, counts = np.unique(group, return_counts=True)
+    others = np.flatnonzero(group != names[np.argmax(counts)])
+    is_other = np.zeros(len(block), dtype=bool)
+    is_other[others] = True
+    # The larger of two similar items has at most so many times the size of the smaller.
+    last = np.searchsorted(size, size * (2 + radius) / (2 - radius) + ROUNDING, "right")
+    same_part = block["first"].iat[0] == block["second"].iat[0]
+    found = [np.empty((2, 0), np.int64)]
+    for at in range(len(block)):
+        rows = (np.arange(at + 1, last[at]) if is_other[at]
+                else others[np.searchsorted(others, at, "right"):np.searchsorted(others, last[at])])
+        rows = rows[(group[rows] != group[at]) & (same_part | (part[rows] != part[at]))]
+        if len(rows):
+            least = least_distance(sketches[at], sketches[rows], size[at], size[rows], flips)
+            near = np.flatnonzero(least <= radius)
+            rows = rows[near]
+            if likeliest and len(rows) > 1:
+                rows = rows[np.argsort(least[near], kind="stable")]
+                rows = rows[np.unique(group[rows], return_index=True)[1]]
+            found.append(np.stack((np.full(len(rows), item[at]), item[rows])))
+    pairs = np.sort(np.concatenate(found, axis=1), axis=0)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+
+
+def close_pairs(radius: float, flips: int, likeliest: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """``close_members`` with everything but the block fixed."""
+    def meet(block: pd.DataFrame) -> pd.DataFrame:
+        return close_members(block, radius, flips, likeliest)
+
+    return meet
+
+
+def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame], radius: float,
+               sketches: DataFrame, flips: int = 1, known: DataFrame | None = None) -> DataFrame:
     """The groups of items within ``radius`` of each other: ``item`` and ``component``.
 
     ``common`` comes from ``shared_keys``.  ``distances`` takes pairs (``a``,
-    ``b``) and adds their ``distance``, which must obey the triangle inequality.
-    ``known`` holds groups found before.  Items without a link are left out.
+    ``b``) and adds their ``distance``.  ``sketches`` has the ``size`` and
+    ``sketch`` of every item in a region (see ``least_distance``), and ``known``
+    groups found before.  Items without a link are left out.
     """
-    within, twice = radius + ROUNDING, 2 * radius + ROUNDING
-    pairs = common.where("region is null").select("a", "b").distinct()
-    regions = common.where("region is not null").select(
-        "region", F.col("a").alias("item"), F.lit(False).alias("near"))
-    links = distances(pairs).where(F.col("distance") <= within).select("a", "b")
-    if known is not None:
-        links = links.union(known.select("item", "component"))
-    groups = components(links)
-    for turn in range(MAX_PIVOTS + 1):
+    within = radius + ROUNDING
+
+    def linked(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+        links = distances(pairs).where(F.col("distance") <= within).select("a", "b")
+        if groups is not None:
+            # The groups so far stand for the links that made them.
+            links = links.union(groups.select("item", "component"))
+        return components(links)
+
+    groups = linked(common.where("region is null").select("a", "b").distinct(), known)
+    regions = common.where("region is not null").select("region", F.col("a").alias("item"))
+    for step in ("pivots", "likeliest", "all"):
         placed = regions.join(groups, "item", "left").withColumn(
             "component", F.coalesce("component", "item"))
         # A region with the same members as another would only repeat its comparisons.
         live = (placed.groupBy("region").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("item", "near")).alias("who"),
-            F.min(F.struct("near", "item")).alias("first"))
+            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("item")).alias("who"),
+            F.array(F.min("item"), F.max("item")).alias("pivots"))
             .where("low != high").dropDuplicates(["members", "who"])
-            .select("region", "members", F.col("first.item").alias("pivot")))
+            .select("region", F.ceil(F.col("members") / REGION_BLOCK).alias("parts"), "pivots"))
         rows = stored(placed.join(live, "region"), "regions")
         if rows.isEmpty():
-            return groups
-        small = F.lit(turn == MAX_PIVOTS) | (F.col("members") <= SMALL_REGION)
-        few = rows.where(small)
-        direct = few.select("region", F.col("item").alias("a"), F.col("component").alias("c")).join(
-            few.select("region", F.col("item").alias("b"), F.col("component").alias("d")),
-            "region").where("a < b and c != d").select("a", "b")
-        many = rows.where(~small & (F.col("item") != F.col("pivot")))
-        measured = stored(distances(direct.union(many.select("item", "pivot")).distinct()), "distances")
-        new = measured.where(F.col("distance") <= within).select("a", "b")
-        if not new.isEmpty():
-            # The groups so far stand for the links that made them.
-            groups = components(groups.select(F.col("item").alias("a"), F.col("component").alias("b"))
-                                .union(new))
-        if turn == MAX_PIVOTS:
-            return groups
-        split = many.join(measured, (F.col("item") == F.col("a")) & (F.col("pivot") == F.col("b")))
-        near = F.col("distance") <= within
-        parts = F.array(
-            F.when(~near, F.struct(F.lit(0).alias("part"), F.lit(False).alias("near"))),
-            F.when(F.col("distance") <= twice, F.struct(F.lit(1).alias("part"), near.alias("near"))))
-        regions = stored(
-            split.select("region", "item", F.explode(F.array_compact(parts)).alias("side"))
-            .select(F.xxhash64("region", "side.part").alias("region"), "item",
-                    F.col("side.near").alias("near")), "regions")
+            break
+        if step == "pivots":
+            pairs = (rows.select("item", F.explode("pivots").alias("pivot")).where("item != pivot")
+                     .select(F.least("item", "pivot").alias("a"), F.greatest("item", "pivot").alias("b")))
+        else:
+            part = F.pmod(F.xxhash64("item"), F.col("parts"))
+            other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+            blocks = (rows.join(sketches, "item").select("*", part.alias("part"), other.alias("other"))
+                      .select("region", "item", "component", "size", "sketch", "part",
+                              F.least("part", "other").alias("first"),
+                              F.greatest("part", "other").alias("second")))
+            pairs = blocks.groupBy("region", "first", "second").applyInPandas(
+                close_pairs(within, flips, step == "likeliest"), "a long, b long")
+        regions = rows.select("region", "item")
+        groups = linked(stored(pairs.distinct(), "region-pairs"), groups)
     return groups

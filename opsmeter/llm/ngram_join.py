@@ -1,8 +1,8 @@
 """Near-duplicate texts: an exact Jaccard join of their word n-grams.
 
 Two texts link when the sets of their five-word runs have a Jaccard similarity
-of at least 0.8.  The Jaccard distance is a metric, so texts that share an
-n-gram form a region that pivots split recursively (see ``linking``).
+of at least 0.8.  Texts that share an n-gram with many others form a region, which
+is joined in steps (see ``linking``).
 
 Before two sets are compared, short sketches of them are.  A sketch holds one
 bit per hash class: whether the set has an odd number of n-grams there.  Each
@@ -35,8 +35,10 @@ from opsmeter.llm.linking import (
     by_range,
     components,
     key_ranges,
+    least_distance,
     link_items,
     pack,
+    parity_sketch,
     shared_keys,
     unpack,
 )
@@ -73,13 +75,6 @@ def set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def sketch(grams: np.ndarray) -> bytes:
-    """Parity of the number of n-grams in each of ``SKETCH_BITS`` hash classes."""
-    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) & (SKETCH_BITS - 1),
-                         minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
-
-
 def _common_grams(docs: DataFrame, text_col: str) -> np.ndarray:
     """Sorted hashes of the n-grams that most texts share, at most ``COMMON_GRAMS``."""
     ranges = key_ranges(docs)
@@ -150,9 +145,8 @@ class _Sets:
             for batch in batches:
                 one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64)
                               .reshape(len(batch), -1) for i in (4, 5))
-                first, second = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-                apart = np.maximum(np.bitwise_count(one ^ other).sum(axis=1), np.abs(first - second))
-                least = 2 * apart / np.maximum(first + second + apart, 1)
+                least = least_distance(one, other, batch.column(2).to_numpy(),
+                                       batch.column(3).to_numpy(), 1)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least)],
                                                  names=["a", "b", "least"])
 
@@ -237,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         def describe(data: bytes):
             grams = shingles(data)
-            return (len(grams), set_id(grams), sketch(grams), copy_keys(grams),
+            return (len(grams), set_id(grams), parity_sketch(grams, SKETCH_BITS), copy_keys(grams),
                     _posted(grams, shared.value, percent).tobytes())
 
         sets = stored(map_texts(docs, {"id": F.col(id_col)}, text_col, describe,
@@ -267,7 +261,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         close = known.close(common.where("region is null").select("a", "b").distinct())
         common = stored(close.select(F.lit(None).cast("long").alias("region"), "a", "b")
                         .union(common.where("region is not null")), "close-texts")
-        linked = link_items(common, known.distances(known.grams_of(_ends(common))), radius, copies)
+        linked = link_items(common, known.distances(known.grams_of(_ends(common))), radius,
+                            items.select("item", "size", "sketch"), known=copies)
         named = items.join(linked, "item", "left").withColumn(
             "component", F.coalesce("component", "item"))
         least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -164,7 +164,7 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(spark):
 
 def test_regions_find_the_same_groups_as_pairs(spark, monkeypatch):
     """A family of near copies too large to compare pair by pair, and texts that quote it."""
-    monkeypatch.setattr(linking, "SMALL_REGION", 5)
+    monkeypatch.setattr(linking, "REGION_BLOCK", 7)
     draw = np.random.default_rng(9)
     base = [f"w{i}" for i in range(120)]
     texts = {}
@@ -178,6 +178,20 @@ def test_regions_find_the_same_groups_as_pairs(spark, monkeypatch):
     assert found == jaccard_groups(texts)
 
 
+@pytest.mark.parametrize("flips", [1, 2])
+def test_sketches_never_rule_out_a_close_pair(flips):
+    """Random sets that differ little, and random lines with a few words swapped."""
+    draw = np.random.default_rng(flips)
+    for _ in range(300):
+        one = draw.integers(0, 2**63, draw.integers(1, 60), dtype=np.uint64)
+        other, changed = one.copy(), draw.integers(0, 4)
+        other[:changed] = draw.integers(0, 2**63, len(other[:changed]), dtype=np.uint64)
+        steps = len(np.setxor1d(one, other)) if flips == 1 else int((one != other).sum())
+        bits = [np.frombuffer(linking.parity_sketch(side, 256), np.uint64) for side in (one, other)]
+        size = np.int64(len(one))
+        assert linking.least_distance(*bits, size, size, flips) <= 2 * steps / (2 * size + steps) + 1e-12
+
+
 def test_line_dedup_keeps_the_first_of_each_group(docs, no_docs):
     rows = {row.doc_id: row for row in line_dedup.dedup_lines(docs).collect()}
     assert len(rows) == len(ROWS)
@@ -235,11 +249,13 @@ def test_line_dedup_finds_changed_lines_and_large_groups(spark):
 
 
 def test_ties_with_the_radius_count(spark, monkeypatch):
-    """Of three items in a row, each 0.2 from the next, the last links to the pivot through the second."""
-    monkeypatch.setattr(linking, "SMALL_REGION", 2)
+    """Of three items in a row, each 0.2 from the next, the last links to the first through the second."""
+    monkeypatch.setattr(linking, "REGION_BLOCK", 2)
+    sketches = spark.createDataFrame([(item, 10, bytes(8)) for item in (1, 2, 3)],
+                                     "item long, size long, sketch binary")
     common = spark.createDataFrame([(7, item, None) for item in (1, 2, 3)], "region long, a long, b long")
     linked = linking.link_items(common, lambda pairs: pairs.selectExpr(
-        "a", "b", "1D - (10D - 2D * abs(a - b)) / 10D as distance"), 1 - 0.8)
+        "a", "b", "1D - (10D - 2D * abs(a - b)) / 10D as distance"), 1 - 0.8, sketches)
     assert {row.item: row.component for row in linked.collect()} == {1: 1, 2: 1, 3: 1}
 
 
