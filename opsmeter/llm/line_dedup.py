@@ -32,7 +32,7 @@ from opsmeter.llm.linking import (
     parity_sketch,
     shared_keys,
 )
-from opsmeter.llm.shared import stored
+from opsmeter.llm.shared import scratch, stored
 from opsmeter.llm.words import bytes_of, mix, word_bounds, word_hashes
 
 SIMILARITY = 0.8
@@ -170,73 +170,76 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The first occurrence, by id and then line, stays.  Lines without a letter or
     digit stay, as do null and empty texts.  Rows that agree in id and text
-    count as one and keep the same lines; a null id comes first.
+    count as one and keep the same lines; a null id comes first.  Texts may be of
+    any length, and an empty table stays empty.  Further columns stay as they are,
+    but for one named ``removed_lines``, which is replaced.
     """
     marked = docs.withColumn("__row", F.xxhash64(id_col, text_col))
-    lines = stored(_lines(marked, id_col, text_col, False), "lines")
-    distinct = stored(lines.groupBy("item").agg(
-        F.min("row").alias("row"), (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
-    ranges = key_ranges(docs)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [line_words(value.as_py())[1:] for value in batch.column(0)]
-            starts = np.cumsum([0, *(len(hashes) for _, hashes in found)])
-            first = np.concatenate([begin + lines for begin, (lines, _) in zip(starts, found)] or [[]])
-            if len(first):
-                hashes = np.concatenate([hashes for _, hashes in found])
-                items, once = np.unique(line_ids(hashes, first), return_index=True)
-                keys = posted_keys(hashes, first)[:, once]
-                yield pack(keys.ravel(), np.tile(items, BANDS), ranges)
-
-    common = shared_keys(docs.select(bytes_of(text_col)).mapInArrow(post, PACKED), without_length,
-                         lambda one, other: lengths_allow(one, other, similarity))
-    # Small tables are stored before a join, so that Spark knows their size and
-    # leaves the large side where it is.
-    asked = stored(common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item"))
-                   .distinct(), "asked-lines")
-    rows = stored(distinct.join(asked, "item").select(F.col("row").alias("__row")).distinct(),
-                  "asked-rows")
-    words = stored(_lines(marked.join(rows, "__row"), id_col, text_col, True).join(asked, "item")
-                   .select("item", "words").dropDuplicates(["item"]), "compared-lines")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                one, other = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
-                # Nobody asks how far lines lie apart beyond twice the radius.
-                found.append(line_distance(one, other, 2 * (1 - similarity) + ROUNDING))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
-                names=["a", "b", "distance"])
-
-    def distances(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(words.toDF("a", "one"), "a").join(words.toDF("b", "other"), "b")
-                .select("a", "b", "one", "other")
-                .mapInArrow(measure, "a long, b long, distance double"))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [np.frombuffer(value.as_py(), np.uint64) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(each) for each in hashes], pa.int64()),
-                 pa.array([parity_sketch(each, SKETCH_BITS) for each in hashes], pa.binary())],
-                names=["item", "size", "sketch"])
-
-    # An edit takes one word away and brings another, so it flips two bits at most.
-    sketches = words.mapInArrow(describe, "item long, size long, sketch binary")
-    linked = link_items(common, distances, 1 - similarity, sketches, flips=2)
-    groups = stored(distinct.where("repeated").select("item").join(linked, "item", "full")
-                    .select("item", F.coalesce("component", "item").alias("group")), "line-groups")
-    repeated = stored(lines.join(groups, "item").select("group", "id", "row", "line"),
-                      "repeated-lines")
-    kept = repeated.groupBy("group").agg(F.min(F.struct("id", "row", "line")).alias("kept"))
-    removed = stored(
-        repeated.join(kept, "group")
-        .where((F.col("row") != F.col("kept.row")) | (F.col("line") != F.col("kept.line")))
-        .groupBy(F.col("row").alias("__removed_row"))
-        .agg(F.collect_set("line").alias("__removed")), "removed-lines")
+    with scratch(docs.sparkSession) as tables:
+        lines = stored(_lines(marked, id_col, text_col, False), "lines")
+        distinct = stored(lines.groupBy("item").agg(
+            F.min("row").alias("row"), (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
+        ranges = key_ranges(docs)
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [line_words(value.as_py())[1:] for value in batch.column(0)]
+                starts = np.cumsum([0, *(len(hashes) for _, hashes in found)])
+                first = np.concatenate([begin + lines for begin, (lines, _) in zip(starts, found)] or [[]])
+                if len(first):
+                    hashes = np.concatenate([hashes for _, hashes in found])
+                    items, once = np.unique(line_ids(hashes, first), return_index=True)
+                    keys = posted_keys(hashes, first)[:, once]
+                    yield pack(keys.ravel(), np.tile(items, BANDS), ranges)
+
+        common = shared_keys(docs.select(bytes_of(text_col)).mapInArrow(post, PACKED), without_length,
+                             lambda one, other: lengths_allow(one, other, similarity))
+        # Small tables are stored before a join, so that Spark knows their size and
+        # leaves the large side where it is.
+        asked = stored(common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item"))
+                       .distinct(), "asked-lines")
+        rows = stored(distinct.join(asked, "item").select(F.col("row").alias("__row")).distinct(),
+                      "asked-rows")
+        words = stored(_lines(marked.join(rows, "__row"), id_col, text_col, True).join(asked, "item")
+                       .select("item", "words").dropDuplicates(["item"]), "compared-lines")
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for left, right in zip(batch.column(2), batch.column(3)):
+                    one, other = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
+                    # Nobody asks how far lines lie apart beyond twice the radius.
+                    found.append(line_distance(one, other, 2 * (1 - similarity) + ROUNDING))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
+                    names=["a", "b", "distance"])
+
+        def distances(pairs: DataFrame) -> DataFrame:
+            return (pairs.join(words.toDF("a", "one"), "a").join(words.toDF("b", "other"), "b")
+                    .select("a", "b", "one", "other")
+                    .mapInArrow(measure, "a long, b long, distance double"))
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = [np.frombuffer(value.as_py(), np.uint64) for value in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([len(each) for each in hashes], pa.int64()),
+                     pa.array([parity_sketch(each, SKETCH_BITS) for each in hashes], pa.binary())],
+                    names=["item", "size", "sketch"])
+
+        # An edit takes one word away and brings another, so it flips two bits at most.
+        sketches = words.mapInArrow(describe, "item long, size long, sketch binary")
+        linked = link_items(common, distances, 1 - similarity, sketches, flips=2)
+        groups = stored(distinct.where("repeated").select("item").join(linked, "item", "full")
+                        .select("item", F.coalesce("component", "item").alias("group")), "line-groups")
+        repeated = stored(lines.join(groups, "item").select("group", "id", "row", "line"),
+                          "repeated-lines")
+        kept = repeated.groupBy("group").agg(F.min(F.struct("id", "row", "line")).alias("kept"))
+        removed = tables.keep(
+            repeated.join(kept, "group")
+            .where((F.col("row") != F.col("kept.row")) | (F.col("line") != F.col("kept.line")))
+            .groupBy(F.col("row").alias("__removed_row"))
+            .agg(F.collect_set("line").alias("__removed")), "removed-lines")
     # A column of its own: inside the lambda, the text would be split again for every line.
     parts = F.when(F.col("__removed").isNotNull(), F.split(text_col, "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), "__removed")
@@ -245,7 +248,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("removed_lines", F.coalesce(F.size("__removed"), F.lit(0)))
             .withColumn("__parts", parts)
             .withColumn(text_col, F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(shorter))
-            .select(*docs.columns, "removed_lines"))
+            .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines"))
 
 
 def line_dedup(spark, base_dir: str) -> DataFrame:
@@ -257,4 +260,6 @@ def line_dedup(spark, base_dir: str) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines; a text of repeated lines alone goes altogether."""
     shorter = dedup_lines(docs)
-    return shorter.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).drop("removed_lines")
+    # Line breaks and blanks alone are nothing left.
+    return shorter.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(
+        "removed_lines")

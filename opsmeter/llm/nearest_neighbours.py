@@ -243,9 +243,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
         products = wanted @ vectors.T
         # One more than asked, since the query's own vector may be among them.
         most = min(neighbours + 1, len(vectors))
-        best = np.argpartition(-products, most - 1, axis=1)[:, :most]
-        row = np.repeat(np.arange(len(wanted)), most)
-        column = best.ravel()
+        least = np.partition(products, len(vectors) - most, axis=1)[:, len(vectors) - most, None]
+        # All that tie with the last place stay; products of one score may differ by rounding.
+        row, column = np.nonzero(products >= least - 1e-12 * np.abs(products).max())
         # Summed alike for every pair, so that equal vectors get equal scores.
         score = (wanted[row] * vectors[column]).sum(axis=1)
         ids = held["ids"].to_numpy()[column]

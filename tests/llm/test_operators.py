@@ -365,6 +365,22 @@ def test_nearest_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    """A hundred different vectors with one inner product to the query."""
+    rows = [(0, [1.0, 0.0])] + [(i, [0.5, i / 100]) for i in range(100, 0, -1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest(frame.where("vec_id = 0"), frame, recall=1.0).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 21))
+
+
+def test_a_text_of_repeated_lines_alone_goes(spark):
+    docs = spark.createDataFrame([(1, "one line here\n\ntwo lines here", 7), (2, "two lines here\n\none line here", 8),
+                                  (3, "\n \n", 9)], "doc_id long, text string, removed_lines int")
+    left = line_dedup.drop_repeated_lines(docs).collect()
+    assert sorted(row.doc_id for row in left) == [1, 3]
+    assert sorted(row.removed_lines for row in line_dedup.dedup_lines(docs).collect()) == [0, 0, 2]
+
+
 def test_queries_of_a_leaf_meet_it_in_bounded_blocks(spark):
     opened = spark.range(1000).selectExpr("id as query_id", "array(5L, 6L + id) as leaves")
     held = spark.createDataFrame([(5, 1), (5, 2), (6, 3)], "leaf long, vector long")
