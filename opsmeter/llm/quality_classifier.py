@@ -107,7 +107,6 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
         network.constant = float(np.log((share + 0.01) / (1.01 - share)))
         return network
     importance = np.where(wanted > 0, 0.5 / share, 0.5 / (1 - share))
-    prepared = [_halves(text) for text in texts]
     parts = ["first", "second", "bias", "weights", "constant"]
     mean = {part: 0.0 for part in parts}
     square = {part: 0.0 for part in parts}
@@ -121,7 +120,8 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
                      "bias": np.zeros(FILTERS, np.float32),
                      "weights": np.zeros(FILTERS, np.float32), "constant": 0.0}
             for at in chosen:
-                halves = prepared[at]
+                # Anew each time: kept for all texts, they take 32 times the room of the texts.
+                halves = _halves(texts[at])
                 found = network.responses(halves)
                 best = found.argmax(axis=0)
                 pooled = np.tanh(found[best, np.arange(FILTERS)] + network.bias)
@@ -146,8 +146,8 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "quality",
-                  rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on at most ``rows`` labelled texts of at most ``TRAINING_BYTES`` bytes.
+                  rows: int = TRAINING_ROWS, text_bytes: int = TRAINING_BYTES) -> ByteNetwork:
+    """Train on at most ``rows`` labelled texts of at most ``text_bytes`` bytes.
 
     The sample is drawn by a hash of the id, so reruns take the same rows.
     Null labels and texts take no part.
@@ -156,7 +156,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label"))
         .orderBy(F.xxhash64("__id"), "__label").limit(rows))
     sample = (docs.join(F.broadcast(drawn), F.col(id_col) == F.col("__id"))
-              .where(F.octet_length(text_col) <= TRAINING_BYTES)
+              .where(F.octet_length(text_col) <= text_bytes)
               .select(F.col(text_col).cast("binary").alias("text"), "__label", "__id")
               .orderBy(F.xxhash64("__id"), "text").limit(rows).collect())
     return train([bytes(row[0]) for row in sample], [row[1] for row in sample])
