@@ -139,6 +139,20 @@ def leaves_for_recall(forest: list[Tree], sample: np.ndarray, neighbours: int,
     return int(np.quantile(np.concatenate(needed), recall, method="higher")) if needed else 1
 
 
+def sure_scores(queries: np.ndarray, sample: np.ndarray, wanted: int) -> np.ndarray:
+    """A score that ``wanted`` sampled vectors reach with each query, so no lesser one can matter."""
+    out = np.full(len(queries), -np.inf)
+    if len(sample) >= wanted:
+        reach = np.linalg.norm(sample, axis=1).max() * np.linalg.norm(queries, axis=1)
+        place = len(sample) - wanted
+        for at in range(0, len(queries), 200):
+            products = queries[at:at + 200].astype(np.float32) @ sample.T
+            out[at:at + 200] = np.partition(products, place, axis=1)[:, place]
+        # The sample is held in single precision.
+        out -= 1e-5 * reach
+    return out
+
+
 def _valid(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows with a usable vector: no null or non-finite part, and not all zero."""
     values = F.col(vector_col).cast("array<double>")
@@ -218,6 +232,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
     forest = [grow_tree(sample, in_leaf, seed + number) for number in range(trees)]
     leaves_opened = leaves_for_recall(forest, sample, neighbours, recall)
     shared = queries.sparkSession.sparkContext.broadcast(forest)
+    known = queries.sparkSession.sparkContext.broadcast(sample[:, :-1])
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,8 +247,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
             leaves = [[leaf * len(shared.value) + number
                        for number, leaf in search_forest(shared.value, wanted, leaves_opened)]
                       for wanted in as_queries(_matrix(batch.column(1)), longest)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))],
-                                             names=["query_id", "query", "leaves"])
+            floor = sure_scores(_matrix(batch.column(1)), known.value, neighbours + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(floor), pa.array(leaves, pa.list_(pa.int64()))],
+                names=["query_id", "query", "floor", "leaves"])
 
     def rank_leaf(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -245,7 +262,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
         most = min(neighbours + 1, len(vectors))
         least = np.partition(products, len(vectors) - most, axis=1)[:, len(vectors) - most, None]
         # All that tie with the last place stay; products of one score may differ by rounding.
-        row, column = np.nonzero(products >= least - 1e-12 * np.abs(products).max())
+        least = np.maximum(least - 1e-12 * np.abs(products).max(), asked["floor"].to_numpy()[:, None])
+        row, column = np.nonzero(products >= least)
+        if not len(row):
+            return empty
         # Summed alike for every pair, so that equal vectors get equal scores.
         score = (wanted[row] * vectors[column]).sum(axis=1)
         ids = held["ids"].to_numpy()[column]
@@ -254,7 +274,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
                              "vec_id": np.concatenate(ids), "score": np.repeat(score, counts)})
 
     opened = stored(_valid(queries, id_col, vector_col).mapInArrow(
-        file_queries, "query_id long, query array<double>, leaves array<long>"), "opened-leaves")
+        file_queries, "query_id long, query array<double>, floor double, leaves array<long>"), "opened-leaves")
     held = indexed.select("vector", "ids").mapInArrow(
         file_rows, "leaf long, vector array<double>, ids array<long>")
     asked, held = in_blocks(opened, held, LEAF_QUERIES)
