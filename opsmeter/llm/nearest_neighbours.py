@@ -139,18 +139,21 @@ def leaves_for_recall(forest: list[Tree], sample: np.ndarray, neighbours: int,
     return int(np.quantile(np.concatenate(needed), recall, method="higher")) if needed else 1
 
 
-def sure_scores(queries: np.ndarray, sample: np.ndarray, wanted: int) -> np.ndarray:
-    """A score that ``wanted`` sampled vectors reach with each query, so no lesser one can matter."""
-    out = np.full(len(queries), -np.inf)
-    if len(sample) >= wanted:
-        reach = np.linalg.norm(sample, axis=1).max() * np.linalg.norm(queries, axis=1)
-        place = len(sample) - wanted
-        for at in range(0, len(queries), 200):
-            products = queries[at:at + 200].astype(np.float32) @ sample.T
-            out[at:at + 200] = np.partition(products, place, axis=1)[:, place]
-        # The sample is held in single precision.
-        out -= 1e-5 * reach
-    return out
+def sure_score(query: np.ndarray, sample: np.ndarray, filed: list[np.ndarray],
+               opened: list[tuple[int, int]], wanted: int) -> float:
+    """A score that ``wanted`` sampled vectors in the opened leaves reach, so no lesser one matters.
+
+    ``filed`` has the leaf of every sampled vector in each tree.
+    """
+    met = np.zeros(len(sample), dtype=bool)
+    for number, leaves in enumerate(filed):
+        met |= np.isin(leaves, [leaf for tree, leaf in opened if tree == number])
+    if met.sum() < wanted:
+        return -np.inf
+    scores = sample[met] @ query.astype(np.float32)
+    # The sample is held in single precision.
+    slack = 1e-5 * np.linalg.norm(query) * np.linalg.norm(sample[met], axis=1).max()
+    return float(np.partition(scores, len(scores) - wanted)[len(scores) - wanted] - slack)
 
 
 def _valid(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -232,7 +235,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
     forest = [grow_tree(sample, in_leaf, seed + number) for number in range(trees)]
     leaves_opened = leaves_for_recall(forest, sample, neighbours, recall)
     shared = queries.sparkSession.sparkContext.broadcast(forest)
-    known = queries.sparkSession.sparkContext.broadcast(sample[:, :-1])
+    known = queries.sparkSession.sparkContext.broadcast(
+        (sample[:, :-1], [tree.leaves(sample) for tree in forest]))
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,12 +248,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id",
 
     def file_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf * len(shared.value) + number
-                       for number, leaf in search_forest(shared.value, wanted, leaves_opened)]
-                      for wanted in as_queries(_matrix(batch.column(1)), longest)]
-            floor = sure_scores(_matrix(batch.column(1)), known.value, neighbours + 1)
+            wanted = _matrix(batch.column(1))
+            opened = [search_forest(shared.value, query, leaves_opened)
+                      for query in as_queries(wanted, longest)]
+            leaves = [[leaf * len(shared.value) + number for number, leaf in found] for found in opened]
+            floor = [sure_score(query, *known.value, found, neighbours + 1)
+                     for query, found in zip(wanted, opened)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(floor), pa.array(leaves, pa.list_(pa.int64()))],
+                [*batch.columns, pa.array(floor, pa.float64()), pa.array(leaves, pa.list_(pa.int64()))],
                 names=["query_id", "query", "floor", "leaves"])
 
     def rank_leaf(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
