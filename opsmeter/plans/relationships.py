@@ -221,12 +221,13 @@ def edge_profile(tables: Tables, edges: Sequence[CheckedEdge] | None = None) ->
             F.sum(F.when(F.col("matches") > 1, F.col("rows"))).alias("rows_multi"),
             F.sum("matches").alias("parents_used"),
             F.max(F.when(some, F.col("rows"))).alias("max_children"))
-        for e in intervals:
-            # An interval may span several segments, so its rows are added up.
-            own_children = _children_of_intervals(tables, e, counts)
-            named = F.col("edge") == e.label
-            figures = (figures.where(~named).unionByName(
-                figures.where(named).drop("parents_used", "max_children").join(own_children, "edge")))
+        if intervals:
+            # An interval may span several segments, so its rows are added up apart.
+            whole = ~F.col("edge").isin([e.label for e in intervals])
+            figures = figures.withColumns({c: F.when(whole, F.col(c)) for c in ("parents_used", "max_children")})
+            for e in intervals:
+                figures = figures.unionByName(_children_of_intervals(tables, e, counts),
+                                              allowMissingColumns=True)
         out.append(figures)
     none = tables.spark.range(1).select(
         F.explode(F.array(*[F.lit(e.label) for e in edges])).alias("edge"),
