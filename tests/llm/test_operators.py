@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from opsmeter.llm import (
@@ -335,15 +337,63 @@ def test_language_model_base_score_and_gain(spark, no_docs):
     texts = [(i, " ".join(["red cat", "big dog"][(i + j) % 2] for j in range(40))) for i in range(30)]
     texts += [(98, None), (99, "unseen words here")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    training = docs.where("doc_id < 30")
-    rows = {row.doc_id: row for row in class_language_model.score_texts(docs, training).collect()}
+    rows = {row.doc_id: row for row in class_language_model.score_texts(docs, F.col("doc_id") < 30).collect()}
     total, distinct = 30 * 81, 5
     floor = np.log10(total + 0.1 * (distinct + 1))
     assert rows[98].n_tokens == 1 and rows[98].base_score == pytest.approx(np.log10(30.1) - floor)
     assert rows[99].n_known == 1 and rows[99].base_score == pytest.approx(
         3 * np.log10(0.1) + np.log10(30.1) - 4 * floor)
     assert all(rows[i].score > rows[i].base_score for i in range(30))
-    assert class_language_model.score_texts(no_docs, no_docs).count() == 0
+    assert class_language_model.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_every_word_gets_the_class_of_words_used_alike(spark):
+    """Made-up nouns and verbs take turns; only the commonest are clustered."""
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"{'nv'[j % 2]}{int(draw.zipf(1.5)) % 400}" for j in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    classes = {row.word: row for row in class_language_model.classify_words(docs, clustered=60).collect()}
+    counts = Counter(word for text in texts for word in text.split())
+    found = {word: classes[int(word_hashes(word.encode()).view(np.int64)[0])] for word in counts}
+    assert {word: row["count"] for word, row in found.items()} == counts and len(classes) == len(counts) + 1
+    common = [word for word, _ in counts.most_common(60)]
+    nouns, verbs = ({found[word]["class"] for word in common if word[0] == kind} for kind in "nv")
+    assert not nouns & verbs
+    others = [word for word in counts if word not in common]
+    assert np.mean([found[word]["class"] in (nouns if word[0] == "n" else verbs) for word in others]) > 0.95
+
+
+@pytest.mark.parametrize("frequent", [0, 40, 10_000])
+def test_scores_equal_a_plain_class_model(docs, frequent):
+    """However few words travel with the tasks, each text gets the same score as in plain Python."""
+    model, end = class_language_model, int(class_language_model.END.view(np.int64))
+    learnt = F.col("doc_id") % 4 != 0
+    known = {row.word: row for row in model.classify_words(docs.where(learnt), clustered=10).collect()}
+    texts = {row[0]: [*word_hashes((row[1] or "").encode(), lower=True).view(np.int64).tolist(), end]
+             for row in ROWS if row[0] is not None}
+    lengths = {key: [min(len(word.encode()) // 4, 3) for word in words_of(row[1])] + [4]
+               for key, row in zip(texts, ROWS)}
+    once = Counter((row.kind, row["class"]) for row in known.values() if row["count"] == 1)
+    unseen = [max(range(model.CLASSES), key=lambda c, k=kind: once[k, c]) for kind in range(4)] + [model.END_CLASS]
+    labels = {key: [known[word]["class"] if word in known else unseen[kind]
+                    for word, kind in zip(words, lengths[key])] for key, words in texts.items()}
+    size = model.CLASSES + 1
+    table = np.zeros((size, size))
+    for key, row in labels.items():
+        if key % 4:
+            np.add.at(table, ([model.END_CLASS, *row[:-1]], row), 1)
+    share = (table.sum(0) + 0.1) / (table.sum() + 0.1 * size)
+    chance = (table + model.PRIOR * share) / (table.sum(1, keepdims=True) + model.PRIOR)
+    members = Counter(row["class"] for row in known.values())
+    mass = [table[:, c].sum() + 0.1 * (members[c] + 1) for c in range(size)]
+    scored = model.score_texts(docs, learnt, frequent=frequent, clustered=10).where("doc_id is not null").collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        steps = zip(texts[row.doc_id], [model.END_CLASS, *labels[row.doc_id][:-1]], labels[row.doc_id])
+        wanted = sum(np.log10(chance[a, b] * ((known[word]["count"] if word in known else 0) + 0.1) / mass[b])
+                     for word, a, b in steps)
+        assert row.score == pytest.approx(wanted)
+        assert row.n_known == sum(word in known for word in texts[row.doc_id])
 
 
 def test_nearest_neighbours_reach_the_wanted_recall(spark):
