@@ -2,25 +2,31 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; those spans are always reported.  Looser patterns propose further
-spans: numbers that miss a rule, national phone numbers, written-out e-mail
-addresses, IPv6 addresses.  Three labelers vote on every span: its *format*,
+spans: national phone numbers, numbers of unusual length after a plus sign,
+written-out e-mail addresses, IPv6 addresses.  A card that fails its check sum or
+an IP address out of range is never one.  Three labelers vote on every span: its *format*,
 a *gazetteer* (known domain endings, calling codes, card issuers, address
 blocks) and the *context* (words just before it).  Expectation-maximisation
 estimates from the agreement of the votes over the whole corpus how reliable
-each labeler is, and so how likely each span is personal data.  A logistic
-classifier is then trained on those likelihoods and decides about the loose
-spans.
-
-All statistics are counts per vote pattern, so what reaches the driver is
-bounded by the number of patterns, not by the corpus.
+each labeler is, and so how likely each span is personal data.  The final
+classifier never sees the votes: it learns from those likelihoods which
+characters of a span and which words around it speak for personal data, so it
+also judges spans on which the labelers have nothing to say.
+
+All statistics are counts per vote pattern or per sign (a hashed piece of a
+span or its surroundings), so what reaches the driver is bounded by their
+number, not by the corpus.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,7 @@ from opsmeter.llm.words import map_texts
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
 CONTEXT_CHARS = 40
+SIGNS = 4096
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -113,8 +120,19 @@ def _gazetteer(kind: int, span: str) -> int:
     return -1 if span.startswith(("0.", "255.")) else 1
 
 
-def find_spans(text: str) -> list[tuple[int, int, int, bool, int, int, int]]:
-    """Every proposed span: kind, start, end, strict, and the three votes (1, 0 or -1).
+def signs_of(text: str, start: int, end: int) -> list[int]:
+    """What the final classifier sees of a span: its character shape and the words next to it."""
+    shape = re.sub("[0-9]", "0", re.sub(r"[^\W0-9_]+", "a", text[start:end]))
+    seen = {f"^{shape}$"[at:at + 3] for at in range(len(shape))}
+    seen.update("<" + word for word in re.findall(
+        r"[^\W0-9_]+", text[max(0, start - CONTEXT_CHARS):start].lower())[-4:])
+    seen.update(">" + word for word in re.findall(
+        r"[^\W0-9_]+", text[end:end + CONTEXT_CHARS].lower())[:2])
+    return sorted({zlib.crc32(sign.encode("utf-8", "replace")) % SIGNS for sign in seen})
+
+
+def find_spans(text: str) -> list[tuple[int, int, int, bool, int, int, int, list[int]]]:
+    """Every proposed span: kind, start, end, strict, the three votes (1, 0 or -1), and its signs.
 
     Strict spans come as the patterns find them.  A loose span is proposed only
     where it overlaps no strict one and no earlier loose one.
@@ -124,7 +142,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool, int, int, int]]:
     for kind, start, end, holds in _numbers(text):
         if holds:
             strict.append((kind, start, end))
-        else:
+        elif kind == PHONE:
             loose.append((start, end, kind, -1))
     for kind, pattern in ((PHONE, _NATIONAL), (EMAIL, _WRITTEN_OUT), (IP, _IPV6)):
         if kind != EMAIL or "at)" in text or "at]" in text:
@@ -142,7 +160,8 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool, int, int, int]]:
     for kind, start, end, is_strict, vote in found:
         before = text[max(0, start - CONTEXT_CHARS):start]
         context = 1 if CUES[kind].search(before) else -1 if OTHER_NUMBER.search(before) else 0
-        rows.append((kind, start, end, is_strict, vote, _gazetteer(kind, text[start:end]), context))
+        rows.append((kind, start, end, is_strict, vote, _gazetteer(kind, text[start:end]), context,
+                     signs_of(text, start, end)))
     return sorted(rows, key=lambda row: (row[1], row[0], row[2]))
 
 
@@ -155,6 +174,7 @@ def estimate_reliability(counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     ``counts`` holds how often each pattern occurs.  Expectation-maximisation
     alternates between that likelihood and each labeler's vote shares among
     true and false spans; one imagined span per vote keeps the shares off zero.
+    A labeler that abstains (0) says nothing about a span.
     """
     votes = np.array(VOTES)
     truth = 1 / (1 + np.exp(-1.5 * votes.sum(axis=1) + 0.5))
@@ -163,72 +183,81 @@ def estimate_reliability(counts: np.ndarray, rounds: int = 50) -> np.ndarray:
         for weight in (counts * truth, counts * (1 - truth)):
             log = np.log((weight.sum() + 1) / (counts.sum() + 2))
             for labeler in range(votes.shape[1]):
-                shares = np.array([weight[votes[:, labeler] == vote].sum() + 1 for vote in (-1, 0, 1)])
-                log = log + np.log(shares / shares.sum())[votes[:, labeler] + 1]
+                against, for_it = (weight[votes[:, labeler] == vote].sum() + 1 for vote in (-1, 1))
+                shares = np.array([against, against + for_it, for_it]) / (against + for_it)
+                log = log + np.log(shares)[votes[:, labeler] + 1]
             chance.append(log)
         truth = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -30, 30)))
     return truth
 
 
-def _features(kind: int, votes: tuple[int, int, int]) -> list[float]:
-    shown = [float(vote == value) for vote in votes for value in (1, -1)]
-    return [1.0, *[float(kind == other) for other in range(len(KINDS))], *shown]
-
+def train_span_classifier(proposed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of each kind of span, and what each sign adds to them.
 
-def train_span_classifier(counts: dict[tuple[int, int, int, int], int]) -> dict[tuple, float]:
-    """Probability of personal data for every kind and vote pattern.
-
-    The labelers' reliabilities are estimated per kind; one logistic model over
-    all kinds is then fitted to the likelihoods they imply.
+    The labelers' reliabilities are estimated per kind from how often each
+    pattern of votes occurs.  The likelihoods that they imply are then added up
+    for every sign, over all spans of the corpus.
     """
-    rows, wanted, weight = [], [], []
+    spans = proposed.select(F.inline("spans"))
+    keys = ["kind", "format_vote", "gazetteer_vote", "context_vote"]
+    # At most one row per kind and vote pattern.
+    counts = {tuple(row[:4]): row[4] for row in spans.groupBy(*keys).count().collect()}
+    likely = []
     for kind in range(len(KINDS)):
-        seen = np.array([counts.get((kind, *votes), 0) for votes in VOTES], dtype=float)
-        truth = estimate_reliability(seen)
-        for votes, likely, often in zip(VOTES, truth, seen, strict=True):
-            if often:
-                rows.append(_features(kind, votes))
-                wanted.append(likely)
-                weight.append(np.log1p(often))
-    model = np.zeros(len(_features(0, VOTES[0])))
-    if rows:
-        x, y, w = np.array(rows), np.array(wanted), np.array(weight)
-        for _ in range(30):  # Newton steps on the log loss with a small ridge
-            guess = 1 / (1 + np.exp(-x @ model))
-            slope = x.T @ (w * (guess - y)) + 0.1 * model
-            curve = (x * (w * guess * (1 - guess))[:, None]).T @ x + 0.1 * np.eye(len(model))
-            model -= np.linalg.solve(curve, slope)
-    return {(kind, *votes): float(1 / (1 + np.exp(-np.dot(_features(kind, votes), model))))
-            for kind in range(len(KINDS)) for votes in VOTES}
+        truth = estimate_reliability(np.array([counts.get((kind, *votes), 0) for votes in VOTES], float))
+        likely += [(kind, *votes, float(value)) for votes, value in zip(VOTES, truth, strict=True)]
+    patterns = proposed.sparkSession.createDataFrame(
+        likely, ", ".join(f"{key} int" for key in keys) + ", likely double")
+    true, false = np.zeros((2, len(KINDS), SIGNS + 1))
+    # The last place of each kind counts its spans.
+    for kind, sign, held, often in spans.join(F.broadcast(patterns), keys).select(
+            "kind", "likely", F.explode(F.concat("signs", F.array(F.lit(SIGNS)))).alias("sign")).groupBy(
+                "kind", "sign").agg(F.sum("likely"), F.count(F.lit(1))).collect():
+        true[kind, sign], false[kind, sign] = held, often - held
+    # A sign seen seldom is taken to be as common among true spans as among false ones.
+    overall = (true + false) / np.maximum((true + false)[:, -1:], 1)
+    shares = [np.log((part + 5 * overall + 1e-9) / (part[:, -1:] + 5)) for part in (true, false)]
+    return np.log((true[:, -1] + 1) / (false[:, -1] + 1)), (shares[0] - shares[1])[:, :-1]
 
 
 SPAN = ("array<struct<kind:int,start:int,end:int,strict:boolean,"
-        "format_vote:int,gazetteer_vote:int,context_vote:int>>")
+        "format_vote:int,gazetteer_vote:int,context_vote:int,signs:array<int>>>")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: the id and ``spans``, each with kind, offsets and votes.
+    """One row per input row: the id and ``spans``, each with kind, offsets, votes and signs.
 
     ``kind`` indexes ``KINDS``; offsets count code points, the end exclusive.
     Strict spans are all there; loose ones where the trained classifier gives
     them at least one half.  A null text counts as empty; repeated rows are
-    searched one by one.
+    searched one by one, and texts of any length as a whole.  Other columns are
+    ignored, whatever their names; an empty table gives an empty result.
     """
     def search(data: bytes):
-        names = ("kind", "start", "end", "strict", "format_vote", "gazetteer_vote", "context_vote")
+        names = ("kind", "start", "end", "strict", "format_vote", "gazetteer_vote", "context_vote", "signs")
         return ([dict(zip(names, row)) for row in find_spans(data.decode("utf-8", "replace"))],)
 
-    proposed = stored(map_texts(docs, {id_col: F.col(id_col)}, text_col, search, f"spans {SPAN}"),
+    proposed = stored(map_texts(docs, {"id": F.col(id_col)}, text_col, search, f"spans {SPAN}"),
                       "personal-data")
-    keys = ["kind", "format_vote", "gazetteer_vote", "context_vote"]
-    # At most one row per kind and vote pattern.
-    counted = proposed.select(F.inline("spans")).groupBy(*keys).count().collect()
-    chance = train_span_classifier({tuple(row[:4]): row[4] for row in counted})
-    accepted = [F.struct(*[F.lit(value).alias(name) for name, value in zip(keys, pattern)])
-                for pattern, likely in chance.items() if likely >= 0.5]
-    return proposed.withColumn("spans", F.filter("spans", lambda span: span["strict"] | (
-        F.array_contains(F.array(*accepted), F.struct(*[span[key].alias(key) for key in keys]))
-        if accepted else F.lit(False))))
+    odds, weights = train_span_classifier(proposed)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column(1)
+            found, offsets = spans.flatten(), spans.offsets.to_numpy()
+            chance = np.empty(0)
+            if len(found):
+                kinds, signs = found.field("kind").to_numpy(), found.field("signs")
+                first = signs.offsets.to_numpy()
+                known = weights[np.repeat(kinds, np.diff(first)), signs.flatten().to_numpy()]
+                chance = odds[kinds] + np.add.reduceat(known, first[:-1] - first[0])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), pa.array(chance))],
+                names=["id", "spans", "odds"])
+
+    judged = proposed.mapInArrow(judge, proposed.withColumn("odds", F.array(F.lit(0.0))).schema)
+    return judged.select(F.col("id").alias(id_col), F.filter(
+        "spans", lambda span, at: span["strict"] | (F.get("odds", at) >= 0)).alias("spans"))
 
 
 def _listed(spans, only_strict: bool):

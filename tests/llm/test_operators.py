@@ -291,6 +291,25 @@ def test_personal_data_finds_made_up_numbers(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_span_classifier_learns_from_words_that_no_labeler_knows(spark):
+    # Made-up numbers.  "reach" and "part" are in no word list; they stand beside words that are.
+    draw = np.random.default_rng(8)
+
+    def number() -> str:
+        return "{} {} {}".format(*draw.integers(200, 999, 2), draw.integers(1000, 9999))
+
+    texts = [f"please reach me by phone {number()} today" for _ in range(150)]
+    texts += [f"please reach me by phone +1 {number()} today" for _ in range(150)]
+    texts += [f"spare part of order {number()} shipped" for _ in range(300)]
+    texts += [f"please reach me {number()} today", f"spare part {number()} shipped",
+              "pay 4111 1111 1111 1112 by card, server 1.2.3.999", None, ""]
+    docs = spark.createDataFrame([(i, text, "clash") for i, text in enumerate([*texts, texts[0]])],
+                                 "doc_id long, text string, spans string")
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(docs).collect()}
+    assert [len(found[i]) for i in range(600, 606)] == [1, 0, 0, 0, 0, 1]
+    assert all(len(found[i]) == (i < 300) for i in range(600))
+
+
 def test_quality_network_learns_and_scores_whole_texts():
     good = [prose(i).encode() for i in range(80)]
     bad = [prose(i).replace(" ", "$$$ ").encode() for i in range(80)]
