@@ -38,6 +38,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 MAGIC = b"WAVELET1"
 BLOCK_BITS = 1 << 18
+# An unpacked block keeps the number of ones before every so many bits.
+COUNTED_BITS = 512
 # A shard is closed once it holds this many ids; a document is never cut.
 SHARD_TOKENS = 4_000_000
 # Words and word stems that each worker process remembers.
@@ -156,6 +158,7 @@ class WaveletShard:
             np.frombuffer(self._raw(self.header["ids"]), "<i8"), known, strict=True)]
         self.lengths = np.frombuffer(self._raw(self.header["lengths"]), "<i8")
         self._unpacked: dict[tuple[int, int], np.ndarray] = {}
+        self._ones: dict[tuple[int, int], np.ndarray] = {}
 
     def _raw(self, place: list[int]) -> bytes:
         start, length, size = place[:3]
@@ -174,7 +177,12 @@ class WaveletShard:
         blocks = self.planes[plane]["blocks"]
         if block == len(blocks):
             return self.tokens - self.planes[plane]["zeros"]
-        return blocks[block][3] + int(self._block(plane, block)[:within].sum())
+        bits, key = self._block(plane, block), (plane, block)
+        if key not in self._ones:
+            steps = np.add.reduceat(bits, np.arange(0, len(bits), COUNTED_BITS), dtype=np.int64)
+            self._ones[key] = np.concatenate(([0], np.cumsum(steps)))
+        step = within // COUNTED_BITS
+        return blocks[block][3] + int(self._ones[key][step]) + int(bits[step * COUNTED_BITS:within].sum())
 
     def token_at(self, position: int) -> int:
         """The id at a position."""

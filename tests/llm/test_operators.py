@@ -107,6 +107,7 @@ def test_token_store_reads_back_what_the_library_encodes(docs, no_docs, tmp_path
 
 def test_wavelet_shard_answers_without_unpacking(monkeypatch):
     monkeypatch.setattr(token_store, "BLOCK_BITS", 64)
+    monkeypatch.setattr(token_store, "COUNTED_BITS", 16)
     ids = np.random.default_rng(0).integers(0, 300, 1000).astype("<u4")
     shard = token_store.WaveletShard(token_store.pack_shard([5, None], [600, 400], ids))
     assert shard.doc_ids == [5, None] and shard.all_tokens().tolist() == ids.tolist()
@@ -116,6 +117,9 @@ def test_wavelet_shard_answers_without_unpacking(monkeypatch):
         assert shard.count(token) == len(places)
         assert shard.count(token, 100, 700) == ((places >= 100) & (places < 700)).sum()
         assert [shard.find(token, k) for k in range(len(places))] == places.tolist()
+    # The last block ends where a count does.
+    short = token_store.WaveletShard(token_store.pack_shard([1], [112], ids[:112]))
+    assert [short.count(token) for token in range(300)] == np.bincount(ids[:112], minlength=300).tolist()
 
 
 def test_mix_reaches_targets_and_ignores_partitions(spark, no_docs):
