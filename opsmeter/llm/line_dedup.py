@@ -15,9 +15,11 @@ The edit distance d of two lines of m and n words is scaled to
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,6 @@ from opsmeter.llm.linking import (
     key_ranges,
     link_items,
     pack,
-    parity_sketch,
     shared_keys,
 )
 from opsmeter.llm.shared import scratch, stored
@@ -38,7 +39,10 @@ from opsmeter.llm.words import bytes_of, mix, word_bounds, word_hashes
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 6
-SKETCH_BITS = 256
+# Numbers of 64 bits in the map of lines that are compared; 8 MB in each task.
+MARKS = 1 << 20
+# Short texts are split together, about so many bytes at a time.
+HASHED_BYTES = 1 << 17
 # Lines are hashed so many at a time, which keeps their words in the processor's cache.
 HASHED_LINES = 500
 # The low byte of a posted key tells the line's length, in so many steps for each doubling.
@@ -63,6 +67,22 @@ def line_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers[first], first, hashes
 
 
+def split_texts(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``line_words`` of many texts, short ones together: text and line numbers, word starts, hashes."""
+    start = 0
+    while start < len(texts):
+        end, size = start + 1, len(texts[start])
+        while end < len(texts) and size + len(texts[end]) < HASHED_BYTES:
+            size += len(texts[end]) + 1
+            end += 1
+        numbers, first, hashes = line_words(b"\n".join(texts[start:end]))
+        if len(first):
+            before = np.cumsum([0, *(text.count(b"\n") + 1 for text in texts[start:end])])
+            at = np.searchsorted(before, numbers, "right") - 1
+            yield at + start, numbers - before[at], first, hashes
+        start = end
+
+
 def line_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One number per line; lines of the same words in the same order get the same."""
     sizes = np.diff(np.append(first, len(hashes)))
@@ -128,42 +148,90 @@ def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
 
 def line_distance(one: np.ndarray, other: np.ndarray, enough: float) -> float:
     """Scaled edit distance; if the words alone show it to pass ``enough``, their lower bound."""
-    most = max(len(one), len(other))
-    words, counts = np.unique(np.concatenate((one, other)), return_counts=True)
-    sorted_one = np.sort(one)
-    in_one = (np.searchsorted(sorted_one, words, "right") - np.searchsorted(sorted_one, words))
-    edits = most - int(np.minimum(in_one, counts - in_one).sum())
+    both = Counter(one.tolist()) & Counter(other.tolist())
+    edits = max(len(one), len(other)) - both.total()
     if 2 * edits <= enough * (len(one) + len(other) + edits):
         edits = edit_distance(one, other)
     return 2 * edits / (len(one) + len(other) + edits)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, with_words: bool) -> DataFrame:
-    """Every line with a word: ``id``, ``row``, ``line``, ``item`` and, if asked for, its ``words``."""
+def linked_lines(block: pd.DataFrame, radius: float) -> pd.DataFrame:
+    """Links that join the groups of lines in a block, one fewer than the groups they join.
+
+    ``content`` has the words of each line and ``component`` its group so far.  Lines of
+    two parts of a region only meet those of the other part.
+    """
+    item, group, part = (block[name].to_numpy(copy=True) for name in ("item", "component", "part"))
+    words = [np.frombuffer(content, np.uint64) for content in block["content"]]
+    sizes = np.array([len(each) for each in words])
+    ends = np.cumsum(sizes)
+    _, codes = np.unique(np.concatenate(words), return_inverse=True)
+    same_part = block["first"].iat[0] == block["second"].iat[0]
+    names, counts = np.unique(group, return_counts=True)
+    present, links = np.zeros(len(codes), dtype=bool), []
+    # Members of the largest group need not meet each other.
+    for at in np.flatnonzero(group != names[np.argmax(counts)]).tolist():
+        own = codes[ends[at] - sizes[at]:ends[at]]
+        present[own] = True
+        common = np.add.reduceat(present.take(codes), ends - sizes, dtype=np.int64)
+        present[own] = False
+        # Words that are not in the other line must be edited.
+        edits = np.maximum(sizes, sizes[at]) - np.minimum(common, sizes[at])
+        near = (2 * edits <= radius * (sizes + sizes[at] + edits)) & (same_part | (part != part[at]))
+        rows = np.flatnonzero(near & (group != group[at]))
+        for row in rows[np.argsort(edits[rows], kind="stable")].tolist():
+            if group[row] != group[at] and line_distance(words[at], words[row], radius) <= radius:
+                group[group == group[row]] = group[at]
+                links.append((item[at], item[row]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line with a word: ``id``, ``row``, ``line`` and ``item``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col("__row").alias("row"), bytes_of(text_col))
     out = StructType(texts.schema.fields[:2]).add("line", "integer").add("item", "long")
-    if with_words:
-        out = out.add("words", "binary")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for at, value in enumerate(batch.column(2)):
-                numbers, first, hashes = line_words(value.as_py())
-                if len(first):
-                    words = [part.tobytes() for part in np.split(hashes, first[1:])] if with_words else []
-                    parts.append((np.full(len(first), at), numbers, line_ids(hashes, first), words))
+            parts = [(at, numbers, line_ids(hashes, first))
+                     for at, numbers, first, hashes in split_texts(batch.column(2).to_pylist())]
             if parts:
-                at, numbers, items = (np.concatenate(column) for column in list(zip(*parts))[:3])
-                columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
-                           pa.array(numbers, pa.int32()), pa.array(items)]
-                if with_words:
-                    columns.append(pa.array([words for part in parts for words in part[3]], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=out.names)
+                at, numbers, items = map(np.concatenate, zip(*parts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                     pa.array(numbers, pa.int32()), pa.array(items)], names=out.names)
 
     return texts.mapInArrow(split, out)
 
 
+def _words_of(docs: DataFrame, text_col: str, asked: DataFrame) -> DataFrame:
+    """The words (``content``) of the asked ``item``s, stored.
+
+    A bit map of what is asked keeps most other lines from travelling; the join drops the rest.
+    """
+    marks = asked.groupBy(F.expr(f"shiftright(item, 6) & {MARKS - 1}").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(item & 63 as int)))").alias("bits")).toArrow()
+    marked = np.zeros(MARKS, np.int64)
+    marked[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(marked)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[int, bytes] = {}
+            for _, _, first, hashes in split_texts(batch.column(0).to_pylist()):
+                items, ends = line_ids(hashes, first), np.append(first[1:], len(hashes))
+                wanted = np.flatnonzero(shared.value[items >> 6 & MARKS - 1] >> (items & 63) & 1)
+                for item, start, end in zip(*(each[wanted].tolist() for each in (items, first, ends))):
+                    if item not in found:
+                        found[item] = hashes[start:end].tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())],
+                names=["item", "content"])
+
+    found = docs.select(bytes_of(text_col)).mapInArrow(fetch, "item long, content binary")
+    return stored(found.join(asked, "item").dropDuplicates(["item"]), "compared-lines")
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 similarity: float = SIMILARITY) -> DataFrame:
     """The input rows without repeated lines, and how many each lost (``removed_lines``).
@@ -176,20 +244,16 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     marked = docs.withColumn("__row", F.xxhash64(id_col, text_col))
     with scratch(docs.sparkSession) as tables:
-        lines = stored(_lines(marked, id_col, text_col, False), "lines")
-        distinct = stored(lines.groupBy("item").agg(
-            F.min("row").alias("row"), (F.count(F.lit(1)) > 1).alias("repeated")), "distinct-lines")
+        lines = stored(_lines(marked, id_col, text_col), "lines")
         ranges = key_ranges(docs)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [line_words(value.as_py())[1:] for value in batch.column(0)]
-                starts = np.cumsum([0, *(len(hashes) for _, hashes in found)])
-                first = np.concatenate([begin + lines for begin, (lines, _) in zip(starts, found)] or [[]])
-                if len(first):
-                    hashes = np.concatenate([hashes for _, hashes in found])
-                    items, once = np.unique(line_ids(hashes, first), return_index=True)
-                    keys = posted_keys(hashes, first)[:, once]
+                parts = [(line_ids(hashes, first), posted_keys(hashes, first))
+                         for _, _, first, hashes in split_texts(batch.column(0).to_pylist())]
+                if parts:
+                    items, once = np.unique(np.concatenate([part[0] for part in parts]), return_index=True)
+                    keys = np.concatenate([part[1] for part in parts], axis=1)[:, once]
                     yield pack(keys.ravel(), np.tile(items, BANDS), ranges)
 
         common = shared_keys(docs.select(bytes_of(text_col)).mapInArrow(post, PACKED), without_length,
@@ -198,18 +262,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         # leaves the large side where it is.
         asked = stored(common.select(F.explode(F.array_compact(F.array("a", "b"))).alias("item"))
                        .distinct(), "asked-lines")
-        rows = stored(distinct.join(asked, "item").select(F.col("row").alias("__row")).distinct(),
-                      "asked-rows")
-        words = stored(_lines(marked.join(rows, "__row"), id_col, text_col, True).join(asked, "item")
-                       .select("item", "words").dropDuplicates(["item"]), "compared-lines")
+        words, radius = _words_of(docs, text_col, asked), 1 - similarity + ROUNDING
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = []
-                for left, right in zip(batch.column(2), batch.column(3)):
-                    one, other = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
-                    # Nobody asks how far lines lie apart beyond twice the radius.
-                    found.append(line_distance(one, other, 2 * (1 - similarity) + ROUNDING))
+                sides = [[np.frombuffer(value.as_py(), np.uint64) for value in batch.column(i)] for i in (2, 3)]
+                found = [line_distance(one, other, radius) for one, other in zip(*sides)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
                     names=["a", "b", "distance"])
@@ -219,18 +277,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     .select("a", "b", "one", "other")
                     .mapInArrow(measure, "a long, b long, distance double"))
 
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes = [np.frombuffer(value.as_py(), np.uint64) for value in batch.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(each) for each in hashes], pa.int64()),
-                     pa.array([parity_sketch(each, SKETCH_BITS) for each in hashes], pa.binary())],
-                    names=["item", "size", "sketch"])
-
-        # An edit takes one word away and brings another, so it flips two bits at most.
-        sketches = words.mapInArrow(describe, "item long, size long, sketch binary")
-        linked = link_items(common, distances, 1 - similarity, sketches, flips=2)
-        groups = stored(distinct.where("repeated").select("item").join(linked, "item", "full")
+        def link(block: pd.DataFrame) -> pd.DataFrame:
+            return linked_lines(block, radius)
+
+        linked = link_items(common, distances, 1 - similarity, words, link=link)
+        repeats = lines.groupBy("item").count().where("count > 1").select("item")
+        groups = stored(repeats.join(linked, "item", "full")
                         .select("item", F.coalesce("component", "item").alias("group")), "line-groups")
         repeated = stored(lines.join(groups, "item").select("group", "id", "row", "line"),
                           "repeated-lines")

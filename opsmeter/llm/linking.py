@@ -14,6 +14,9 @@ joined in steps, each of which leaves less to do for the next:
 * what is then still apart meets once more, and all pairs that the sketches
   allow are compared.
 
+Items small enough to travel with their blocks are measured right there instead of
+the last two steps, so that only links leave a block.
+
 That finds every group exactly.  Sketches hold the parity of what an item has in
 each hash class, so the bits in which two differ bound their distance.
 """
@@ -243,13 +246,18 @@ def close_pairs(radius: float, flips: int, likeliest: bool) -> Callable[[pd.Data
 
 
 def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame], radius: float,
-               sketches: DataFrame, flips: int = 1, known: DataFrame | None = None) -> DataFrame:
+               sketches: DataFrame, flips: int = 1, known: DataFrame | None = None,
+               link: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """The groups of items within ``radius`` of each other: ``item`` and ``component``.
 
     ``common`` comes from ``shared_keys``.  ``distances`` takes pairs (``a``,
     ``b``) and adds their ``distance``.  ``sketches`` has the ``size`` and
     ``sketch`` of every item in a region (see ``least_distance``), and ``known``
     groups found before.  Items without a link are left out.
+
+    Items small enough to travel with their blocks can be measured there:
+    ``link`` gets a block, with all columns of ``sketches``, and returns links
+    (``a``, ``b``) that join its groups.
     """
     within = radius + ROUNDING
 
@@ -262,7 +270,7 @@ def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame], r
 
     groups = linked(common.where("region is null").select("a", "b").distinct(), known)
     regions = common.where("region is not null").select("region", F.col("a").alias("item"))
-    for step in ("pivots", "likeliest", "all"):
+    for step in ("pivots", "likeliest", "all") if link is None else ("pivots", "links"):
         placed = regions.join(groups, "item", "left").withColumn(
             "component", F.coalesce("component", "item"))
         # A region with the same members as another would only repeat its comparisons.
@@ -282,10 +290,14 @@ def link_items(common: DataFrame, distances: Callable[[DataFrame], DataFrame], r
             part = F.pmod(F.xxhash64("item"), F.col("parts"))
             other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
             blocks = (rows.join(sketches, "item").select("*", part.alias("part"), other.alias("other"))
-                      .select("region", "item", "component", "size", "sketch", "part",
+                      .select("region", "component", *sketches.columns, "part",
                               F.least("part", "other").alias("first"),
-                              F.greatest("part", "other").alias("second")))
-            pairs = blocks.groupBy("region", "first", "second").applyInPandas(
+                              F.greatest("part", "other").alias("second"))
+                      .groupBy("region", "first", "second"))
+            if step == "links":
+                links = stored(blocks.applyInPandas(link, "a long, b long"), "region-links")
+                return components(links.union(groups.select("item", "component")))
+            pairs = blocks.applyInPandas(
                 close_pairs(within, flips, step == "likeliest"), "a long, b long")
         regions = rows.select("region", "item")
         groups = linked(stored(pairs.distinct(), "region-pairs"), groups)

@@ -69,8 +69,9 @@ def pieces(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
 
 def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) byte offset of every word."""
-    space = SPACE[np.frombuffer(data, np.uint8)]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
+    space = np.ones(len(data) + 2, dtype=bool)
+    space[1:-1] = SPACE.take(np.frombuffer(data, np.uint8))
+    edges = np.flatnonzero(space[1:] != space[:-1])
     return edges[::2], edges[1::2]
 
 
@@ -81,7 +82,9 @@ def _piece_hashes(data: bytes, code: np.ndarray) -> np.ndarray:
     powers, inverses = _powers(max(PIECE_BYTES, 1 << (len(data) - 1).bit_length()))
     # A word's sum is a difference of running sums, shifted back to the word's start.
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(code[np.frombuffer(data, np.uint8)] * powers[:len(data)], out=sums[1:])
+    codes = code.take(np.frombuffer(data, np.uint8))
+    codes *= powers[:len(data)]
+    np.cumsum(codes, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 

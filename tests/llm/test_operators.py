@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -254,6 +255,37 @@ def test_line_dedup_finds_changed_lines_and_large_groups(spark):
     assert sum(row.removed_lines for row in rows.values()) >= 50
 
 
+def test_a_block_of_lines_returns_links_only():
+    """Made up: near copies of one line, lines just too far from all of them, and two that join."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 2**63, 80, dtype=np.uint64)
+
+    def changed(count: int) -> bytes:
+        line = base.copy()
+        line[draw.choice(80, count, replace=False)] = draw.integers(0, 2**63, count, dtype=np.uint64)
+        return line.tobytes()
+
+    lines = [changed(1) for _ in range(60)] + [changed(30) for _ in range(20)] + [changed(5) for _ in range(2)]
+    for parts in (1, 2):
+        block = pd.DataFrame({"item": range(len(lines)), "component": [0] * 60 + list(range(60, len(lines))),
+                              "content": lines, "part": [at % parts for at in range(len(lines))],
+                              "first": 0, "second": parts - 1})
+        links = line_dedup.linked_lines(block, 0.2)
+        assert len(links) == 2
+        assert set(links.to_numpy().ravel()) >= {80, 81}
+
+
+def test_lines_of_many_texts_are_those_of_each(monkeypatch):
+    texts = [(text or "").encode() for text in TEXTS] + [b"", b"\n\n", b"one\n\ntwo\n", b"three"]
+    alone = [(at, number, item) for at, text in enumerate(texts)
+             for numbers, first, hashes in [line_dedup.line_words(text)] if len(first)
+             for number, item in zip(numbers, line_dedup.line_ids(hashes, first))]
+    for size in (1, 300, 1 << 17):
+        monkeypatch.setattr(line_dedup, "HASHED_BYTES", size)
+        assert alone == [row for at, numbers, first, hashes in line_dedup.split_texts(texts)
+                         for row in zip(at, numbers, line_dedup.line_ids(hashes, first))]
+
+
 def test_ties_with_the_radius_count(spark, monkeypatch):
     """Of three items in a row, each 0.2 from the next, the last links to the first through the second."""
     monkeypatch.setattr(linking, "REGION_BLOCK", 2)
