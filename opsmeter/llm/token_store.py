@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -42,66 +43,60 @@ BLOCK_BITS = 1 << 18
 COUNTED_BITS = 512
 # A shard is closed once it holds this many ids; a document is never cut.
 SHARD_TOKENS = 4_000_000
-# Words and word stems that each worker process remembers.
-CACHED_WORDS = 400_000
-CACHED_STEMS = 500_000
+# Words that each worker process remembers, and the longest one worth remembering.
+CACHED_WORDS = 900_000
 CACHED_BYTES = 64
+ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# Letters, then perhaps ASCII signs.
+PLAIN_WORD = re.compile(rf"([a-z{ACCENTED}]+)([!-/:-@\[-`{{-~]*)")
 _CODEC = "zstd"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer file whose tokens never span white space."""
+class WordEncoder(dict):
+    """Encodes texts with a tokenizer file whose tokens never span white space.
+
+    As a dictionary it holds the packed ids of every word met so far, under the
+    word's bytes; looking up a new word encodes it.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def _split(word: bytes) -> tuple[bytes, bytes]:
-        """The word in lower case without a final comma or full stop, and that sign.
-
-        Both forms get the same tokens: case is dropped, and signs stand apart
-        from the letter or digit before them.  That is sure of ASCII words only,
-        and not of the marks that the vocabulary reads as one token.
-        """
-        if not word.isascii() or b"<|" in word:
-            return word, b""
-        word = word.lower()
-        return (word[:-1], word[-1:]) if word[-1:] in b",." and word[-2:-1].isalnum() else (word, b"")
-
-    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        parts, stems = [self._split(word) for word in words], self.stems
-        if len(stems) > CACHED_STEMS:
-            stems.clear()
-        missing = list({part for pair in parts for part in pair if part and part not in stems})
-        encoded = self.tokenizer.encode_batch_fast(
-            [part.decode("utf-8", "replace") for part in missing], add_special_tokens=False)
-        new = {part: array("I", made.ids).tobytes()
-               for part, made in zip(missing, encoded, strict=True)}
-        new[b""] = b""
-        made = {word: (stems.get(stem) or new.get(stem, b"")) + (stems.get(sign) or new.get(sign, b""))
-                for word, (stem, sign) in zip(words, parts, strict=True)}
-        stems.update((part, ids) for part, ids in new.items() if 0 < len(part) <= CACHED_BYTES)
-        return made
+        self.merge = self.tokenizer.model.tokenize
+        # How the vocabulary spells the bytes of accented letters, in lower case.
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(letter): spelled(letter.lower())[0][0] for letter in ACCENTED}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        plain = PLAIN_WORD.fullmatch(text)
+        if not plain:
+            packed = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif signs := plain[2]:
+            # Signs stand apart from the letters before them.
+            packed = self[plain[1].encode()] + self[signs.encode()]
+        else:
+            # Only the merges are left to do: such letters are normal already and make one piece.
+            letters = text if text.isascii() else text.translate(self.spelling)
+            packed = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
 
     def encode(self, data: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        cache, words = self.cache, data.split()
-        missing = list({word for word in words if word not in cache})
-        if not missing:
-            return b"".join([cache[word] for word in words])
-        new = self._encode_new(missing)
-        packed = b"".join([cache.get(word) or new.get(word, b"") for word in words])
-        if len(cache) + len(new) > CACHED_WORDS:
-            cache.clear()
-        cache.update((word, ids) for word, ids in new.items() if len(word) <= CACHED_BYTES)
-        return packed
+        # The vocabulary drops case.  A to Z may do so first, unless the text holds one of the
+        # marks read as one token, or accents of their own (U+0300 to U+037F) that join a letter.
+        if not (b"<|" in data or b"\xcc" in data or b"\xcd" in data):
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @lru_cache(maxsize=2)
@@ -128,16 +123,20 @@ def pack_shard(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -
     header["ids"] = add(np.array([value or 0 for value in doc_ids], "<i8").tobytes())
     header["known"] = add(known.tobytes())
     header["lengths"] = add(np.array(lengths, "<i8").tobytes())
-    current = ids.astype(np.uint32)
+    current = ids.astype(np.uint16 if levels <= 16 else np.uint32)
     for level in range(levels - 1, -1, -1):
-        bits = (current >> np.uint32(level) & np.uint32(1)).astype(bool)
         blocks, ones = [], 0
-        for first in range(0, len(bits), BLOCK_BITS):
-            block = bits[first:first + BLOCK_BITS]
-            blocks.append([*add(np.packbits(block).tobytes()), ones])
-            ones += int(block.sum())
-        header["planes"].append({"level": level, "zeros": len(bits) - ones, "blocks": blocks})
-        current = np.concatenate((current[~bits], current[bits]))
+        without, having = [current[:0]], []
+        for first in range(0, len(current), BLOCK_BITS):
+            block = current[first:first + BLOCK_BITS]
+            bits = (block & current.dtype.type(1 << level)) != 0
+            blocks.append([*add(np.packbits(bits).tobytes()), ones])
+            # compress() is several times faster on mixed bits than a boolean index.
+            without.append(block.compress(~bits))
+            having.append(block.compress(bits))
+            ones += len(having[-1])
+        header["planes"].append({"level": level, "zeros": len(current) - ones, "blocks": blocks})
+        current = np.concatenate(without + having)
     head = json.dumps(header, separators=(",", ":")).encode()
     return b"".join([MAGIC, len(head).to_bytes(8, "little"), head, *body])
 

@@ -106,6 +106,28 @@ def test_token_store_reads_back_what_the_library_encodes(docs, no_docs, tmp_path
     assert token_store.write_shards(no_docs, str(tmp_path), path).count() == 0
 
 
+def test_word_encoder_merges_a_word_once_whatever_its_case_and_signs():
+    encoder = token_store.WordEncoder(f"{FOLDER}/{token_store.VOCABULARY}")
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    encoder.encode("Harbour harbour, HARBOUR!? (harbour harbour*** été été.".encode())
+    assert len(merged) == len(set(merged)) == 2
+
+
+def test_word_encoder_equals_the_tokenizers_library_on_mixed_words():
+    path = f"{FOLDER}/{token_store.VOCABULARY}"
+    known, encoder = Tokenizer.from_file(path), token_store.WordEncoder(path)
+    # Words made up for the test, from parts whose meaning depends on their neighbours.
+    parts = ["the", "Harbour", "J", "j", "É", "ß", "ÿ", "İ", "Σ", "ς", "漢", "\u030c", "\u0301", "\u0338", "=",
+             "'s", "'", "'re", "...", ",", "*", "7", "²", "<|", "|>", "<|endoftext|>", "\u00a0", "\u2028",
+             "\x00", "\x1c", "\x7f", " ", " ", " ", "\n", "\t"]
+    random = np.random.default_rng(0)
+    for size in random.integers(1, 12, 3000):
+        text = "".join(random.choice(parts, size))
+        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
+        assert ids == known.encode(text, add_special_tokens=False).ids, text
+
+
 def test_wavelet_shard_answers_without_unpacking(monkeypatch):
     monkeypatch.setattr(token_store, "BLOCK_BITS", 64)
     monkeypatch.setattr(token_store, "COUNTED_BITS", 16)
